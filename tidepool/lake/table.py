@@ -140,6 +140,26 @@ def _may_match(transform: str, dtype: T.DataType, text: str | None, op: str, val
             "<": start < want, "<=": start <= want}[op]
 
 
+def _relaxed(dtype: T.DataType) -> T.DataType:
+    """The type with every nested element, value and field nullable (a valid cast target)."""
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(_relaxed(dtype.elementType), True)
+    if isinstance(dtype, T.MapType):
+        return T.MapType(_relaxed(dtype.keyType), _relaxed(dtype.valueType), True)
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f.name, _relaxed(f.dataType), True, f.metadata) for f in dtype.fields])
+    return dtype
+
+
+def _jsonable(row: dict) -> dict:
+    out = {}
+    for k, v in row.items():
+        if isinstance(v, dt.datetime):
+            v = _as_utc(v).isoformat()
+        out[k] = v
+    return out
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -160,7 +180,7 @@ class LakeTable:
         self._clock = clock or (lambda: dt.datetime.now(UTC))
         self._entries: list[dict] = []
         if path_exists(spark, self._log_dir):
-            rows = spark.read.schema(LOG_SCHEMA).parquet(self._log_dir).collect()
+            rows = spark.read.schema(LOG_SCHEMA).json(f"{self._log_dir}/*.json").collect()
             self._entries = sorted((r.asDict(recursive=True) for r in rows), key=lambda e: e["seq"])
         self._rebuild()
 
@@ -268,14 +288,28 @@ class LakeTable:
         return row
 
     def _commit(self, rows: list[dict]) -> None:
-        """Append log rows atomically: one Parquet file written by one Spark job."""
+        """Append log rows atomically as one JSON commit file.
+
+        The file is written under a temporary name and renamed to its
+        sequence number; a rename onto an existing commit fails, so two
+        writers can never both take the same sequence number.
+        """
         seq = (self._entries[-1]["seq"] if self._entries else 0) + 1
         for i, row in enumerate(rows):
             row["seq"] = seq + i
             if row.get("committed_at") is None:
                 row["committed_at"] = self._now()
-        frame = self.spark.createDataFrame([tuple(r[n] for n in _LOG_FIELDS) for r in rows], LOG_SCHEMA)
-        frame.coalesce(1).write.mode("append").parquet(self._log_dir)
+        text = "\n".join(json.dumps(_jsonable(r)) for r in rows) + "\n"
+        final = f"{self._log_dir}/{seq:020d}.json"
+        temp = f"{self._log_dir}/_tmp-{uuid.uuid4().hex}"
+        fs, jtemp = _hadoop_fs(self.spark, temp)
+        out = fs.create(jtemp, False)
+        out.write(bytearray(text.encode("utf-8")))
+        out.close()
+        _, jfinal = _hadoop_fs(self.spark, final)
+        if fs.exists(jfinal) or not fs.rename(jtemp, jfinal):
+            fs.delete(jtemp, False)
+            raise RuntimeError(f"commit {seq} of {self.root} already exists: another writer committed first")
         self._entries.extend(rows)
         self._rebuild()
 
@@ -348,9 +382,9 @@ class LakeTable:
             cols = []
             for c in schema.columns:
                 if c.id in by_id:
-                    cols.append(F.col(f"`{by_id[c.id].name}`").cast(c.dtype).alias(c.name))
+                    cols.append(F.col(f"`{by_id[c.id].name}`").cast(_relaxed(c.dtype)).alias(c.name))
                 else:
-                    cols.append(F.lit(None).cast(c.dtype).alias(c.name))
+                    cols.append(F.lit(None).cast(_relaxed(c.dtype)).alias(c.name))
             if with_file:
                 cols.append(F.col("_metadata.file_path").alias("_file"))
             parts.append(frame.select(*cols))
@@ -424,13 +458,14 @@ class LakeTable:
         if by == "position":
             if len(df.columns) != len(cols):
                 raise ValueError(f"insert has {len(df.columns)} columns, table has {len(cols)}")
-            return df.select(*[F.col(f"`{src}`").cast(c.dtype).alias(c.name) for src, c in zip(df.columns, cols)])
+            return df.select(*[F.col(f"`{src}`").cast(_relaxed(c.dtype)).alias(c.name)
+                               for src, c in zip(df.columns, cols)])
         missing = [c.name for c in cols if c.name not in df.columns]
         extra = [n for n in df.columns if n not in self.schema.names]
         if extra:
             raise ValueError(f"columns not in the table: {extra}")
         return df.select(*[
-            (F.col(f"`{c.name}`") if c.name not in missing else F.lit(None)).cast(c.dtype).alias(c.name)
+            (F.col(f"`{c.name}`") if c.name not in missing else F.lit(None)).cast(_relaxed(c.dtype)).alias(c.name)
             for c in cols
         ])
 
@@ -526,22 +561,58 @@ class LakeTable:
         if batch_key is not None and batch_key in self.batch_keys:
             return None
         data = self._checked(self.conform(df, by))
-        added = self._write_files(data, writers, self._records_per_file(data))
+        per_file = None
+        if TARGET_FILE_SIZE in self.properties:
+            sized_writers, per_file = self._sizing(data)
+            writers = writers or sized_writers
+        added = self._write_files(data, writers, per_file)
         return self._snapshot(added, [], action, branch, stage_id, batch_key)
 
+    def write_files(self, df: DataFrame, by: str = "name") -> list[dict]:
+        """Write rows as data files of this table without committing them."""
+        data = self._checked(self.conform(df, by))
+        per_file, writers = None, None
+        if TARGET_FILE_SIZE in self.properties:
+            writers, per_file = self._sizing(data)
+        return self._write_files(data, writers, per_file)
+
+    def commit_files(self, added: list[dict], branch: str | None = MAIN, stage_id: str | None = None) -> int:
+        """Add already written and checked files as one append version."""
+        return self._snapshot(list(added), [], "append", branch, stage_id)
+
     def insert_by_position(self, df: DataFrame, **kwargs) -> int | None:
         return self.append(df, by="position", **kwargs)
 
-    def _records_per_file(self, data: DataFrame) -> int | None:
-        """Rows per file for the table's target size, from the bytes per row of its files."""
-        if TARGET_FILE_SIZE not in self.properties:
-            return None
-        files = [f for v in self.refs.values() for f in self.live_files(v)]
+    def _bytes_per_row(self, data: DataFrame) -> float:
+        """Parquet bytes per row: from the table's files, else from a pilot write of a slice."""
+        files = {f["path"]: f for v in self.refs.values() for f in self.live_files(v)}.values()
         rows = sum(f["record_count"] for f in files)
-        size = sum(f["file_size"] for f in files)
-        if rows == 0:
-            return None
-        return max(1, int(self._target_size() * 0.9 / (size / rows)))
+        if rows:
+            return sum(f["file_size"] for f in files) / rows
+        pilot = f"{self.root}/_pilot/{uuid.uuid4().hex}"
+        data.limit(50_000).coalesce(1).write.parquet(pilot)
+        stats = self.spark.read.parquet(pilot).select(F.col("_metadata.file_size").alias("size")) \
+            .groupBy("size").count().collect()
+        fs, jpath = _hadoop_fs(self.spark, pilot)
+        fs.delete(jpath, True)
+        count = sum(r["count"] for r in stats)
+        return (sum(r["size"] for r in stats) / count) if count else 1.0
+
+    def _sizing(self, data: DataFrame) -> tuple[int | None, int]:
+        """(writers, rows per file) so files land near the table's target size.
+
+        Unpartitioned data is spread evenly over ceil(bytes / target) writers,
+        each writing about one full file; partitioned data keeps its
+        clustering and only caps rows per file.
+        """
+        target = self._target_size() * 0.9
+        per_row = self._bytes_per_row(data)
+        per_file = max(1, int(target / per_row))
+        if self.spec.fields:
+            return None, per_file
+        rows = data.count()
+        writers = max(1, math.ceil(rows * per_row / target))
+        return writers, max(per_file, math.ceil(rows / writers))
 
     def truncate(self, branch: str = MAIN) -> int:
         """Empty the branch, keeping schema and layout."""
@@ -581,7 +652,7 @@ class LakeTable:
         df = self._read_files(files, self.schema)
         new = df.select(*[
             (F.when(cond, assignments[c.name]).otherwise(F.col(f"`{c.name}`")) if c.name in assignments
-             else F.col(f"`{c.name}`")).cast(c.dtype).alias(c.name)
+             else F.col(f"`{c.name}`")).cast(_relaxed(c.dtype)).alias(c.name)
             for c in self.schema.columns
         ])
         added = self._write_files(self._checked(new))
