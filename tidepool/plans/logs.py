@@ -61,3 +61,18 @@ def logs_level_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.count("call_stack").alias("with_stack"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+_NULL_FRAME = "len(list_filter(call_stack, lambda x: x IS NULL)) > 0"
+_REASON = f"""CASE WHEN level IS NULL THEN 'level is required'
+                   WHEN event_time IS NULL THEN 'event_time is required'
+                   WHEN message IS NULL THEN 'message is required'
+                   WHEN {_NULL_FRAME} THEN 'call_stack holds a NULL element' END"""
+REQUIRED_LOG_FIELDS_SQL = f"""
+    SELECT level, event_time, message, call_stack, {_REASON} AS reason FROM app_logs WHERE {_REASON} IS NOT NULL"""
+LOGS_HOURLY_LEVEL_TABLE_SQL = f"SELECT level, event_time, message, call_stack FROM app_logs WHERE {_REASON} IS NULL"
+LOGS_ERROR_SCAN_SQL = f"SELECT event_time, message FROM app_logs WHERE {_REASON} IS NULL AND level = 'error'"
+LOGS_LEVEL_COUNTS_SQL = """
+    SELECT date_trunc('hour', event_time) AS log_hour, level, count(*) AS records, count(call_stack) AS with_stack
+    FROM app_logs GROUP BY 1, 2"""

@@ -131,3 +131,31 @@ def _audit_stage(table: LakeTable, stage_id: str) -> bool:
     if passed:
         table.publish(stage_id=stage_id)
     return passed
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+_EXPECTED_VALUES = ", ".join(f"('{b}')" for b in EXPECTED_BOROUGHS)
+_NO_MANHATTAN = "SELECT * FROM permits WHERE borough IS DISTINCT FROM 'Manhattan'"
+_AUDIT_PASSES = f"""(NOT EXISTS (SELECT 1 FROM ({_NO_MANHATTAN}) WHERE borough IS NULL
+                               OR borough NOT IN (SELECT * FROM (VALUES {_EXPECTED_VALUES})))
+                   AND (SELECT count(DISTINCT borough) FROM ({_NO_MANHATTAN})) = {len(EXPECTED_BOROUGHS)})"""
+
+PERMITS_BOROUGH_COUNTS_SQL = "SELECT borough, count(*) AS permits FROM permits GROUP BY borough"
+PERMITS_BOROUGH_AUDIT_SQL = f"""
+    SELECT coalesce(p.borough, e.borough) AS borough,
+           CASE WHEN p.present AND e.expected THEN 'ok' WHEN e.expected THEN 'missing' ELSE 'unexpected' END
+           AS status
+    FROM (SELECT DISTINCT borough, true AS present FROM ({_NO_MANHATTAN})) p
+    FULL OUTER JOIN (SELECT borough, true AS expected FROM (VALUES {_EXPECTED_VALUES}) v(borough)) e
+      ON p.borough IS NOT DISTINCT FROM e.borough"""
+PERMITS_BY_CATEGORY_MONTH_SQL = """
+    SELECT category, CASE WHEN length(startdatetime) >= 7 THEN substr(startdatetime, 1, 7) END AS start_month,
+           count(*) AS permits, count(DISTINCT eventid) AS distinct_events
+    FROM permits GROUP BY 1, 2"""
+PERMITS_SQL = "SELECT * FROM permits"
+READ_PERMITS_BRANCH_SQL = _NO_MANHATTAN
+DISCARD_LIKE_ALL_BRANCH_SQL = "SELECT * FROM permits WHERE borough IS NULL"
+PERMITS_AUDIT_PUBLISH_SQL = f"""
+    SELECT * FROM ({_NO_MANHATTAN}) WHERE {_AUDIT_PASSES}
+    UNION ALL
+    SELECT * FROM permits WHERE NOT {_AUDIT_PASSES}"""

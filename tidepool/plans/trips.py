@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.functions.numeric import safe_ratio
+from tidepool.functions.numeric import float_ratio, safe_ratio
 from tidepool.lake.table import TARGET_FILE_SIZE, LakeTable, PartitionField
 from tidepool.operators.stats import (column_profile, finite, histogram, moments, stddev_band_filter,
                                       with_zscore, zscore_outlier_filter)
+from tidepool.plans.reference_sql import column_profile_sql, histogram_sql
 from tidepool.schemas import TRIP_COLUMNS, TRIP_SCHEMA
 from tidepool.session import new_work_dir
 from tidepool.sources.tables import read_table
@@ -136,7 +137,7 @@ def fare_cleanup(table: LakeTable) -> dict:
     table.widen_column("distance", T.DoubleType())
     table.move_column("distance", after="fare")
     table.add_column("fare_per_distance_unit", T.FloatType(), after="distance")
-    updated = table.update({"fare_per_distance_unit": safe_ratio(F.col("fare"), F.col("distance")).cast("float")})
+    updated = table.update({"fare_per_distance_unit": float_ratio(F.col("fare"), F.col("distance"))})
     ratio = F.col("fare_per_distance_unit")
     table.delete_where((ratio > 4.0) | (F.col("distance") > 2.0))
     table.delete_where(ratio.isNull())
@@ -192,7 +193,7 @@ def fare_per_distance_update(spark: SparkSession, base_dir: str) -> DataFrame:
     table = _plain_table(spark, "trips-update")
     table.append(trips(spark, base_dir))
     table.add_column("fare_per_distance_unit", T.FloatType())
-    table.update({"fare_per_distance_unit": safe_ratio(F.col("fare_amount"), F.col("trip_distance")).cast("float")})
+    table.update({"fare_per_distance_unit": float_ratio(F.col("fare_amount"), F.col("trip_distance"))})
     return table.read()
 
 
@@ -243,7 +244,7 @@ def widened_added_columns_read(spark: SparkSession, base_dir: str) -> DataFrame:
     table.widen_column("PULocationID", T.LongType())
     table.add_column("fare_per_distance_unit", T.FloatType(), after="trip_distance")
     later = df.where(~cut | F.col(PICKUP).isNull()).withColumn(
-        "fare_per_distance_unit", safe_ratio(F.col("fare_amount"), F.col("trip_distance")).cast("float"))
+        "fare_per_distance_unit", float_ratio(F.col("fare_amount"), F.col("trip_distance")))
     table.append(later)
     return table.read()
 
@@ -372,3 +373,97 @@ def trips_vendor_day_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum(finite(F.col("tip_amount"))).alias("tips"),
         F.count_if(F.col("total_amount") < 0).alias("refunds"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+_COLS = ", ".join(TRIP_COLUMNS)
+_RATIO = "CASE WHEN trip_distance = 0 THEN NULL ELSE fare_amount / trip_distance END"
+_CLEANED_COLS = ("VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, RatecodeID, "
+                 "store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount AS fare, "
+                 "trip_distance AS distance, {fpdu} AS fare_per_distance_unit, extra, mta_tax, tip_amount, "
+                 "tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, airport_fee")
+_RECENT = "SELECT * FROM trips WHERE tpep_pickup_datetime >= TIMESTAMPTZ '2024-03-20 00:00:00+00'"
+_FARE_KEPT = f"""
+    SELECT r.* FROM ({_RECENT}) r,
+      (SELECT avg(fare_amount) FILTER (WHERE NOT isnan(fare_amount)) AS m,
+              stddev_pop(fare_amount) FILTER (WHERE NOT isnan(fare_amount)) AS sd FROM ({_RECENT})) s
+    WHERE abs((r.fare_amount - s.m) / nullif(s.sd, 0)) < 3 AND r.fare_amount > 0"""
+_TIP_BAND = f"""
+    SELECT k.* FROM ({_FARE_KEPT}) k,
+      (SELECT stddev_pop(tip_amount) FILTER (WHERE NOT isnan(tip_amount)) AS sd FROM ({_FARE_KEPT})) s
+    WHERE k.tip_amount > 0 AND k.tip_amount < 3 * s.sd"""
+
+TRIPS_COUNT_SQL = "SELECT count(*) AS cnt FROM trips"
+TRIPS_COLUMN_PROFILE_SQL = column_profile_sql("trips", [(f.name, f.dataType.simpleString()) for f in TRIP_SCHEMA.fields])
+FARE_STDDEV_POP_SQL = """
+    SELECT count(fare_amount) FILTER (WHERE NOT isnan(fare_amount)) AS n,
+           avg(fare_amount) FILTER (WHERE NOT isnan(fare_amount)) AS fare_mean,
+           stddev_pop(fare_amount) FILTER (WHERE NOT isnan(fare_amount)) AS fare_stddev
+    FROM trips"""
+FARE_ZSCORE_SQL = f"""
+    SELECT {_COLS}, CASE WHEN s.sd = 0 OR isnan(t.fare_amount) THEN NULL ELSE (t.fare_amount - s.m) / s.sd END
+           AS fare_zscore
+    FROM trips t, (SELECT avg(fare_amount) FILTER (WHERE NOT isnan(fare_amount)) AS m,
+                          stddev_pop(fare_amount) FILTER (WHERE NOT isnan(fare_amount)) AS sd FROM trips) s"""
+TIP_STDDEV_BAND_FILTER_SQL = f"""
+    SELECT {_COLS} FROM trips t,
+      (SELECT stddev_pop(tip_amount) FILTER (WHERE NOT isnan(tip_amount)) AS sd FROM trips) s
+    WHERE t.tip_amount > 0 AND t.tip_amount < 3 * s.sd"""
+FARE_HISTOGRAM_SQL = histogram_sql("SELECT * FROM trips", "fare_amount", 10)
+FARE_OUTLIER_STUDY_SQL = histogram_sql(_FARE_KEPT, "fare_amount", 10)
+TIP_BAND_HISTOGRAMS_SQL = (histogram_sql(_FARE_KEPT, "tip_amount", 22, "'all' AS hist") + " UNION ALL "
+                           + histogram_sql(_TIP_BAND, "tip_amount", 50, "'band' AS hist"))
+TRIPS_VENDOR_DAY_REVENUE_SQL = """
+    SELECT VendorID, CAST(tpep_pickup_datetime AS DATE) AS pickup_day, count(*) AS trips,
+           sum(total_amount) FILTER (WHERE NOT isnan(total_amount)) AS revenue,
+           sum(tip_amount) FILTER (WHERE NOT isnan(tip_amount)) AS tips,
+           count(*) FILTER (WHERE total_amount < 0) AS refunds
+    FROM trips GROUP BY 1, 2"""
+TRIPS_AS_LOADED_SQL = f"SELECT {_COLS} FROM trips"
+TRIPS_PICKUP_RANGE_SCAN_SQL = """
+    SELECT VendorID, tpep_pickup_datetime, trip_distance, fare_amount, tip_amount FROM trips
+    WHERE tpep_pickup_datetime >= TIMESTAMPTZ '2024-03-20 00:00:00+00'"""
+DELETE_WHOLE_DAY_PARTITIONS_SQL = f"""
+    SELECT {_COLS} FROM trips
+    WHERE NOT coalesce(tpep_pickup_datetime < TIMESTAMPTZ '2024-03-08 00:00:00+00', false)"""
+VENDOR_PARTITION_ADDED_SQL = f"SELECT {_COLS} FROM trips WHERE VendorID = 2"
+DELETE_LONG_OR_PRICEY_TRIPS_SQL = f"""
+    SELECT {_COLS} FROM trips WHERE NOT coalesce(({_RATIO}) > 4.0 OR trip_distance > 2.0, false)"""
+FARE_PER_DISTANCE_UPDATE_SQL = f"SELECT {_COLS}, CAST({_RATIO} AS FLOAT) AS fare_per_distance_unit FROM trips"
+TAXI_FARE_CLEANUP_SQL = f"""
+    SELECT * FROM (SELECT {_CLEANED_COLS.format(fpdu=f"CAST({_RATIO} AS FLOAT)")} FROM trips)
+    WHERE NOT coalesce(fare_per_distance_unit > 4.0 OR distance > 2.0, false) AND fare_per_distance_unit IS NOT NULL"""
+READ_TRIPS_VERSION_SQL = f"SELECT {_CLEANED_COLS.format(fpdu=f'CAST({_RATIO} AS FLOAT)')} FROM trips"
+TAXI_ROLLBACK_FIRST_VERSION_SQL = f"SELECT {_CLEANED_COLS.format(fpdu='CAST(NULL AS FLOAT)')} FROM trips"
+DESCRIBE_TRIPS_TABLE_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"('{name}', {i + 1}, '{dtype}', " + (
+        "'The elapsed trip distance in miles reported by the taximeter.')" if name == "distance" else "NULL)")
+    for i, (name, dtype) in enumerate([
+        ("VendorID", "bigint"), ("tpep_pickup_datetime", "timestamp"), ("tpep_dropoff_datetime", "timestamp"),
+        ("passenger_count", "double"), ("RatecodeID", "double"), ("store_and_fwd_flag", "string"),
+        ("PULocationID", "bigint"), ("DOLocationID", "bigint"), ("payment_type", "bigint"), ("fare", "double"),
+        ("distance", "double"), ("fare_per_distance_unit", "float"), ("extra", "double"), ("mta_tax", "double"),
+        ("tip_amount", "double"), ("tolls_amount", "double"), ("improvement_surcharge", "double"),
+        ("total_amount", "double"), ("congestion_surcharge", "double"), ("airport_fee", "double")])
+) + ") AS d(col_name, position, data_type, comment)"
+RENAMED_COLUMNS_READ_SQL = """
+    SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance AS distance,
+           RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount AS fare, extra,
+           mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount, congestion_surcharge,
+           airport_fee,
+           CASE WHEN tpep_pickup_datetime < TIMESTAMPTZ '2024-03-16 00:00:00+00' THEN NULL ELSE total_amount END
+           AS fare_amount
+    FROM trips"""
+WIDENED_ADDED_COLUMNS_READ_SQL = f"""
+    SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance,
+           CASE WHEN tpep_pickup_datetime < TIMESTAMPTZ '2024-03-16 00:00:00+00' THEN NULL
+                ELSE CAST({_RATIO} AS FLOAT) END AS fare_per_distance_unit,
+           RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount, extra, mta_tax,
+           tip_amount, tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, airport_fee
+    FROM trips"""
+TAXI_LOAD_VERSIONS_SQL = """
+    SELECT batch_month, CAST(row_number() OVER (ORDER BY batch_month) AS INTEGER) AS version_seq,
+           'append' AS operation, added_records,
+           sum(added_records) OVER (ORDER BY batch_month ROWS UNBOUNDED PRECEDING) AS total_records
+    FROM (SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS batch_month, count(*) AS added_records
+          FROM trips GROUP BY 1)"""

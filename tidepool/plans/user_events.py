@@ -44,3 +44,11 @@ def user_events_file_append(spark: SparkSession, base_dir: str) -> DataFrame:
     files = write_data_files(df, f"{work}/staging")
     append_files(table, files, USER_EVENT_SCHEMA)
     return table.read()
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+USER_EVENTS_USER_SCAN_SQL = "SELECT event_id, command FROM user_events WHERE userid = 1"
+USER_EVENTS_COMMAND_COUNTS_SQL = """
+    SELECT command, api_version, count(*) AS calls, count(DISTINCT userid) AS users
+    FROM user_events GROUP BY 1, 2"""
+USER_EVENTS_SQL = "SELECT event_id, username, userid, api_version, command FROM user_events"
