@@ -44,13 +44,15 @@ def with_decoded(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",)) -
     """
     keep_cols = [F.col(c) for c in keep]
     text = F.col("value").cast("string")
-    parsed = messages.select(
-        *keep_cols,
-        F.col("value"),
-        text.alias("_text"),
-        F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_p"),
-        F.call_function("json_object_keys", text).alias("_keys"),
-    )
+    # The parse sits inside a one-element explode: filters on its result can
+    # then not be pushed below it, so each message is parsed exactly once
+    # (and after any repartition), instead of once per later reference.
+    once = F.explode(F.array(F.struct(
+        F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("p"),
+        F.call_function("json_object_keys", text).alias("k"),
+    ))).alias("_g")
+    parsed = messages.select(*keep_cols, F.col("value"), text.alias("_text"), once).select(
+        *keep_cols, "value", "_text", F.col("_g.p").alias("_p"), F.col("_g.k").alias("_keys"))
     kinds = [
         F.regexp_extract(F.call_function("schema_of_variant", F.col("_p")[c]), r"^([A-Z]+)", 1).alias(f"_k_{c}")
         for c in CLICK_FIELDS
