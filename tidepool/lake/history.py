@@ -19,6 +19,7 @@ by version or file, so no table or chain is gathered into one task.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,7 +78,10 @@ def ancestry(snapshots: DataFrame, versions: DataFrame | None = None) -> DataFra
     the pairs within distance 2^(k+1) are the pairs within 2^k plus their
     J[k] jumps. Rows grow with the total chain length, never with its square.
     """
-    parents = present_parents(snapshots)
+    parents = _cut(present_parents(snapshots))
+    # A chain cannot be longer than the number of versions; the cap also ends
+    # the loop on a (corrupt) cycle of parent pointers.
+    rounds = max(1, math.ceil(math.log2(max(parents.count(), 2)))) + 1
     jump = _cut(parents.where(F.col("parent").isNotNull()).select(
         "table_name", F.col("v").alias("x"), F.col("parent").alias("y")))
     start = parents.select("table_name", "v")
@@ -85,10 +89,14 @@ def ancestry(snapshots: DataFrame, versions: DataFrame | None = None) -> DataFra
         start = start.join(versions.select("table_name", "v").distinct(), ["table_name", "v"], "left_semi")
     pairs = _cut(start.select("table_name", "v", F.col("v").alias("a"), F.lit(0).alias("dist")))
     step = 1
-    while jump.limit(1).count():
+    for _ in range(rounds):
+        if not jump.limit(1).count():
+            break
+        # Ancestors at distance [step, 2*step) are the jumps of those at [0, step):
+        # disjoint from what is known, so no de-duplication is needed.
         hop = pairs.join(jump, (pairs.table_name == jump.table_name) & (pairs.a == jump.x)).select(
             pairs.table_name, "v", F.col("y").alias("a"), (F.col("dist") + step).alias("dist"))
-        pairs = _cut(pairs.unionByName(hop).distinct())
+        pairs = _cut(pairs.unionByName(hop))
         j2 = jump.alias("j1").join(jump.alias("j2"), (F.col("j1.table_name") == F.col("j2.table_name"))
                                    & (F.col("j1.y") == F.col("j2.x")))
         jump = _cut(j2.select(F.col("j1.table_name").alias("table_name"), F.col("j1.x").alias("x"),
@@ -112,14 +120,16 @@ def file_attributes(files: DataFrame) -> DataFrame:
     )
 
 
-def live_files(snapshots: DataFrame, files: DataFrame, versions: DataFrame | None = None) -> DataFrame:
+def live_files(snapshots: DataFrame, files: DataFrame, versions: DataFrame | None = None,
+               chains: DataFrame | None = None) -> DataFrame:
     """(table_name, v, file_path) for every file live in each version (or in ``versions``).
 
     For each file, the event nearest to v on v's chain decides: an add makes
     it live, a delete removes it; at the same version the add wins, since a
-    version's deletes apply before its adds.
+    version's deletes apply before its adds. ``chains`` reuses an ancestry
+    already built.
     """
-    chains = ancestry(snapshots, versions)
+    chains = ancestry(snapshots, versions) if chains is None else chains
     events = _file_events(files, snapshots)
     on_chain = chains.join(events, ["table_name", "a"])
     order = F.struct((-F.col("dist")).alias("near"), (F.col("status") == "added").alias("is_add"))
@@ -226,11 +236,13 @@ def expire_versions(snapshots: DataFrame, refs: DataFrame, files: DataFrame,
     recent = versions.where(F.col("committed_at") >= F.lit(cutoff)).select("table_name", "v")
     ref_kept = ref_heads(refs).select("table_name", F.col("snapshot_id").alias("v"))
     heads = main_heads(refs).select("table_name", F.col("head").alias("v"))
-    near = ancestry(snapshots, heads).where(F.col("dist") < retain_last).select("table_name", F.col("a").alias("v"))
+    chains = ancestry(snapshots)
+    near = chains.join(heads, ["table_name", "v"], "left_semi").where(F.col("dist") < retain_last) \
+        .select("table_name", F.col("a").alias("v"))
     kept = recent.unionByName(ref_kept).unionByName(near).distinct() \
         .join(versions.select("table_name", "v"), ["table_name", "v"], "left_semi")
     expired = versions.select("table_name", "v").join(kept, ["table_name", "v"], "left_anti")
-    live = live_files(snapshots, files).persist()
+    live = live_files(snapshots, files, chains=chains)
     in_expired = live.join(expired, ["table_name", "v"], "left_semi").select("table_name", "file_path").distinct()
     in_kept = live.join(kept, ["table_name", "v"], "left_semi").select("table_name", "file_path").distinct()
     return in_expired.join(in_kept, ["table_name", "file_path"], "left_anti")
