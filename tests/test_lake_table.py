@@ -191,3 +191,18 @@ def test_sized_write_and_compaction_keep_rows(spark, work_dir):
     files = t.live_files(t.head())
     assert sum(f["record_count"] for f in files) == 40000
     assert len(files) < 10
+
+
+def test_file_profile_and_history_jobs(spark, data_dir):
+    import os
+
+    from tidepool.plans import trips as T
+    base = os.path.join(data_dir, "odd")
+    profile = T.trips_file_profile(spark, base).collect()
+    total = spark.read.parquet(os.path.join(base, "trips.parquet")).count()
+    assert sum(r.record_count for r in profile) == total
+    assert all(r.min_pickup is None or r.min_pickup.date() == r.pickup_day for r in profile)
+    history = T.taxi_cleanup_history(spark, base).collect()
+    ops = [r.operation for r in history]
+    assert ops[0] in ("delete", "overwrite") and ops.count("schema") == 5 and "overwrite" in ops
+    assert [r.committed_at for r in history] == sorted((r.committed_at for r in history), reverse=True)

@@ -123,6 +123,27 @@ def delete_whole_day_partitions(spark: SparkSession, base_dir: str) -> DataFrame
     return table.read()
 
 
+def trips_file_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per live data file of the day-partitioned table: rows, bytes, and fare and pickup nulls and bounds.
+
+    The statistics come from one aggregate over the files' rows keyed by
+    file; sizes and row counts from the table's file list.
+    """
+    table, _ = day_partitioned_load(spark, base_dir)
+    files = table.live_files(table.head())
+    fare = finite(F.col("fare_amount"))
+    stats = table._read_files(files, table.schema, with_file=True).groupBy(F.col("_file").alias("file_path")).agg(
+        F.count_if(F.col("fare_amount").isNull()).alias("null_fare_count"),
+        F.min(fare).alias("min_fare"), F.max(fare).alias("max_fare"),
+        F.min(PICKUP).alias("min_pickup"), F.max(PICKUP).alias("max_pickup"),
+    )
+    key = table.partition_key(PICKUP, "day")
+    listing = table.files_report().select(
+        "file_path", F.to_date(F.element_at("partition", key)).alias("pickup_day"),
+        "record_count", "file_size_in_bytes")
+    return listing.join(stats, "file_path", "left")
+
+
 # ---------------------------------------------------------------- schema evolution and changes
 def fare_cleanup(table: LakeTable) -> dict:
     """Evolve the schema, set fare per distance unit and delete long, pricey or ratio-less trips.
@@ -169,6 +190,14 @@ def taxi_rollback_first_version(spark: SparkSession, base_dir: str) -> DataFrame
     return table.read()
 
 
+def taxi_cleanup_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The trips table's versions through the fare cleanup, newest first, with files added and removed."""
+    table, _ = cleaned_table(spark, base_dir)
+    return table.snapshots_report().select(
+        "snapshot_id", "parent_id", "committed_at", "operation", "added_files", "deleted_files",
+        F.element_at("summary", "added-records").cast("long").alias("added_records"))
+
+
 def describe_trips_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Columns of the cleaned-up trips table: position, type and comment."""
     table, _ = cleaned_table(spark, base_dir)
