@@ -204,5 +204,5 @@ def test_file_profile_and_history_jobs(spark, data_dir):
     assert all(r.min_pickup is None or r.min_pickup.date() == r.pickup_day for r in profile)
     history = T.taxi_cleanup_history(spark, base).collect()
     ops = [r.operation for r in history]
-    assert ops[0] in ("delete", "overwrite") and ops.count("schema") == 5 and "overwrite" in ops
+    assert ops[0] in ("delete", "overwrite") and ops.count("schema") == 6 and "overwrite" in ops
     assert [r.committed_at for r in history] == sorted((r.committed_at for r in history), reverse=True)
