@@ -206,3 +206,20 @@ def test_file_profile_and_history_jobs(spark, data_dir):
     ops = [r.operation for r in history]
     assert ops[0] in ("delete", "overwrite") and ops.count("schema") == 6 and "overwrite" in ops
     assert [r.committed_at for r in history] == sorted((r.committed_at for r in history), reverse=True)
+
+
+def test_bounded_delete_decides_files_from_partitions(spark, work_dir):
+    t = LakeTable.create(spark, f"{work_dir}/t", SCHEMA, [PartitionField("ts", "day")])
+    t.append(sample(spark))
+    day_start = dt.datetime(2024, 3, 2, tzinfo=UTC)
+    live = t.live_files(t.head())
+    whole = t.wholly_matching(t.prune(live, [("ts", "<", day_start)]), [("ts", "<", day_start)])
+    assert {f["partition"][t.partition_key("ts", "day")] for f in whole} == {"2024-03-01"}
+    t.delete_bounds([("ts", "<", day_start)])
+    snap = t.snapshots[t.head()]
+    assert snap["action"] == "delete" and snap["added"] == []
+    assert sorted(r.id for r in t.read().collect()) == [2, 4, 5]
+    t.delete_bounds([("ts", "<", dt.datetime(2024, 3, 2, 12, tzinfo=UTC))])
+    assert sorted(r.id for r in t.read().collect()) == [4, 5]  # 2 was picked up at 10:00 on 03-02
+    t.delete_bounds([("ts", "<=", dt.datetime(2024, 3, 10, 10, tzinfo=UTC))])
+    assert sorted(r.id for r in t.read().collect()) == [4]

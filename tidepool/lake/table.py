@@ -140,6 +140,29 @@ def _may_match(transform: str, dtype: T.DataType, text: str | None, op: str, val
             "<": start < want, "<=": start <= want}[op]
 
 
+def _must_match(transform: str, dtype: T.DataType, text: str | None, op: str, value) -> bool:
+    """Does every row of a file whose partition value is ``text`` satisfy ``col <op> value``?"""
+    if text is None:
+        return False
+    if transform == "identity":
+        return _may_match(transform, dtype, text, op, value)
+    start, end = _partition_range(transform, text)
+    want = _as_utc(value)
+    return {"=": False, ">": start > want, ">=": start >= want, "<": end <= want, "<=": end <= want}[op]
+
+
+_COMPARE = {"=": lambda c, x: c == x, ">": lambda c, x: c > x, ">=": lambda c, x: c >= x,
+            "<": lambda c, x: c < x, "<=": lambda c, x: c <= x}
+
+
+def bounds_condition(bounds: Iterable[tuple[str, str, object]]) -> SparkColumn:
+    """The row filter stated by structured (column, op, value) bounds."""
+    cond = F.lit(True)
+    for name, op, value in bounds:
+        cond = cond & _COMPARE[op](F.col(name), F.lit(value))
+    return cond
+
+
 def _relaxed(dtype: T.DataType) -> T.DataType:
     """The type with every nested element, value and field nullable (a valid cast target)."""
     if isinstance(dtype, T.ArrayType):
@@ -430,6 +453,22 @@ class LakeTable:
                 kept.append(f)
         return kept
 
+    def wholly_matching(self, files: list[dict], bounds: Iterable[tuple[str, str, object]]) -> list[dict]:
+        """Files whose partition values prove that every row satisfies every bound."""
+        bounds = list(bounds)
+        out = []
+        for f in files:
+            spec = self.specs[f["spec_id"]]
+            proven = []
+            for name, op, value in bounds:
+                col = self.schema.column(name)
+                proven.append(any(
+                    _must_match(t, col.dtype, (f["partition"] or {}).get(_dir_name(s, t)), op, value)
+                    for s, t in spec.fields if s == col.id))
+            if bounds and all(proven):
+                out.append(f)
+        return out
+
     def scan(self, bounds: Iterable[tuple[str, str, object]] = (), columns: list[str] | None = None,
              branch: str = MAIN, version=None) -> DataFrame:
         """Read only files that can match the bounds, then apply the exact filter.
@@ -442,13 +481,7 @@ class LakeTable:
         bounds = list(bounds)
         v = self._resolve(version, branch)
         files = self.prune(self.live_files(v), bounds)
-        df = self._read_files(files, self.schema)
-        cond = F.lit(True)
-        ops = {"=": lambda c, x: c == x, ">": lambda c, x: c > x, ">=": lambda c, x: c >= x,
-               "<": lambda c, x: c < x, "<=": lambda c, x: c <= x}
-        for name, op, value in bounds:
-            cond = cond & ops[op](F.col(name), F.lit(value))
-        df = df.where(cond)
+        df = self._read_files(files, self.schema).where(bounds_condition(bounds))
         return df.select(*columns) if columns else df
 
     # ------------------------------------------------------------------ writes
@@ -624,21 +657,44 @@ class LakeTable:
 
         Files whose rows all match leave the version without being rewritten;
         files with some matches are rewritten without them; other files stay.
-        One Spark job counts matches per file.
+        One Spark job counts matches per file, reading only the predicate's columns.
         """
-        base = self.head(branch or MAIN)
-        live = {f["path"]: f for f in self.live_files(base)}
+        live = self.live_files(self.head(branch or MAIN))
+        return self._delete(predicate, live, [], branch, stage_id)
+
+    def delete_bounds(self, bounds: Iterable[tuple[str, str, object]], branch: str | None = MAIN,
+                      stage_id: str | None = None) -> int:
+        """Delete rows satisfying every (column, op, value) bound.
+
+        Partition values settle most files without reading them: a file that
+        cannot hold a matching row stays, a file whose partition lies wholly
+        inside the bounds leaves the version unread and unrewritten. Only
+        files straddling a bound are scanned.
+        """
+        bounds = list(bounds)
+        live = self.live_files(self.head(branch or MAIN))
+        candidates = self.prune(live, bounds)
+        whole = self.wholly_matching(candidates, bounds)
+        whole_paths = {f["path"] for f in whole}
+        straddling = [f for f in candidates if f["path"] not in whole_paths]
+        return self._delete(bounds_condition(bounds), straddling, sorted(whole_paths), branch, stage_id)
+
+    def _delete(self, predicate: SparkColumn, files: list[dict], dropped: list[str], branch: str | None,
+                stage_id: str | None) -> int:
         hit = F.coalesce(predicate, F.lit(False))
-        counts = (
-            self._read_files(list(live.values()), self.schema, with_file=True)
-            .groupBy("_file").agg(F.count_if(hit).alias("hits"), F.count(F.lit(1)).alias("rows"))
-            .where(F.col("hits") > 0).collect()
-        )
-        dropped = [r["_file"] for r in counts if r["hits"] == r["rows"]]
+        by_path = {f["path"]: f for f in files}
+        counts = []
+        if files:
+            counts = (
+                self._read_files(files, self.schema, with_file=True)
+                .groupBy("_file").agg(F.count_if(hit).alias("hits"), F.count(F.lit(1)).alias("rows"))
+                .where(F.col("hits") > 0).collect()
+            )
+        dropped = list(dropped) + [r["_file"] for r in counts if r["hits"] == r["rows"]]
         partial = [r["_file"] for r in counts if r["hits"] < r["rows"]]
         added = []
         if partial:
-            keep = self._read_files([live[p] for p in partial], self.schema).where(~hit)
+            keep = self._read_files([by_path[p] for p in partial], self.schema).where(~hit)
             added = self._write_files(keep)
         action = "overwrite" if partial else "delete"
         return self._snapshot(added, dropped + partial, action, branch, stage_id)

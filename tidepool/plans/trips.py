@@ -117,9 +117,13 @@ def trips_partition_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def delete_whole_day_partitions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Delete pickups before 2024-03-08 from the day-partitioned table by dropping whole partitions."""
+    """Delete pickups before 2024-03-08 from the day-partitioned table by dropping whole partitions.
+
+    The bound falls on a day boundary, so the partition values alone decide
+    every file: no data file is read or rewritten.
+    """
     table, _ = day_partitioned_load(spark, base_dir)
-    table.delete_where(F.col(PICKUP) < F.lit(_utc(2024, 3, 8)))
+    table.delete_bounds([(PICKUP, "<", _utc(2024, 3, 8))])
     return table.read()
 
 
