@@ -223,3 +223,12 @@ def test_bounded_delete_decides_files_from_partitions(spark, work_dir):
     assert sorted(r.id for r in t.read().collect()) == [4, 5]  # 2 was picked up at 10:00 on 03-02
     t.delete_bounds([("ts", "<=", dt.datetime(2024, 3, 10, 10, tzinfo=UTC))])
     assert sorted(r.id for r in t.read().collect()) == [4]
+
+
+def test_large_deletes_run_on_executors(spark, work_dir):
+    from tidepool.lake.table import delete_files
+    out = f"{work_dir}/many"
+    spark.range(60).repartition(30).write.parquet(out)
+    paths = [r.p for r in spark.read.parquet(out).select(F.col("_metadata.file_path").alias("p")).distinct().collect()]
+    assert delete_files(spark, paths + [paths[0]], driver_limit=0) == len(paths)
+    assert not any(path_exists(spark, p) for p in paths)

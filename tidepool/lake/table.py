@@ -194,6 +194,54 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+DRIVER_DELETE_LIMIT = 1000
+
+
+def _arrow_uri(path: str) -> str:
+    # Spark writes file:/x and s3a://b/x; Arrow's file systems expect file:///x and s3://b/x.
+    if path.startswith("file:/") and not path.startswith("file:///"):
+        return "file://" + path[len("file:"):]
+    if path.startswith("s3a://"):
+        return "s3://" + path[len("s3a://"):]
+    return path
+
+
+def _delete_batch(batches):
+    import pandas as pd
+    from pyarrow import fs as pafs
+
+    for batch in batches:
+        done = []
+        for path in batch["path"]:
+            filesystem, inner = pafs.FileSystem.from_uri(_arrow_uri(path))
+            try:
+                filesystem.delete_file(inner)
+                done.append(True)
+            except FileNotFoundError:
+                done.append(False)
+        yield pd.DataFrame({"path": batch["path"], "deleted": done})
+
+
+def delete_files(spark: SparkSession, paths: list[str], driver_limit: int = DRIVER_DELETE_LIMIT) -> int:
+    """Delete files; returns how many existed. Large lists are deleted by the executors.
+
+    A few paths are removed through the driver's Hadoop file system; above
+    ``driver_limit`` the list is spread over tasks that delete in parallel.
+    """
+    if not paths:
+        return 0
+    if len(paths) <= driver_limit:
+        deleted = 0
+        for p in paths:
+            fs, jpath = _hadoop_fs(spark, p)
+            deleted += bool(fs.delete(jpath, False))
+        return deleted
+    frame = spark.createDataFrame([(p,) for p in paths], "path string")
+    tasks = max(1, min(len(paths) // 100, spark.sparkContext.defaultParallelism * 4))
+    done = frame.repartition(tasks).mapInPandas(_delete_batch, "path string, deleted boolean")
+    return done.where("deleted").count()
+
+
 class LakeTable:
     """A versioned table rooted at ``root``; one writer at a time."""
 
@@ -857,12 +905,8 @@ class LakeTable:
                 bases.append(self._row(kind="base", version=v, added=self.live_files(v)))
         rows = bases + [self._row(kind="expire", meta=json.dumps(expired))]
         self._commit(rows)
-        deleted = 0
-        for p in drop_paths:
-            if f"{self._data_dir}/" in p or p.startswith(self._data_dir):
-                fs, jpath = _hadoop_fs(self.spark, p)
-                if fs.delete(jpath, False):
-                    deleted += 1
+        own = [p for p in drop_paths if f"{self._data_dir}/" in p or p.startswith(self._data_dir)]
+        deleted = delete_files(self.spark, own)
         return {"expired_versions": len(expired), "kept_versions": len(kept), "deleted_files": deleted,
                 "deleted_paths": drop_paths}
 
