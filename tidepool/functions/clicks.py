@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.schemas import CLICK_FIELDS, CLICK_INT_FIELDS, CLICK_STRING_FIELDS
+from tidepool.schemas import CLICK_FIELDS, CLICK_INT_FIELDS
 
 _CORRUPT = "_corrupt_record"
 _PARSE_SCHEMA = ", ".join(f"`{c}` variant" for c in CLICK_FIELDS) + f", {_CORRUPT} string"

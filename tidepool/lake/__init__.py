@@ -13,4 +13,6 @@ table's columns by column id, so renames, widening and added columns never
 rewrite data.
 """
 
-from tidepool.lake.table import LakeTable, PartitionField  # noqa: F401
+from tidepool.lake.table import LakeTable, PartitionField
+
+__all__ = ["LakeTable", "PartitionField"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tidepool.sources.tables import read_json_document, read_table
 
 # The boroughs a permit table holds once Manhattan is removed.
 EXPECTED_BOROUGHS = ["Queens", "Brooklyn", "Bronx", "Staten Island"]
+log = logging.getLogger("tidepool.permits")
 
 
 def permits(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,7 +79,9 @@ def audit_and_publish_branch(table: LakeTable, branch: str) -> dict:
         table.publish(version=table.head(branch))
         return {"published": True, "violations": []}
     table.drop_branch(branch)
-    return {"published": False, "violations": [(r.borough, r.status) for r in bad]}
+    violations = [(r.borough, r.status) for r in bad]
+    log.warning("audit of branch %s failed; dropped it. Differences: %s", branch, violations)
+    return {"published": False, "violations": violations}
 
 
 def read_permits_branch(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -127,9 +132,12 @@ def permits_staged_audit_publish(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def _audit_stage(table: LakeTable, stage_id: str) -> bool:
-    passed, _ = audit_passes(borough_audit(table.read(stage_id=stage_id)))
+    passed, bad = audit_passes(borough_audit(table.read(stage_id=stage_id)))
     if passed:
         table.publish(stage_id=stage_id)
+    else:
+        log.warning("audit of staged version %s failed; left unpublished. Differences: %s",
+                    stage_id, [(r.borough, r.status) for r in bad])
     return passed
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ PICKUP = "tpep_pickup_datetime"
 DAY_LAYOUT = [PartitionField(PICKUP, "day")]
 HOUR_LAYOUT = [PartitionField(PICKUP, "hour")]
 LOADED_TAG = "loaded"
+log = logging.getLogger("tidepool.trips")
 MiB = 1024 * 1024
 UTC = dt.timezone.utc
 
@@ -167,6 +169,7 @@ def fare_cleanup(table: LakeTable) -> dict:
     table.delete_where((ratio > 4.0) | (F.col("distance") > 2.0))
     table.delete_where(ratio.isNull())
     after = table.read().count()
+    log.info("fare cleanup of %s: %d rows before, %d after", table.root, before, after)
     return {"updated_version": updated, "rows_before": before, "rows_after": after}
 
 
@@ -303,6 +306,8 @@ def taxi_layout_evolution(spark: SparkSession, base_dir: str) -> DataFrame:
     table.append(df.where(~cut | F.col(PICKUP).isNull()))
     old = [f for f in table.live_files(table.head()) if f["spec_id"] != table.spec.spec_id]
     table.rewrite(old)
+    for r in table.snapshots_report().select("snapshot_id", "committed_at", "operation").collect():
+        log.info("version %s at %s: %s", r.snapshot_id, r.committed_at, r.operation)
     key = table.partition_key(PICKUP, "hour")
     report = table.partitions_report()
     return report.select(
@@ -345,9 +350,14 @@ def taxi_file_maintenance(spark: SparkSession, base_dir: str) -> DataFrame:
     combined = slices[0].union(slices[1]).union(slices[2])
     table = _plain_table(spark, "trips-maintenance")
     sized_write(table, combined, 5 * MiB, by="position")
+    before = (len(table.live_files(table.head())), len(table.snapshots))
     table.compact(50 * MiB)
     cutoff = table.snapshots[table.head()]["committed_at"]
-    table.expire(older_than=cutoff, retain_last=1)
+    report = table.expire(older_than=cutoff, retain_last=1)
+    log.info("maintenance of %s: %d files and %d versions before, %d files and %d versions after; "
+             "%d versions expired, %d files deleted", table.root, before[0], before[1],
+             len(table.live_files(table.head())), len(table.snapshots), report["expired_versions"],
+             report["deleted_files"])
     return _files_of(table)
 
 
