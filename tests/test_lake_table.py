@@ -232,3 +232,15 @@ def test_large_deletes_run_on_executors(spark, work_dir):
     paths = [r.p for r in spark.read.parquet(out).select(F.col("_metadata.file_path").alias("p")).distinct().collect()]
     assert delete_files(spark, paths + [paths[0]], driver_limit=0) == len(paths)
     assert not any(path_exists(spark, p) for p in paths)
+
+
+def test_every_branch_spelling_reads_the_same_head(spark, work_dir):
+    t = LakeTable.create(spark, f"{work_dir}/t", SCHEMA)
+    t.append(sample(spark))
+    t.create_branch("audit")
+    t.delete_where(F.col("borough") == "Manhattan", branch="audit")
+    expected = multiset(t.read(branch="audit"))
+    assert len(expected) == 5
+    for df in (t.read(version="audit"), t.read(branch="branch_audit"), t.read(version="branch_audit")):
+        assert multiset(df) == expected
+    assert len(multiset(t.read(branch="main"))) == 6

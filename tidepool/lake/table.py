@@ -429,15 +429,25 @@ class LakeTable:
         self._live_cache[version] = live
         return list(live.values())
 
+    def ref_name(self, spelling: str) -> str:
+        """The ref a name stands for: ``b`` itself, or ``branch_b`` / ``tag_b`` as in ``table.branch_b``."""
+        if spelling in self.refs:
+            return spelling
+        for prefix in ("branch_", "tag_"):
+            if spelling.startswith(prefix) and spelling[len(prefix):] in self.refs:
+                return spelling[len(prefix):]
+        raise KeyError(f"no branch or tag named {spelling!r}")
+
+    def _is_ref(self, version) -> bool:
+        return isinstance(version, str) and not version.isdigit()
+
     def _resolve(self, version=None, branch=None, stage_id=None) -> int:
+        """A version id, a ref named as the version (``VERSION AS OF 'b'``), a stage id or a branch."""
         if version is not None:
-            return int(version)
+            return self.refs[self.ref_name(version)] if self._is_ref(version) else int(version)
         if stage_id is not None:
             return self.version_of_stage(stage_id)
-        ref = branch or MAIN
-        if ref not in self.refs:
-            raise KeyError(f"no branch or tag named {ref!r}")
-        return self.refs[ref]
+        return self.refs[self.ref_name(branch or MAIN)]
 
     # ------------------------------------------------------------------ reads
     def _read_files(self, files: list[dict], schema: Schema, with_file: bool = False) -> DataFrame:
@@ -476,8 +486,8 @@ class LakeTable:
         by id or stage id reads under the schema it was written with.
         """
         v = self._resolve(version, branch, stage_id)
-        schema = self.schema if version is None and stage_id is None else \
-            self.schemas[self.snapshots[v]["schema_id"]]
+        by_id = (version is not None and not self._is_ref(version)) or stage_id is not None
+        schema = self.schemas[self.snapshots[v]["schema_id"]] if by_id else self.schema
         return self._read_files(self.live_files(v), schema)
 
     def prune(self, files: list[dict], bounds: Iterable[tuple[str, str, object]]) -> list[dict]:

@@ -85,7 +85,11 @@ def audit_and_publish_branch(table: LakeTable, branch: str) -> dict:
 
 
 def read_permits_branch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The head of a branch where exact 'Manhattan' rows were deleted; main still holds them."""
+    """The head of a branch where exact 'Manhattan' rows were deleted; main still holds them.
+
+    The branch can be named as a branch, as a version (``version="no_manhattan"``)
+    or with the table-suffix spelling ``branch_no_manhattan``; all read the same head.
+    """
     table = permits_table(spark, base_dir, "permits-branch-read")
     stage_branch_delete(table, "no_manhattan", F.col("borough") == "Manhattan")
     return table.read(branch="no_manhattan")
