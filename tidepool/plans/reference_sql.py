@@ -37,3 +37,61 @@ def column_profile_sql(table: str, columns: list[tuple[str, str]]) -> str:
         for i, (name, dtype) in enumerate(columns)
     ]
     return "\nUNION ALL\n".join(parts)
+
+
+_CLICK_FIELDS = ("timestamp", "event", "user_id", "site_id", "url", "on_site_seconds", "viewed_percent")
+_CLICK_INTS = ("on_site_seconds", "viewed_percent")
+_NUMBER_TYPES = "('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')"
+_BAD_TYPES = "('OBJECT', 'ARRAY', 'BOOLEAN')"
+
+
+def _int_text(value: str, kind: str) -> str:
+    # numbers truncate toward zero; text must be an integer; out of range gives NULL
+    return (f"CASE WHEN {kind} IN {_NUMBER_TYPES} THEN TRY_CAST(trunc(TRY_CAST({value} AS DOUBLE)) AS INTEGER) "
+            f"WHEN {kind} = 'VARCHAR' AND regexp_full_match({value}, '\\s*[+-]?[0-9]+\\s*') "
+            f"THEN TRY_CAST(trim({value}) AS INTEGER) END")
+
+
+def decoded_clicks_sql() -> str:
+    """DuckDB statement of the strict click decode over view ``click_messages``.
+
+    Returns msg_offset, msg_ts and the seven click columns of accepted
+    messages. Text after the object is dropped with a regex, a repeated name
+    keeps its last member (``json_each`` lists members in order), and members
+    are unwrapped to text before they are aggregated per message.
+    """
+    columns, broken = [], []
+    for f in _CLICK_FIELDS:
+        v, k = f"last_{f}_v", f"last_{f}_t"
+        if f in _CLICK_INTS:
+            columns.append(f"CASE WHEN {k} IS NULL OR {k} = 'NULL' THEN NULL ELSE {_int_text(v, k)} END AS \"{f}\"")
+            broken.append(f"coalesce({k} <> 'NULL' AND ({k} IN {_BAD_TYPES} OR ({_int_text(v, k)}) IS NULL), false)")
+        else:
+            columns.append(f"CASE WHEN {k} = 'VARCHAR' OR {k} IN {_NUMBER_TYPES} THEN {v} END AS \"{f}\"")
+            broken.append(f"coalesce({k} IN {_BAD_TYPES}, false)")
+    last = ",\n".join(
+        f"arg_max(CASE WHEN e.key = '{f}' THEN e.text END, CASE WHEN e.key = '{f}' THEN e.id END) AS last_{f}_v, "
+        f"arg_max(CASE WHEN e.key = '{f}' THEN e.type END, CASE WHEN e.key = '{f}' THEN e.id END) AS last_{f}_t"
+        for f in _CLICK_FIELDS)
+    allowed = ", ".join(f"'{f}'" for f in _CLICK_FIELDS)
+    return f"""
+    SELECT d.msg_offset, d.msg_ts, {', '.join(f'd."{f}"' for f in _CLICK_FIELDS)} FROM (
+        SELECT m.msg_offset, m.msg_ts, NOT coalesce(m.unknown, false) AND NOT ({' OR '.join(broken)}) AS accepted,
+               {', '.join(columns)}
+        FROM (
+            SELECT o.msg_offset, o.msg_ts, bool_or(e.key NOT IN ({allowed})) AS unknown, {last}
+            FROM (
+                SELECT * FROM (
+                    SELECT msg_offset, msg_ts,
+                           CASE WHEN t IS NULL OR trim(t) = '' OR trim(t) = 'null' THEN NULL
+                                WHEN json_valid(t) THEN t
+                                ELSE regexp_extract(t, '^\\s*(\\{{.*\\}})', 1) END AS j
+                    FROM (SELECT msg_offset, msg_ts, try(decode(value)) AS t FROM click_messages))
+                WHERE j IS NOT NULL AND j <> '' AND json_valid(j) AND json_type(j) = 'OBJECT'
+            ) o LEFT JOIN LATERAL (
+                SELECT key, type, id, CASE WHEN type = 'VARCHAR' THEN json_extract_string(value, '$')
+                                           ELSE CAST(value AS VARCHAR) END AS text
+                FROM json_each(o.j)) e ON true
+            GROUP BY o.msg_offset, o.msg_ts
+        ) m
+    ) d WHERE d.accepted"""
