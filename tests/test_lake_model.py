@@ -51,7 +51,7 @@ def test_changes_match_a_list_model(spark, work_dir, steps):
             table.rollback(v)
             model = list(rows)
         elif op == "expire":
-            table.expire(older_than=table._now(), retain_last=arg)
+            table.expire(older_than=table.now(), retain_last=arg)
         history.append((table.head(), list(model)))
         assert sorted(tuple(r) for r in table.read().collect()) == sorted(model), (op, arg)
     reopened = LakeTable(spark, table.root)

@@ -122,7 +122,7 @@ def test_staged_versions_publish_once_and_expire(spark, work_dir):
         t.publish(stage_id="s1")
     t.append(rows(spark, [(9, "Queens", None, 9.0)]), stage_id="s2")
     staged_files = [f["path"] for f in t.snapshots[t.version_of_stage("s2")]["added"]]
-    report = t.expire(older_than=t._now(), retain_last=100)
+    report = t.expire(older_than=t.now(), retain_last=100)
     assert t.read().count() == 5
     assert all(not path_exists(spark, p) for p in staged_files)
     assert report["expired_versions"] >= 1

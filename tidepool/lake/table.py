@@ -490,6 +490,14 @@ class LakeTable:
         schema = self.schemas[self.snapshots[v]["schema_id"]] if by_id else self.schema
         return self._read_files(self.live_files(v), schema)
 
+    def read_with_file(self, version=None, branch: str | None = None) -> DataFrame:
+        """Rows of a version or branch head under the current schema, with the data file of each in ``_file``."""
+        return self._read_files(self.live_files(self._resolve(version, branch)), self.schema, with_file=True)
+
+    def now(self) -> dt.datetime:
+        """The table clock: the current time, after the last commit."""
+        return self._now()
+
     def prune(self, files: list[dict], bounds: Iterable[tuple[str, str, object]]) -> list[dict]:
         """Files whose partition values can satisfy every (column, op, value) bound."""
         bounds = list(bounds)

@@ -131,7 +131,7 @@ def permits_staged_audit_publish(spark: SparkSession, base_dir: str) -> DataFram
         PERMIT_SCHEMA)
     table.insert_by_position(one, stage_id="wap-insert-manhattan")
     _audit_stage(table, "wap-insert-manhattan")
-    table.expire(older_than=table._now(), retain_last=100)
+    table.expire(older_than=table.now(), retain_last=100)
     return table.read(branch=MAIN)
 
 

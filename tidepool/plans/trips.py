@@ -105,7 +105,7 @@ def trips_pickup_range_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 def trips_partition_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per pickup-day partition: rows, files, NULL passenger counts and value bounds."""
     table, _ = day_partitioned_load(spark, base_dir)
-    rows = table._read_files(table.live_files(table.head()), table.schema, with_file=True)
+    rows = table.read_with_file()
     fare = finite(F.col("fare_amount"))
     return rows.groupBy(F.to_date(PICKUP).alias("pickup_day")).agg(
         F.count(F.lit(1)).alias("record_count"),
@@ -136,9 +136,8 @@ def trips_file_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     file; sizes and row counts from the table's file list.
     """
     table, _ = day_partitioned_load(spark, base_dir)
-    files = table.live_files(table.head())
     fare = finite(F.col("fare_amount"))
-    stats = table._read_files(files, table.schema, with_file=True).groupBy(F.col("_file").alias("file_path")).agg(
+    stats = table.read_with_file().groupBy(F.col("_file").alias("file_path")).agg(
         F.count_if(F.col("fare_amount").isNull()).alias("null_fare_count"),
         F.min(fare).alias("min_fare"), F.max(fare).alias("max_fare"),
         F.min(PICKUP).alias("min_pickup"), F.max(PICKUP).alias("max_pickup"),
