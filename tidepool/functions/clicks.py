@@ -89,13 +89,18 @@ def with_decoded(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",)) -
             checks.append((present & v.isNull(), F.lit(f"{c} is not a 32-bit integer")))
         columns.append(F.when(kind != "VOID", v).alias(c))
 
+    # The status needs only whether some rule breaks; the reason text is
+    # built separately, so jobs that keep accepted clicks never compute it.
+    broken = F.lit(False)
+    for condition, _ in checks:
+        broken = broken | F.coalesce(condition, F.lit(False))
     reason = F.lit(None).cast("string")
     for condition, why in reversed(checks):
         reason = F.when(condition, why).otherwise(reason)
     literal_null = value.isNotNull() & (F.trim(F.col("_text")) == "null")
     status = (
         F.when(literal_null, F.lit(DECODE_STATUS_SKIP))
-        .when(reason.isNotNull(), F.lit(DECODE_STATUS_REJECT))
+        .when(broken, F.lit(DECODE_STATUS_REJECT))
         .otherwise(F.lit(DECODE_STATUS_CLICK))
     )
     return classified.select(*keep_cols, "value", status.alias("_status"), reason.alias("_reason"), *columns)
