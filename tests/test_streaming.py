@@ -90,3 +90,17 @@ def test_kafka_source_reads_from_the_start():
     assert options["subscribe"] == "clickstream"
     assert options["startingOffsets"] == "earliest"
     assert options["kafka.bootstrap.servers"] == "broker:9092"
+
+
+def test_without_quarantine_a_bad_message_fails_the_batch(spark, work_dir):
+    import pytest
+    # Made-up messages: one valid click and one with an unknown field.
+    msgs = spark.createDataFrame(
+        [(1, 0, "t", b"u", b'{"event": "view_item"}', None), (2, 0, "t", b"u", b'{"Event": "x"}', None)],
+        "msg_offset bigint, msg_partition int, topic string, key binary, value binary, msg_ts timestamp")
+    msgs.write.parquet(f"{work_dir}/topic/p0")
+    table = click_table(spark, f"{work_dir}/clicks")
+    query = start_click_ingest(stream_messages(spark, f"{work_dir}/topic/*"), table, f"{work_dir}/ckpt", trigger=ONCE)
+    with pytest.raises(Exception):
+        run_to_end(query)
+    assert table.read().count() == 0
