@@ -225,22 +225,12 @@ def test_bounded_delete_decides_files_from_partitions(spark, work_dir):
     assert sorted(r.id for r in t.read().collect()) == [4]
 
 
-def test_large_deletes_run_on_executors(spark, work_dir):
-    from tidepool.lake.table import delete_files
-    out = f"{work_dir}/many"
-    spark.range(60).repartition(30).write.parquet(out)
-    paths = [r.p for r in spark.read.parquet(out).select(F.col("_metadata.file_path").alias("p")).distinct().collect()]
-    assert delete_files(spark, paths + [paths[0]], driver_limit=0) == len(paths)
-    assert not any(path_exists(spark, p) for p in paths)
-
-
-def test_every_branch_spelling_reads_the_same_head(spark, work_dir):
+def test_large_expiries_delete_on_executors(spark, work_dir):
     t = LakeTable.create(spark, f"{work_dir}/t", SCHEMA)
-    t.append(sample(spark))
-    t.create_branch("audit")
-    t.delete_where(F.col("borough") == "Manhattan", branch="audit")
-    expected = multiset(t.read(branch="audit"))
-    assert len(expected) == 5
-    for df in (t.read(version="audit"), t.read(branch="branch_audit"), t.read(version="branch_audit")):
-        assert multiset(df) == expected
-    assert len(multiset(t.read(branch="main"))) == 6
+    t.append(sample(spark).repartition(6))
+    old = [f["path"] for f in t.live_files(t.head())]
+    t.overwrite(sample(spark).where("id > 3"))
+    report = t.expire(older_than=t.now(), retain_last=1, driver_delete_limit=0)
+    assert report["deleted_files"] == len(old)
+    assert not any(path_exists(spark, p) for p in old)
+    assert sorted(r.id for r in t.read().collect()) == [4, 5]

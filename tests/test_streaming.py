@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.clicks import decode_clicks
 from tidepool.sources.messages import kafka_options, read_messages, stream_messages
-from tidepool.streaming.counts import start_dedupe, start_event_counts
+from tidepool.streaming.counts import event_counts_table, start_dedupe, start_event_counts
 from tidepool.streaming.ingest import click_table, quarantine_table, run_to_end, start_click_ingest
 
 ONCE = {"availableNow": True}
@@ -67,12 +67,13 @@ def test_batch_commits_are_idempotent_on_branch(spark, data_dir, work_dir):
 def test_event_counts_survive_restart(spark, data_dir, work_dir):
     msgs, parts = split_topic(spark, data_dir, f"{work_dir}/parts", parts=2)
     topic = f"{work_dir}/topic"
-    out, ckpt = f"{work_dir}/counts", f"{work_dir}/ckpt"
+    ckpt = f"{work_dir}/ckpt"
     for i, part in enumerate(parts):
         copy_into(spark, part, topic, f"p{i}")
+        out = event_counts_table(spark, f"{work_dir}/counts")
         run_to_end(start_event_counts(stream_messages(spark, f"{topic}/*"), out, ckpt, ONCE))
     expected = decode_clicks(msgs, ()).groupBy("event").count()
-    assert multiset(spark.read.parquet(out)) == multiset(expected)
+    assert multiset(event_counts_table(spark, f"{work_dir}/counts").read()) == multiset(expected)
 
 
 def test_stream_dedupe_leaves_one_row_per_identity(spark, data_dir, work_dir):

@@ -222,7 +222,7 @@ def _delete_batch(batches):
         yield pd.DataFrame({"path": batch["path"], "deleted": done})
 
 
-def delete_files(spark: SparkSession, paths: list[str], driver_limit: int = DRIVER_DELETE_LIMIT) -> int:
+def _delete_files(spark: SparkSession, paths: list[str], driver_limit: int = DRIVER_DELETE_LIMIT) -> int:
     """Delete files; returns how many existed. Large lists are deleted by the executors.
 
     A few paths are removed through the driver's Hadoop file system; above
@@ -679,6 +679,18 @@ class LakeTable:
         """Add already written and checked files as one append version."""
         return self._snapshot(list(added), [], "append", branch, stage_id)
 
+    def overwrite(self, df: DataFrame, branch: str | None = MAIN, batch_key: str | None = None,
+                  writers: int | None = None) -> int | None:
+        """Replace the branch's rows with ``df`` as one version; old files stay for expiry.
+
+        Skips (returns None) a batch_key already committed.
+        """
+        if batch_key is not None and batch_key in self.batch_keys:
+            return None
+        live = self.live_files(self.head(branch or MAIN))
+        added = self._write_files(self._checked(self.conform(df)), writers)
+        return self._snapshot(added, [f["path"] for f in live], "overwrite", branch, None, batch_key)
+
     def insert_by_position(self, df: DataFrame, **kwargs) -> int | None:
         return self.append(df, by="position", **kwargs)
 
@@ -902,7 +914,8 @@ class LakeTable:
             return None
         return self.rewrite(chosen, target_file_size, branch)
 
-    def expire(self, older_than: dt.datetime, retain_last: int = 1) -> dict:
+    def expire(self, older_than: dt.datetime, retain_last: int = 1,
+               driver_delete_limit: int = DRIVER_DELETE_LIMIT) -> dict:
         """Drop versions older than the cutoff, keeping ref heads and the last n of main.
 
         Unpublished staged versions expire by age alone. Data files that no
@@ -924,7 +937,7 @@ class LakeTable:
         rows = bases + [self._row(kind="expire", meta=json.dumps(expired))]
         self._commit(rows)
         own = [p for p in drop_paths if f"{self._data_dir}/" in p or p.startswith(self._data_dir)]
-        deleted = delete_files(self.spark, own)
+        deleted = _delete_files(self.spark, own, driver_delete_limit)
         return {"expired_versions": len(expired), "kept_versions": len(kept), "deleted_files": deleted,
                 "deleted_paths": drop_paths}
 
