@@ -596,8 +596,10 @@ class LakeTable:
             df = df.repartition(writers, *pcols) if pcols else df.repartition(writers)
         elif pcols:
             # Cluster rows by partition so each writer opens few files; AQE
-            # splits a hot partition over several writers instead of one.
-            df = df.hint("rebalance", *pcols)
+            # splits a hot partition over several writers instead of one. At
+            # least one writer per core, so small writes of many partitions
+            # are not funnelled through a single task.
+            df = df.hint("rebalance", self.spark.sparkContext.defaultParallelism, *pcols)
         out = f"{self._data_dir}/{uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")
         if max_records_per_file:
