@@ -291,6 +291,7 @@ class LakeTable:
 
     # ------------------------------------------------------------------ state
     def _rebuild(self) -> None:
+        """Derive the table state from the whole log (when a table is opened)."""
         self.schemas: dict[int, Schema] = {}
         self.specs: dict[int, Spec] = {}
         self.properties: dict[str, str] = {}
@@ -302,35 +303,45 @@ class LakeTable:
         self.expired: set[int] = set()
         self.published_stages: set[str] = set()
         self.batch_keys: set[str] = set()
-        for e in self._entries:
-            kind = e["kind"]
-            if kind == "schema":
-                s = Schema.from_json(e["meta"])
-                self.schemas[s.schema_id] = s
-            elif kind == "spec":
-                s = Spec.from_json(e["meta"])
-                self.specs[s.spec_id] = s
-            elif kind == "properties":
-                self.properties = json.loads(e["meta"])
-            elif kind == "snapshot":
-                self.snapshots[e["version"]] = e
-                if e["batch_key"]:
-                    self.batch_keys.add(e["batch_key"])
-                if e["ref"]:
-                    self._move(e["ref"], e["version"], "commit" if e["action"] != "create" else "create", e)
-            elif kind == "ref":
-                self._move(e["ref"], e["version"], e["action"], e)
-                if e["action"] == "cherrypick" and e["stage_id"]:
-                    self.published_stages.add(e["stage_id"])
-            elif kind == "base":
-                self.bases[e["version"]] = list(e["added"] or [])
-            elif kind == "expire":
-                for v in json.loads(e["meta"]):
-                    self.expired.add(v)
-                    self.snapshots.pop(v, None)
-        self.schema = self.schemas[max(self.schemas)] if self.schemas else None
-        self.spec = self.specs[max(self.specs)] if self.specs else None
+        self.schema = None
+        self.spec = None
+        self._max_version = 0
         self._live_cache: dict[int, dict[str, dict]] = {}
+        for e in self._entries:
+            self._apply(e)
+
+    def _apply(self, e: dict) -> None:
+        """Fold one log row into the table state; commits apply only their own rows."""
+        kind = e["kind"]
+        if kind == "schema":
+            s = Schema.from_json(e["meta"])
+            self.schemas[s.schema_id] = s
+            self.schema = self.schemas[max(self.schemas)]
+        elif kind == "spec":
+            s = Spec.from_json(e["meta"])
+            self.specs[s.spec_id] = s
+            self.spec = self.specs[max(self.specs)]
+        elif kind == "properties":
+            self.properties = json.loads(e["meta"])
+        elif kind == "snapshot":
+            self.snapshots[e["version"]] = e
+            self._max_version = max(self._max_version, e["version"])
+            if e["batch_key"]:
+                self.batch_keys.add(e["batch_key"])
+            if e["ref"]:
+                self._move(e["ref"], e["version"], "commit" if e["action"] != "create" else "create", e)
+        elif kind == "ref":
+            self._move(e["ref"], e["version"], e["action"], e)
+            if e["action"] == "cherrypick" and e["stage_id"]:
+                self.published_stages.add(e["stage_id"])
+        elif kind == "base":
+            self.bases[e["version"]] = list(e["added"] or [])
+            self._live_cache.clear()
+        elif kind == "expire":
+            for v in json.loads(e["meta"]):
+                self.expired.add(v)
+                self.snapshots.pop(v, None)
+            self._live_cache.clear()
 
     def _move(self, ref: str, version: int | None, action: str, e: dict) -> None:
         self.moves.append({"ref": ref, "version": version, "action": action,
@@ -382,11 +393,11 @@ class LakeTable:
             fs.delete(jtemp, False)
             raise RuntimeError(f"commit {seq} of {self.root} already exists: another writer committed first")
         self._entries.extend(rows)
-        self._rebuild()
+        for row in rows:
+            self._apply(row)
 
     def _next_version(self) -> int:
-        versions = [e["version"] for e in self._entries if e["kind"] == "snapshot"]
-        return (max(versions) if versions else 0) + 1
+        return self._max_version + 1
 
     # ------------------------------------------------------------------ versions
     def head(self, branch: str = MAIN) -> int | None:
