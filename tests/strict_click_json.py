@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import decimal
 import json
 import re
 
@@ -19,6 +20,10 @@ class _Object(list):
     """A decoded JSON object: its (name, value) pairs in order."""
 
 
+class _Number(str):
+    """A JSON number kept as written."""
+
+
 def _reject_constant(name):
     raise ValueError(name)
 
@@ -42,7 +47,8 @@ def _decode(value):
         raise Reject
     if text.strip() == "null":
         return "skip", None
-    decoder = json.JSONDecoder(object_pairs_hook=_Object, parse_constant=_reject_constant)
+    decoder = json.JSONDecoder(object_pairs_hook=_Object, parse_constant=_reject_constant,
+                               parse_int=_Number, parse_float=_Number)
     try:
         obj, _ = decoder.raw_decode(text.lstrip())
     except ValueError:
@@ -62,10 +68,8 @@ def _decode(value):
         if item is None:
             row.append(None)
         elif name in INT_FIELDS:
-            if isinstance(item, int):
-                number = item
-            elif isinstance(item, float):
-                number = int(item)
+            if isinstance(item, _Number):
+                number = int(decimal.Decimal(item))
             elif isinstance(item, str) and _INT_TEXT.match(item):
                 number = int(item)
             else:

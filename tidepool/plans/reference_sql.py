@@ -43,6 +43,7 @@ _CLICK_FIELDS = ("timestamp", "event", "user_id", "site_id", "url", "on_site_sec
 _CLICK_INTS = ("on_site_seconds", "viewed_percent")
 _NUMBER_TYPES = "('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')"
 _BAD_TYPES = "('OBJECT', 'ARRAY', 'BOOLEAN')"
+_NUMBER_TOKEN = "-?(?:0|[1-9][0-9]*)(?:\\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
 def _int_text(value: str, kind: str) -> str:
@@ -67,7 +68,10 @@ def decoded_clicks_sql() -> str:
             columns.append(f"CASE WHEN {k} IS NULL OR {k} = 'NULL' THEN NULL ELSE {_int_text(v, k)} END AS \"{f}\"")
             broken.append(f"coalesce({k} <> 'NULL' AND ({k} IN {_BAD_TYPES} OR ({_int_text(v, k)}) IS NULL), false)")
         else:
-            columns.append(f"CASE WHEN {k} = 'VARCHAR' OR {k} IN {_NUMBER_TYPES} THEN {v} END AS \"{f}\"")
+            # numbers in text fields keep their spelling: the last member token in the text
+            written = f"regexp_extract_all(m.t, '(?:^|[^\\\\])\"{f}\"\\s*:\\s*({_NUMBER_TOKEN})', 1)[-1]"
+            columns.append(f"CASE WHEN {k} = 'VARCHAR' THEN {v} WHEN {k} IN {_NUMBER_TYPES} THEN {written} END "
+                           f"AS \"{f}\"")
             broken.append(f"coalesce({k} IN {_BAD_TYPES}, false)")
     last = ",\n".join(
         f"arg_max(CASE WHEN e.key = '{f}' THEN e.text END, CASE WHEN e.key = '{f}' THEN e.id END) AS last_{f}_v, "
@@ -79,10 +83,10 @@ def decoded_clicks_sql() -> str:
         SELECT m.msg_offset, m.msg_ts, NOT coalesce(m.unknown, false) AND NOT ({' OR '.join(broken)}) AS accepted,
                {', '.join(columns)}
         FROM (
-            SELECT o.msg_offset, o.msg_ts, bool_or(e.key NOT IN ({allowed})) AS unknown, {last}
+            SELECT o.msg_offset, o.msg_ts, o.t, bool_or(e.key NOT IN ({allowed})) AS unknown, {last}
             FROM (
                 SELECT * FROM (
-                    SELECT msg_offset, msg_ts,
+                    SELECT msg_offset, msg_ts, t,
                            CASE WHEN t IS NULL OR trim(t) = '' OR trim(t) = 'null' THEN NULL
                                 WHEN json_valid(t) THEN t
                                 ELSE regexp_extract(t, '^\\s*(\\{{.*\\}})', 1) END AS j
@@ -92,6 +96,6 @@ def decoded_clicks_sql() -> str:
                 SELECT key, type, id, CASE WHEN type = 'VARCHAR' THEN json_extract_string(value, '$')
                                            ELSE CAST(value AS VARCHAR) END AS text
                 FROM json_each(o.j)) e ON true
-            GROUP BY o.msg_offset, o.msg_ts
+            GROUP BY o.msg_offset, o.msg_ts, o.t
         ) m
     ) d WHERE d.accepted"""
