@@ -179,17 +179,19 @@ def test_file_append_checks_before_commit(spark, work_dir):
 
 def test_sized_write_and_compaction_keep_rows(spark, work_dir):
     t = LakeTable.create(spark, f"{work_dir}/t", SCHEMA)
-    data = spark.range(20000).select(F.col("id"), F.lit("Queens").alias("borough"),
+    data = spark.range(60000).select(F.col("id"), F.lit("Queens").alias("borough"),
                                      F.lit(None).cast("timestamp").alias("ts"), F.rand(1).alias("amount"))
     t.set_property(TARGET_FILE_SIZE, str(64 * 1024))
     t.append(data.repartition(40))
     t.unset_property(TARGET_FILE_SIZE)
     sizes = [f["file_size"] for f in t.live_files(t.head())]
     assert max(sizes) <= 64 * 1024 * 1.25
+    if sum(sizes) > 5 * 64 * 1024:
+        assert sum(size < 32 * 1024 for size in sizes) <= len(sizes) / 5
     t.append(data.repartition(30))
     t.compact(1024 * 1024)
     files = t.live_files(t.head())
-    assert sum(f["record_count"] for f in files) == 40000
+    assert sum(f["record_count"] for f in files) == 120000
     assert len(files) < 10
 
 
