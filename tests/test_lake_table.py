@@ -1,6 +1,7 @@
 """Versioned table semantics on small made-up tables."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -236,3 +237,18 @@ def test_large_expiries_delete_on_executors(spark, work_dir):
     assert report["deleted_files"] == len(old)
     assert not any(path_exists(spark, p) for p in old)
     assert sorted(r.id for r in t.read().collect()) == [4, 5]
+
+
+def test_log_checkpoint_is_read_with_later_commits(spark, work_dir):
+    import tidepool.lake.table as table_module
+    t = LakeTable.create(spark, f"{work_dir}/t", SCHEMA)
+    t.append(sample(spark))
+    t.checkpoint_log()
+    t.delete_where(F.col("id") == 1)
+    t.create_branch("b")
+    reopened = LakeTable(spark, t.root)
+    assert reopened.head() == t.head() and reopened.head("b") == t.head("b")
+    assert multiset(reopened.read()) == multiset(t.read())
+    assert [e["seq"] for e in reopened._entries] == [e["seq"] for e in t._entries]
+    assert any(name.startswith("checkpoint-") for name in os.listdir(f"{work_dir}/t/_log"))
+    assert table_module.LOG_CHECKPOINT_INTERVAL >= 1

@@ -195,6 +195,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 DRIVER_DELETE_LIMIT = 1000
+LOG_CHECKPOINT_INTERVAL = 100
 
 
 def _arrow_uri(path: str) -> str:
@@ -251,10 +252,35 @@ class LakeTable:
         self._clock = clock or (lambda: dt.datetime.now(UTC))
         self._entries: list[dict] = []
         if path_exists(spark, self._log_dir):
-            rows = spark.read.schema(LOG_SCHEMA).json(f"{self._log_dir}/*.json").collect()
-            self._entries = sorted((r.asDict(recursive=True) for r in rows), key=lambda e: e["seq"])
+            self._entries = self._read_log()
         self._rebuild()
 
+    def _read_log(self) -> list[dict]:
+        """The log rows: the latest log checkpoint, if any, plus the commit files after it."""
+        fs, jdir = _hadoop_fs(self.spark, self._log_dir)
+        names = [st.getPath().getName() for st in fs.listStatus(jdir)]
+        marks = sorted(int(n[len("checkpoint-"):]) for n in names if n.startswith("checkpoint-"))
+        since = marks[-1] if marks else 0
+        commits = [f"{self._log_dir}/{n}" for n in names
+                   if n.endswith(".json") and not n.startswith("_") and int(n[:-len(".json")]) > since]
+        rows = []
+        if since:
+            rows += self.spark.read.schema(LOG_SCHEMA).parquet(f"{self._log_dir}/checkpoint-{since:020d}").collect()
+        if commits:
+            rows += self.spark.read.schema(LOG_SCHEMA).json(commits).collect()
+        return sorted((r.asDict(recursive=True) for r in rows), key=lambda e: e["seq"])
+
+    def checkpoint_log(self) -> None:
+        """Write the whole log as one Parquet file so opening the table reads it instead of every commit.
+
+        Written under a folder named for the last sequence number it covers;
+        commit files stay, so a reader that misses the checkpoint still sees
+        every commit.
+        """
+        seq = self._entries[-1]["seq"]
+        frame = self.spark.createDataFrame([tuple(r[n] for n in _LOG_FIELDS) for r in self._entries], LOG_SCHEMA)
+        frame.coalesce(1).write.mode("errorifexists").parquet(f"{self._log_dir}/checkpoint-{seq:020d}")
+
     # ------------------------------------------------------------------ setup
     @property
     def _log_dir(self) -> str:
@@ -395,6 +421,8 @@ class LakeTable:
         self._entries.extend(rows)
         for row in rows:
             self._apply(row)
+        if self._entries[-1]["seq"] // LOG_CHECKPOINT_INTERVAL > (seq - 1) // LOG_CHECKPOINT_INTERVAL:
+            self.checkpoint_log()
 
     def _next_version(self) -> int:
         return self._max_version + 1
