@@ -105,3 +105,17 @@ def test_without_quarantine_a_bad_message_fails_the_batch(spark, work_dir):
     with pytest.raises(Exception):
         run_to_end(query)
     assert table.read().count() == 0
+
+
+def test_kafka_columns_map_onto_the_topic_columns(spark):
+    from tidepool.schemas import MESSAGE_SCHEMA
+    from tidepool.sources.messages import from_kafka_columns
+    # A made-up frame shaped like the Kafka source's rows.
+    raw = spark.createDataFrame(
+        [(b"user_1", b'{"event": "view_item"}', "clickstream", 3, 42, None, 0)],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
+        "timestampType int")
+    mapped = from_kafka_columns(raw)
+    assert [(f.name, f.dataType) for f in mapped.schema.fields] == [(f.name, f.dataType) for f in MESSAGE_SCHEMA.fields]
+    row = decode_clicks(mapped).first()
+    assert (row.msg_offset, row.event) == (42, "view_item")
