@@ -252,3 +252,17 @@ def test_log_checkpoint_is_read_with_later_commits(spark, work_dir):
     assert [e["seq"] for e in reopened._entries] == [e["seq"] for e in t._entries]
     assert any(name.startswith("checkpoint-") for name in os.listdir(f"{work_dir}/t/_log"))
     assert table_module.LOG_CHECKPOINT_INTERVAL >= 1
+
+
+def test_update_rewrites_only_files_with_matching_rows(spark, work_dir):
+    t = LakeTable.create(spark, f"{work_dir}/t", SCHEMA, [PartitionField("ts", "day")])
+    t.append(sample(spark))
+    before = {f["path"] for f in t.live_files(t.head())}
+    t.update({"amount": F.col("amount") * 10}, where=F.col("id") == 5)
+    snap = t.snapshots[t.head()]
+    assert len(snap["removed"]) == 1 and len(snap["added"]) == 1
+    assert before - set(snap["removed"]) <= {f["path"] for f in t.live_files(t.head())}
+    got = {r.id: r.amount for r in t.read().collect()}
+    assert got[5] == 50.0 and got[1] == 1.0 and got[4] is None
+    t.update({"amount": F.lit(0.0)}, where=F.col("amount") > 1000)
+    assert {r.id: r.amount for r in t.read().collect()} == got

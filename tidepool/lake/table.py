@@ -820,10 +820,20 @@ class LakeTable:
 
     def update(self, assignments: dict[str, SparkColumn], where: SparkColumn | None = None,
                branch: str | None = MAIN, stage_id: str | None = None) -> int:
-        """Set columns from expressions over the old row (cast to the column type) as one version."""
+        """Set columns from expressions over the old row (cast to the column type) as one version.
+
+        With a ``where`` condition (NULL counts as false) only files holding a
+        matching row are rewritten; the others stay in the new version as they are.
+        """
         base = self.head(branch or MAIN)
         files = self.live_files(base)
         cond = F.coalesce(where, F.lit(False)) if where is not None else F.lit(True)
+        if where is not None and files:
+            hit = {r["_file"] for r in self._read_files(files, self.schema, with_file=True)
+                   .where(cond).select("_file").distinct().collect()}
+            files = [f for f in files if f["path"] in hit]
+        if not files:
+            return self._snapshot([], [], "overwrite", branch, stage_id)
         df = self._read_files(files, self.schema)
         new = df.select(*[
             (F.when(cond, assignments[c.name]).otherwise(F.col(f"`{c.name}`")) if c.name in assignments
