@@ -9,6 +9,7 @@ maps back to its span of source bytes.
 from __future__ import annotations
 
 import hashlib
+import os
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -205,6 +206,7 @@ def digest_texts(docs: DataFrame, model_path: str) -> DataFrame:
     return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
-def piece_digests(spark: SparkSession, base_dir: str, tokenizer_dir: str) -> DataFrame:
-    """Encoding digests of every document with the model in ``tokenizer_dir``."""
+def piece_digests(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encoding digests of every document with the model in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names."""
+    tokenizer_dir = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return digest_texts(read_table(spark, base_dir, "documents"), f"{tokenizer_dir}/{MODEL_FILE}")
