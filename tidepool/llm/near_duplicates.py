@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from tidepool.llm.components import connected_components
 from tidepool.llm.texts import batch_udf, run_hashes, stored, utf8
@@ -30,7 +31,7 @@ from tidepool.sources.tables import read_table
 SHINGLE_WORDS = 5
 PERCENT = 75
 GROUPS = 32  # coordinates of a count vector
-CELLS = 1 << 22  # counters of shingle frequency; they only order shingles
+CELLS = 1 << 21  # counters of shingle frequency; they only order shingles
 SEGMENT = 1 << 16
 TILE = 2000  # members of a block searched together
 FANOUT = 16
@@ -99,13 +100,14 @@ def set_id(own: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(own.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def _blocks(nodes: DataFrame) -> DataFrame:
+def _blocks(points: DataFrame) -> DataFrame:
     """Members of every block of two or more; of blocks with the same members, one."""
-    filed = nodes.select("node", F.explode("keys").alias("key"))
-    blocks = (filed.groupBy("key").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("mark"),
-                                       F.min("node").alias("low"), F.max("node").alias("high")).where("members > 1")
-              .groupBy("members", "mark", "low", "high").agg(F.min("key").alias("key")))
-    return stored(filed.join(blocks.drop("mark"), "key"), "shingle-blocks")
+    filed = points.where("n > 0").groupBy("node").agg(F.first("keys").alias("keys")).select("node", F.explode("keys").alias("key"))
+    shared = filed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    rows = stored(filed.join(shared, "key"), "shingle-blocks")
+    blocks = (rows.groupBy("key", "low", "high").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("mark"))
+              .groupBy("low", "high", "members", "mark").agg(F.min("key").alias("key")).select("key", "members"))
+    return rows.join(blocks, "key")
 
 
 class CountTree:
@@ -168,23 +170,50 @@ def _tree_pairs(blocks: DataFrame, nodes: DataFrame, components: DataFrame) -> D
     return tiles.groupBy("key", "x", "y").applyInArrow(_search_tile, "a long, b long").distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
-    a = sets.select(F.col("node").alias("a"), F.col("own").alias("own_a"))
-    b = sets.select(F.col("node").alias("b"), F.col("own").alias("own_b"))
-    shared = F.size(F.array_intersect("own_a", "own_b"))
-    return (pairs.join(b, "b").join(a, "a")
-            .where((100 + PERCENT) * shared.cast("long") >= PERCENT * (F.size("own_a") + F.size("own_b"))).select("a", "b"))
+def may_match(vectors_a: np.ndarray, sizes_a: np.ndarray, vectors_b: np.ndarray, sizes_b: np.ndarray) -> np.ndarray:
+    """Whether the sum of coordinate minima allows enough shared shingles, row by row."""
+    shared = np.minimum(vectors_a, vectors_b).sum(axis=1, dtype=np.int64)
+    return (100 + PERCENT) * shared >= PERCENT * (sizes_a + sizes_b)
 
 
-def _whole_sets(docs: DataFrame, nodes: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The shingles of each node that shares a block, from one document that has them."""
-    wanted = nodes.join(blocks.select("node").distinct(), "node", "left_semi").select("node", "sample.*")
-    own = batch_udf("array<long>", lambda: lambda texts: pa.array([shingles(t).view(np.int64) for t in texts], pa.list_(pa.int64())))
+@F.arrow_udf(BooleanType())
+def _bounded(vector_a: pa.Array, n_a: pa.Array, vector_b: pa.Array, n_b: pa.Array) -> pa.Array:
+    a, b = (np.frombuffer(b"".join(v.to_pylist()), "<u4").reshape(-1, GROUPS) for v in (vector_a, vector_b))
+    return pa.array(may_match(a, n_a.to_numpy(zero_copy_only=False), b, n_b.to_numpy(zero_copy_only=False)))
+
+
+@F.arrow_udf(BooleanType())
+def _similar(text_a: pa.Array, text_b: pa.Array) -> pa.Array:
+    """Whether the whole sets of two texts are similar enough. Rows come sorted by the first text, so its set is kept."""
+    out, last, own = [], None, None
+    for a, b in zip(text_a, text_b):
+        a, b = a.as_py(), b.as_py()
+        if a != last:
+            last, own = a, shingles(a)
+        other = shingles(b)
+        shared = len(np.intersect1d(own, other, assume_unique=True))
+        out.append((100 + PERCENT) * shared >= PERCENT * (len(own) + len(other)))
+    return pa.array(out, pa.bool_())
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs whose whole sets are similar enough, read from one text of each node."""
+    pairs = stored(pairs, "shingle-pairs")
+    wanted = nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi").select("node", "sample.*")
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     same = rows["text_key"].eqNullSafe(wanted["text_key"]) & rows["doc_id"].eqNullSafe(wanted["doc_id"])
-    found = rows.join(wanted, same).select("node", "text").dropDuplicates(["node"])
-    return stored(found.select("node", own(utf8("text")).alias("own")), "shingle-sets")
+    texts = rows.join(wanted, same).select("node", utf8("text").alias("text")).groupBy("node").agg(F.first("text").alias("text"))
+    return stored(pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+                  .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+                  .where(_similar("text_a", "text_b")).select("a", "b"), "links")
+
+
+def _end_pairs(blocks: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each block's lowest and highest member with all others, as far as their count vectors allow."""
+    pairs = (blocks.select(F.explode(F.array("low", "high")).alias("end"), "node").where("end <> node")
+             .select(F.least("end", "node").alias("a"), F.greatest("end", "node").alias("b")).distinct())
+    a, b = (nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("vector").alias(f"vector_{x}")) for x in "ab")
+    return pairs.join(b, "b").join(a, "a").where(_bounded("vector_a", "n_a", "vector_b", "n_b")).select("a", "b")
 
 
 def link_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -198,14 +227,11 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     points = _points(docs)
     nodes = stored(points.where("n > 0").groupBy("node").agg(
         F.min("doc_id").alias("least_id"), F.min(F.struct("doc_id", "text_key")).alias("sample"),
-        F.first("n").alias("n"), F.first("vector").alias("vector"), F.first("keys").alias("keys")), "shingle-nodes")
-    blocks = _blocks(nodes)
-    sets = _whole_sets(docs, nodes, blocks)
-    ends = (blocks.select(F.explode(F.array("low", "high")).alias("end"), "node").where("end <> node")
-            .select(F.least("end", "node").alias("a"), F.greatest("end", "node").alias("b")).distinct())
-    links = stored(_verified(ends, sets), "links")
+        F.first("n").alias("n"), F.first("vector").alias("vector")), "shingle-nodes")
+    blocks = stored(_blocks(points), "shingle-blocks")
+    links = _verified(_end_pairs(blocks, nodes), docs, nodes)
     components = stored(connected_components(links), "components")
-    more = stored(_verified(_tree_pairs(blocks, nodes, components), sets), "links")
+    more = _verified(_tree_pairs(blocks, nodes, components), docs, nodes)
     if not more.isEmpty():
         components = connected_components(links.unionAll(more))
     grouped = nodes.select("node", "least_id").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
