@@ -86,6 +86,19 @@ def test_stream_dedupe_leaves_one_row_per_identity(spark, data_dir, work_dir):
     assert out.count() == distinct.count()
 
 
+def test_stream_dedupe_keeps_a_first_click_that_comes_weeks_late(spark, work_dir):
+    # Made-up clicks: the third is 20 days older than its message.
+    clicks = [("2024-03-20 10:00:00", "2024-03-20 10:00:01"), ("2024-03-25 10:00:00", "2024-03-25 10:00:01"),
+              ("2024-03-05 10:00:00", "2024-03-25 11:00:00"), ("2024-03-25 10:00:00", "2024-03-25 12:00:00")]
+    for i, (clicked, appended) in enumerate(clicks):
+        value = '{"timestamp": "%s", "event": "view", "user_id": "u"}' % clicked
+        batch = spark.sql(f"""SELECT {i}L AS msg_offset, 0 AS msg_partition, 'site-clicks' AS topic, CAST('u' AS BINARY) AS key,
+                              CAST('{value}' AS BINARY) AS value, TIMESTAMP '{appended}' AS msg_ts""")
+        batch.coalesce(1).write.parquet(f"{work_dir}/topic/p{i}")
+        run_to_end(start_dedupe(stream_messages(spark, f"{work_dir}/topic/*"), f"{work_dir}/out", f"{work_dir}/ckpt", trigger=ONCE))
+    assert sorted(r.msg_offset for r in spark.read.parquet(f"{work_dir}/out").collect()) == [0, 1, 2]
+
+
 def test_kafka_source_reads_from_the_start():
     options = kafka_options("broker:9092", "clickstream", group_id="ingest")
     assert options["subscribe"] == "clickstream"

@@ -32,15 +32,7 @@ def value_set_audit(df: DataFrame, column: str, expected: list[str | None]) -> D
     return joined.select(value.alias(column), status.alias("status"))
 
 
-class AuditFailed(Exception):
-    """Raised when an audit finds violations; carries the offending rows."""
-
-    def __init__(self, message: str, rows: list | None = None):
-        super().__init__(message)
-        self.rows = rows or []
-
-
 def audit_passes(report: DataFrame) -> tuple[bool, list]:
-    """True when every row is ``ok``; otherwise the first non-ok rows."""
-    bad = report.where(F.col("status") != "ok").limit(100).collect()
+    """True when every row is ``ok``; otherwise every other row, one for each differing value."""
+    bad = report.where(F.col("status") != "ok").collect()
     return (not bad), bad
