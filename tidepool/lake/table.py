@@ -121,19 +121,34 @@ def _partition_range(transform: str, text: str) -> tuple[dt.datetime, dt.datetim
     return start, start + dt.timedelta(hours=1)
 
 
+def _comparable(dtype: T.DataType, text: str, value) -> tuple | None:
+    """A partition value and a bound in a form that Python orders as Spark does; None when in doubt."""
+    number = isinstance(value, (int, float)) and not isinstance(value, bool) and value == value
+    if isinstance(dtype, T.IntegralType) and number:
+        return int(text), value
+    if isinstance(dtype, (T.DoubleType, T.FloatType)) and number and float(text) == float(text):
+        return float(text), value
+    if isinstance(dtype, T.StringType) and isinstance(value, str):
+        return text, value
+    if isinstance(dtype, T.BooleanType) and isinstance(value, bool):
+        return text.lower() == "true", value
+    if isinstance(dtype, T.DateType) and isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        return text, value.isoformat()
+    return None
+
+
+def _compare(have, op: str, want) -> bool:
+    return {"=": have == want, ">": have > want, ">=": have >= want, "<": have < want, "<=": have <= want}[op]
+
+
 def _may_match(transform: str, dtype: T.DataType, text: str | None, op: str, value) -> bool:
-    """Can a file whose partition value is ``text`` hold a row with ``col <op> value``?"""
+    """Can a file whose partition value is ``text`` hold a row with ``col <op> value``? True when in doubt."""
     if text is None:
-        return False  # NULL never satisfies a comparison
+        # NULL never satisfies a comparison, but empty text and text that is no time are filed as NULL too.
+        return isinstance(dtype, T.StringType)
     if transform == "identity":
-        if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-            have, want = int(text), int(value)
-        elif isinstance(dtype, (T.DoubleType, T.FloatType)):
-            have, want = float(text), float(value)
-        else:
-            have, want = text, str(value)
-        return {"=": have == want, ">": have > want, ">=": have >= want,
-                "<": have < want, "<=": have <= want}[op]
+        both = _comparable(dtype, text, value)
+        return both is None or _compare(both[0], op, both[1])
     start, end = _partition_range(transform, text)
     want = _as_utc(value)
     return {"=": start <= want < end, ">": end > want, ">=": end > want,
@@ -141,11 +156,12 @@ def _may_match(transform: str, dtype: T.DataType, text: str | None, op: str, val
 
 
 def _must_match(transform: str, dtype: T.DataType, text: str | None, op: str, value) -> bool:
-    """Does every row of a file whose partition value is ``text`` satisfy ``col <op> value``?"""
+    """Does every row of a file whose partition value is ``text`` satisfy ``col <op> value``? False when in doubt."""
     if text is None:
         return False
     if transform == "identity":
-        return _may_match(transform, dtype, text, op, value)
+        both = _comparable(dtype, text, value)
+        return both is not None and _compare(both[0], op, both[1])
     start, end = _partition_range(transform, text)
     want = _as_utc(value)
     return {"=": False, ">": start > want, ">=": start >= want, "<": end <= want, "<=": end <= want}[op]
