@@ -99,3 +99,12 @@ def test_encode_then_decode_is_identity(spark, data_dir):
     again = decode_clicks(encode_clicks(clicks))
     assert again.count() == clicks.count()
     assert again.exceptAll(clicks).count() == 0 and clicks.exceptAll(again).count() == 0
+
+
+def test_number_text_comes_from_the_first_object_and_the_last_member(spark):
+    # Made-up messages for the test.
+    values = [b'{"url": 3} {"url": 4}', b'{"\\u0075rl": 5.90}', b'{"event": "\\"url\\": 7", "url": 1, "url": 1e2}', b'{"url": NaN}',
+              b'{"event": "' + b"x" * 1_000_000 + b'", "url": 6}']
+    got = _status(spark, values)
+    assert [got[i].url for i in (0, 1, 2, 4)] == ["3", "5.90", "1e2", "6"]
+    assert [got[i]._status for i in range(5)] == ["click", "click", "click", "reject", "click"]

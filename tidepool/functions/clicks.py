@@ -30,13 +30,9 @@ _PARSE_OPTIONS = {
 }
 _BAD_FIELD_TYPES = ("BOOLEAN", "OBJECT", "ARRAY")
 _NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
-# A JSON number token as written.
-_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-
-
-def number_text_pattern(name: str) -> str:
-    """Regex whose group 1 is the number written for member ``name`` (quotes not escaped)."""
-    return rf'(?:^|[^\\])"{name}"\s*:\s*({_NUMBER})'
+# One member of a flat object, group 1 its value as written. \G ties each match to
+# the end of the one before, so matching stops where the first object ends.
+_MEMBER = r'\G\s*+[{,]\s*+"(?:[^"\\]++|\\.)*+"\s*+:\s*+("(?:[^"\\]++|\\.)*+"|[^\s,}"]++)\s*+'
 
 DECODE_STATUS_CLICK = "click"
 DECODE_STATUS_SKIP = "skip"
@@ -97,10 +93,13 @@ def with_decoded(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",)) -
             checks.append((present & v.isNull(), F.lit(f"{c} is not a 32-bit integer")))
             columns.append(F.when(kind != "VOID", v).alias(c))
         else:
-            # A number in a text field keeps its own spelling (5.90, 1e2): the
-            # last such member's token, read from the text, since parsed
-            # numbers are re-rendered. Nested objects only occur in rejects.
-            written = F.element_at(F.regexp_extract_all(F.col("_text"), F.lit(number_text_pattern(c)), F.lit(1)), -1)
+            # A number in a text field keeps its own spelling (5.90, 1e2), read
+            # from the text since parsed numbers are re-rendered: members pair
+            # with their decoded names by place, and the last of a name counts.
+            # Nested objects only occur in rejects, where a miss gives NULL.
+            members = F.regexp_extract_all(F.col("_text"), F.lit(_MEMBER), F.lit(1))
+            place = F.size("_keys") - F.array_position(F.reverse("_keys"), c)
+            written = F.get(members, place.cast("int"))
             columns.append(F.when(kind.isin(*_NUMBER_KINDS), written).when(kind != "VOID", v).alias(c))
 
     # The status needs only whether some rule breaks; the reason text is
