@@ -266,3 +266,20 @@ def test_update_rewrites_only_files_with_matching_rows(spark, work_dir):
     assert got[5] == 50.0 and got[1] == 1.0 and got[4] is None
     t.update({"amount": F.lit(0.0)}, where=F.col("amount") > 1000)
     assert {r.id: r.amount for r in t.read().collect()} == got
+
+
+def test_partition_values_that_need_escaping(spark, work_dir):
+    levels = ["a b", "50%", "a=b", "a/b", "a:b", "a+b", "%41", "é"]
+    data = spark.createDataFrame([(level, i) for level in levels for i in range(2)], "level string, i int")
+    table = LakeTable.create(spark, f"{work_dir}/odd levels", data.schema, [PartitionField("level")])
+    table.append(data)
+    assert multiset(table.read()) == multiset(data)
+    assert multiset(table.scan([("level", "=", "%41")])) == multiset(data.where("level = '%41'"))
+    table.delete_where((F.col("level") == "a b") | ((F.col("level") == "50%") & (F.col("i") == 0)))
+    assert multiset(table.read()) == multiset(data.where("level <> 'a b' and not (level = '50%' and i = 0)"))
+
+
+def test_insert_by_position_with_repeated_source_names(spark, work_dir):
+    table = LakeTable.create(spark, f"{work_dir}/t", spark.createDataFrame([], "a int, b int").schema)
+    table.insert_by_position(spark.range(1).selectExpr("1 as x", "2 as x"))
+    assert [tuple(r) for r in table.read().collect()] == [(1, 2)]

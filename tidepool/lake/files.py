@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.lake.table import MAIN, LakeTable
+from tidepool.lake.table import MAIN, LakeTable, data_file
 
 
 def write_data_files(df: DataFrame, out: str) -> list[dict]:
@@ -14,7 +14,7 @@ def write_data_files(df: DataFrame, out: str) -> list[dict]:
     df.write.parquet(out)
     stats = (
         df.sparkSession.read.schema(df.schema).parquet(out)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"))
+        .select(data_file().alias("path"), F.col("_metadata.file_size").alias("size"))
         .groupBy("path", "size").count().collect()
     )
     return [{"path": r.path, "record_count": int(r["count"]), "file_size": int(r.size)} for r in stats]
@@ -37,7 +37,7 @@ def check_files(table: LakeTable, files: list[dict]) -> None:
         return
     counted = (
         spark.read.schema(wanted).parquet(*[f["path"] for f in files])
-        .groupBy(F.col("_metadata.file_path").alias("path")).count().collect()
+        .groupBy(data_file().alias("path")).count().collect()
     )
     by_path = {r.path: r["count"] for r in counted}
     for f in files:

@@ -212,10 +212,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 DRIVER_DELETE_LIMIT = 1000
 LOG_CHECKPOINT_INTERVAL = 100
+PILOT_ROWS = 50_000  # rows, about, whose size stands for all in a sized write
 
 
 def _arrow_uri(path: str) -> str:
-    # Spark writes file:/x and s3a://b/x; Arrow's file systems expect file:///x and s3://b/x.
+    # Spark writes file:/x and s3a://b/x; Arrow's file systems expect file:///x and s3://b/x, URL-encoded.
+    path = urllib.parse.quote(path, safe=":/")
     if path.startswith("file:/") and not path.startswith("file:///"):
         return "file://" + path[len("file:"):]
     if path.startswith("s3a://"):
@@ -259,6 +261,14 @@ def _delete_files(spark: SparkSession, paths: list[str], driver_limit: int = DRI
     return done.where("deleted").count()
 
 
+def data_file() -> SparkColumn:
+    """The file each row was read from, as a plain path that can be read again.
+
+    Spark reports it URL-encoded; ``url_decode`` would also turn ``+`` into a space.
+    """
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 class LakeTable:
     """A versioned table rooted at ``root``; one writer at a time."""
 
@@ -522,7 +532,7 @@ class LakeTable:
                 else:
                     cols.append(F.lit(None).cast(_relaxed(c.dtype)).alias(c.name))
             if with_file:
-                cols.append(F.col("_metadata.file_path").alias("_file"))
+                cols.append(data_file().alias("_file"))
             parts.append(frame.select(*cols))
         if not parts:
             struct = schema.physical_struct()
@@ -612,8 +622,8 @@ class LakeTable:
         if by == "position":
             if len(df.columns) != len(cols):
                 raise ValueError(f"insert has {len(df.columns)} columns, table has {len(cols)}")
-            return df.select(*[F.col(f"`{src}`").cast(_relaxed(c.dtype)).alias(c.name)
-                               for src, c in zip(df.columns, cols)])
+            placed = df.toDF(*(f"_{i}" for i in range(len(cols))))  # source names may repeat
+            return placed.select(*[F.col(f"_{i}").cast(_relaxed(c.dtype)).alias(c.name) for i, c in enumerate(cols)])
         missing = [c.name for c in cols if c.name not in df.columns]
         extra = [n for n in df.columns if n not in self.schema.names]
         if extra:
@@ -668,7 +678,7 @@ class LakeTable:
         """Path, size and row count of every non-empty file below ``out``: one Spark job."""
         written = self.spark.read.schema(self.schemas[schema_id].physical_struct()).parquet(out)
         stats = (
-            written.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"))
+            written.select(data_file().alias("path"), F.col("_metadata.file_size").alias("size"))
             .groupBy("path", "size").count().collect()
         )
         write_dir = out.rsplit("/", 1)[1]
@@ -752,13 +762,14 @@ class LakeTable:
         return self.append(df, by="position", **kwargs)
 
     def _bytes_per_row(self, data: DataFrame) -> float:
-        """Parquet bytes per row: from the table's files, else from a pilot write of a slice."""
+        """Parquet bytes per row: from the table's files, else from a pilot write of rows drawn from the whole input."""
         files = {f["path"]: f for v in self.refs.values() for f in self.live_files(v)}.values()
         rows = sum(f["record_count"] for f in files)
         if rows:
             return sum(f["file_size"] for f in files) / rows
         pilot = f"{self.root}/_pilot/{uuid.uuid4().hex}"
-        data.limit(50_000).coalesce(1).write.parquet(pilot)
+        share = min(1.0, PILOT_ROWS / max(data.count(), 1))
+        data.sample(share, seed=1).coalesce(1).write.parquet(pilot)
         stats = self.spark.read.parquet(pilot).select(F.col("_metadata.file_size").alias("size")) \
             .groupBy("size").count().collect()
         fs, jpath = _hadoop_fs(self.spark, pilot)
