@@ -83,3 +83,15 @@ def test_tree_never_loses_a_similar_pair():
             if 100 * shared >= nd.PERCENT * (len(own) + len(other) - shared):
                 assert j in near
     assert compared < len(sets) ** 2
+
+
+def test_odd_counts_never_rule_out_a_similar_pair():
+    draw = np.random.default_rng(1)
+    for size in (1, 7, 60, 900):
+        for changed in range(0, size // 4 + 2):
+            own = np.unique(draw.integers(0, 2**64, size, dtype=np.uint64))
+            other = np.unique(np.concatenate([own[changed:], draw.integers(0, 2**64, changed // 2, dtype=np.uint64)]))
+            shared = len(np.intersect1d(own, other))
+            if 100 * shared >= 75 * (len(own) + len(other) - shared):
+                a, b = (np.frombuffer(nd.odd_counts(x), np.uint64) for x in (own, other))
+                assert nd.few_differ(a, len(own), b, len(other))

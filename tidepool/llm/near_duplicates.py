@@ -9,8 +9,9 @@ A block's lowest and highest member are compared with all others, which joins
 groups of copies at the cost of their size, not of its square. Blocks that
 still hold several components are searched in full: shingles are hashed into
 groups, the group counts are points of an R-tree, and the sum of coordinate
-minima bounds how many shingles two points can share. Surviving pairs are
-verified on their whole sets.
+minima bounds how many shingles two points can share. Whether the counts of many
+finer groups are odd or even bounds how many they do not share. Surviving pairs
+are verified on their whole sets.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from tidepool.sources.tables import read_table
 SHINGLE_WORDS = 5
 PERCENT = 75
 GROUPS = 32  # coordinates of a count vector
+FINE_GROUPS = 1024  # groups of which only odd or even counts are kept
 CELLS = 1 << 21  # counters of shingle frequency; they only order shingles
 SEGMENT = 1 << 16
 TILE = 2000  # members of a block searched together
@@ -79,7 +81,7 @@ def _commonness(docs: DataFrame) -> np.ndarray:
 def _points(docs: DataFrame) -> DataFrame:
     """Each document's set: its id (equal sets have equal ids), size, count vector and the shingles it is filed under."""
     common = docs.sparkSession.sparkContext.broadcast(_commonness(docs))
-    names, kinds = ["node", "n", "vector", "keys"], [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
+    names, kinds = ["node", "n", "vector", "odd", "keys"], [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
 
     def point(texts: list[bytes]) -> pa.Array:
         rows = []
@@ -89,10 +91,10 @@ def _points(docs: DataFrame) -> DataFrame:
             first = n - (PERCENT * n + 99) // 100 + 1 if n else 0
             order = np.lexsort((own, common.value[_cells(own)]))[:first]
             rows.append((set_id(own), n, np.bincount((own >> np.uint64(59)).astype(np.int64), minlength=GROUPS).astype("<u4").tobytes(),
-                         own[order].view(np.int64)))
+                         odd_counts(own), own[order].view(np.int64)))
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 4, kinds)], names)
 
-    found = batch_udf("node long, n long, vector binary, keys array<long>", lambda: point)(utf8("text"))
+    found = batch_udf("node long, n long, vector binary, odd binary, keys array<long>", lambda: point)(utf8("text"))
     return stored(docs.select("doc_id", F.xxhash64("text").alias("text_key"), found.alias("found")).select("doc_id", "text_key", "found.*"), "shingle-points")
 
 
@@ -100,6 +102,21 @@ def set_id(own: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(own.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def odd_counts(own: np.ndarray) -> bytes:
+    """One bit for each fine group, set where the group holds an odd number of the set's shingles."""
+    return np.packbits(np.bincount((own >> np.uint64(40)).astype(np.int64) & FINE_GROUPS - 1, minlength=FINE_GROUPS) & 1).tobytes()
+
+
+def _bits(odd: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(odd.to_pylist()), np.uint64).reshape(-1, FINE_GROUPS // 64)
+
+
+def few_differ(odd_a: np.ndarray, sizes_a: np.ndarray, odd_b: np.ndarray, sizes_b: np.ndarray) -> np.ndarray:
+    """Whether two sets may be similar enough: each differing bit stands for a shingle that one of them lacks."""
+    differ = np.bitwise_count(odd_a ^ odd_b).sum(axis=-1, dtype=np.int64)
+    return (100 + PERCENT) * differ <= (100 - PERCENT) * (sizes_a + sizes_b)
+
+
 def _blocks(points: DataFrame) -> DataFrame:
     """Members of every block of two or more; of blocks with the same members, one."""
     filed = points.where("n > 0").groupBy("node").agg(F.first("keys").alias("keys")).select("node", F.explode("keys").alias("key"))
@@ -142,12 +159,14 @@ class CountTree:
 def _search_tile(tile: pa.Table) -> pa.Table:
     """Pairs of a tile's members in different components that the tree cannot rule out."""
     vectors = np.frombuffer(b"".join(tile["vector"].to_pylist()), "<u4").reshape(-1, GROUPS)
+    odd = _bits(tile["odd"])
     node, size, component, part = (tile[c].to_numpy() for c in ("node", "n", "component", "part"))
     left, right = np.flatnonzero(part == part.min()), np.flatnonzero(part == part.max())
     tree, pairs = CountTree(vectors[right], size[right]), []
     for i in left:
         near = right[tree.search(vectors[i], size[i])]
         near = near[component[near] != component[i]]
+        near = near[few_differ(odd[near], size[near], odd[i], size[i])]
         pairs.append(np.stack([np.minimum(node[near], node[i]), np.maximum(node[near], node[i])]))
     a, b = np.unique(np.concatenate(pairs, axis=1), axis=1)
     return pa.table({"a": a, "b": b})
@@ -162,7 +181,7 @@ def _tree_pairs(blocks: DataFrame, nodes: DataFrame, components: DataFrame) -> D
               .withColumn("component", F.coalesce("component", "node")))
     mixed = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
     parts = F.ceil(F.col("members") / TILE)
-    tiles = (placed.join(mixed, "key").join(nodes.select("node", "n", "vector"), "node")
+    tiles = (placed.join(mixed, "key").join(nodes.select("node", "n", "vector", "odd"), "node")
              .withColumn("part", F.pmod(F.xxhash64("node"), parts))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
              .withColumn("x", F.least("part", "other")).withColumn("y", F.greatest("part", "other")))
@@ -177,9 +196,10 @@ def may_match(vectors_a: np.ndarray, sizes_a: np.ndarray, vectors_b: np.ndarray,
 
 
 @F.arrow_udf(BooleanType())
-def _bounded(vector_a: pa.Array, n_a: pa.Array, vector_b: pa.Array, n_b: pa.Array) -> pa.Array:
+def _bounded(vector_a: pa.Array, odd_a: pa.Array, n_a: pa.Array, vector_b: pa.Array, odd_b: pa.Array, n_b: pa.Array) -> pa.Array:
+    n_a, n_b = (n.to_numpy(zero_copy_only=False) for n in (n_a, n_b))
     a, b = (np.frombuffer(b"".join(v.to_pylist()), "<u4").reshape(-1, GROUPS) for v in (vector_a, vector_b))
-    return pa.array(may_match(a, n_a.to_numpy(zero_copy_only=False), b, n_b.to_numpy(zero_copy_only=False)))
+    return pa.array(may_match(a, n_a, b, n_b) & few_differ(_bits(odd_a), n_a, _bits(odd_b), n_b))
 
 
 @F.arrow_udf(BooleanType())
@@ -212,8 +232,8 @@ def _end_pairs(blocks: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each block's lowest and highest member with all others, as far as their count vectors allow."""
     pairs = (blocks.select(F.explode(F.array("low", "high")).alias("end"), "node").where("end <> node")
              .select(F.least("end", "node").alias("a"), F.greatest("end", "node").alias("b")).distinct())
-    a, b = (nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("vector").alias(f"vector_{x}")) for x in "ab")
-    return pairs.join(b, "b").join(a, "a").where(_bounded("vector_a", "n_a", "vector_b", "n_b")).select("a", "b")
+    a, b = (nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("vector").alias(f"vector_{x}"), F.col("odd").alias(f"odd_{x}")) for x in "ab")
+    return pairs.join(b, "b").join(a, "a").where(_bounded("vector_a", "odd_a", "n_a", "vector_b", "odd_b", "n_b")).select("a", "b")
 
 
 def link_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -227,7 +247,7 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     points = _points(docs)
     nodes = stored(points.where("n > 0").groupBy("node").agg(
         F.min("doc_id").alias("least_id"), F.min(F.struct("doc_id", "text_key")).alias("sample"),
-        F.first("n").alias("n"), F.first("vector").alias("vector")), "shingle-nodes")
+        F.first("n").alias("n"), F.first("vector").alias("vector"), F.first("odd").alias("odd")), "shingle-nodes")
     blocks = stored(_blocks(points), "shingle-blocks")
     links = _verified(_end_pairs(blocks, nodes), docs, nodes)
     components = stored(connected_components(links), "components")
