@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -74,8 +75,31 @@ def test_raked_weights_meet_their_targets():
     weights = mixing.rake(tokens, targets)
     for axis, target in enumerate(targets):
         assert np.allclose(weights.sum(axis=tuple(a for a in range(3) if a != axis)), target, atol=1e-6)
-    chances = mixing.calibrate(tokens, weights, 0.5 * tokens.sum())
-    assert chances.max() <= 1 and np.isclose((chances * tokens).sum(), 0.5 * tokens.sum())
+    copies = mixing.calibrate(tokens, weights, 0.5 * tokens.sum())
+    assert np.isclose((copies * tokens).sum(), 0.5 * tokens.sum()) and np.allclose(copies * tokens / (copies * tokens).sum(), weights)
+
+
+def shares_of(rows, dimension, weight):
+    sums = Counter()
+    for row in rows:
+        sums[row[dimension] or ""] += row["tokens"] * weight(row)
+    return {value: n / sum(sums.values()) for value, n in sums.items()}
+
+
+def test_expected_shares_of_the_sample_meet_every_target(spark, data_dir):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
+    rows = mixing.with_probabilities(docs).collect()
+    for dimension in mixing.DIMENSIONS:
+        smoothed = {v: n ** mixing.SMOOTHING for v, n in shares_of(rows, dimension, lambda r: 1).items()}
+        expected = shares_of(rows, dimension, lambda r: r.expected_copies)
+        assert expected == pytest.approx({v: n / sum(smoothed.values()) for v, n in smoothed.items()}, abs=1e-6)
+    tokens = sum(r.tokens for r in rows)
+    assert sum(r.tokens * r.expected_copies for r in rows) == pytest.approx(mixing.KEEP_TOKENS * tokens)
+    assert all(abs(r.copies - r.expected_copies) < 1 for r in rows)
+    wanted = {"es": 0.6, "en": 0.4, "fr": 0.0, "de": 0.0}
+    rows = mixing.with_probabilities(docs, {"lang": wanted}).collect()
+    assert shares_of(rows, "lang", lambda r: r.expected_copies) == pytest.approx(wanted, abs=1e-6)
+    assert mixing.sample_documents(docs, {"lang": wanted}).count() == sum(r.copies for r in rows)
 
 
 def test_mixing_keeps_columns_and_wordless_texts(docs):

@@ -2,9 +2,9 @@
 
 Documents fall into cells of source, language and topic. Iterative proportional
 fitting rakes the cells' token weights until the totals of every source,
-language and topic match their targets. Each document is then drawn with its
-cell's probability, calibrated so that the expected tokens reach the wanted
-amount.
+language and topic match their targets. Each document is then drawn as often as
+its cell's weight asks for: cells that need more tokens than they have repeat
+documents, so the expected shares of the sample are the targets themselves.
 """
 
 from __future__ import annotations
@@ -64,13 +64,8 @@ def rake(tokens: np.ndarray, targets: list[np.ndarray], rounds: int = ROUNDS, to
 
 
 def calibrate(tokens: np.ndarray, weights: np.ndarray, wanted: float) -> np.ndarray:
-    """Probabilities in proportion to weight per token, at most 1, that yield ``wanted`` tokens on average."""
-    rates = np.divide(weights, tokens, out=np.zeros_like(weights), where=tokens > 0)
-    low, high = 0.0, 1 / max(rates[rates > 0].min(initial=1), 1e-300)
-    for _ in range(200):
-        middle = (low + high) / 2
-        low, high = (middle, high) if (np.minimum(rates * middle, 1) * tokens).sum() < wanted else (low, middle)
-    return np.where(tokens > 0, np.minimum(rates * high, 1), 1.0)
+    """Copies of each document, on average, that yield ``wanted`` tokens in proportion to ``weights``."""
+    return np.divide(wanted * weights, tokens, out=np.ones_like(weights), where=tokens > 0)
 
 
 def _group(column: str, values: list) -> Column:
@@ -78,18 +73,10 @@ def _group(column: str, values: list) -> Column:
     return F.when(value.isin(values), value).otherwise(OTHER) if values else F.lit(OTHER)
 
 
-def with_probabilities(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, keep_tokens: float = KEEP_TOKENS) -> DataFrame:
-    """Every document's cell and its probability of being drawn.
-
-    ``docs`` needs doc_id, text, source and lang. ``targets`` maps a dimension
-    (source, lang or topic) to shares by value; a dimension without targets
-    gets its smoothed token shares. A null source or language is the value
-    ``""``. Texts without words weigh nothing and are always drawn. Returns
-    doc_id, source, lang, topic, tokens, probability and sampled. Equal ids
-    share one draw; a null id is drawn by its text.
-    """
+def _with_draws(docs: DataFrame, targets: dict[str, dict[str, float]] | None, keep_tokens: float) -> DataFrame:
+    """Each document as the struct ``row``, with its cell, tokens, expected_copies and drawn copies."""
     targets = targets or {}
-    measured = docs.select("doc_id", F.col("source").cast("string").alias("source"), F.col("lang").cast("string").alias("lang"),
+    measured = docs.select(F.struct("*").alias("row"), F.col("source").cast("string").alias("source"), F.col("lang").cast("string").alias("lang"),
                            F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))).alias("draw"),
                            tokens_and_topic(utf8("text")).alias("found")).select("*", "found.*").drop("found")
     values = _large_groups(measured, targets)
@@ -101,13 +88,29 @@ def with_probabilities(docs: DataFrame, targets: dict[str, dict[str, float]] | N
     tokens = np.zeros([len(n) for n in names])
     tokens[at] = cells["tokens"]
     shares = [_shares(tokens, axis, names[axis], targets.get(d)) for axis, d in enumerate(DIMENSIONS)]
-    cells["probability"] = calibrate(tokens, rake(tokens, shares), keep_tokens * tokens.sum())[at]
+    cells["expected_copies"] = calibrate(tokens, rake(tokens, shares), keep_tokens * tokens.sum())[at]
     chances = docs.sparkSession.createDataFrame(
-        [(*row[:3], float(row[4])) for row in cells.itertuples(index=False)], "s string, l string, t string, probability double")
+        [(*row[:3], float(row[4])) for row in cells.itertuples(index=False)], "s string, l string, t string, expected_copies double")
     draw = F.pmod(F.xxhash64("draw", F.lit("mix")), F.lit(1 << 52)) / F.lit(float(1 << 52))
     match = [_group(d, values[d]) == F.col(c) for d, c in zip(DIMENSIONS, "slt")]
-    return (measured.join(F.broadcast(chances), match).withColumn("sampled", draw < F.col("probability"))
-            .select("doc_id", *DIMENSIONS, "tokens", "probability", "sampled", "draw"))
+    whole = F.floor("expected_copies")
+    return measured.join(F.broadcast(chances), match).withColumn("copies", (whole + (draw < F.col("expected_copies") - whole).cast("int")).cast("int"))
+
+
+def with_probabilities(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, keep_tokens: float = KEEP_TOKENS) -> DataFrame:
+    """Every document's cell and how often it is drawn.
+
+    ``docs`` needs doc_id, text, source and lang. ``targets`` maps a dimension
+    (source, lang or topic) to shares by value; a dimension without targets
+    gets its smoothed token shares. A null source or language is the value
+    ``""``. Texts without words weigh nothing and are always drawn once.
+    Returns doc_id, source, lang, topic, tokens, probability (of being drawn at
+    all), expected_copies, copies and sampled. Equal ids share one draw; a null
+    id is drawn by its text.
+    """
+    return _with_draws(docs, targets, keep_tokens).select(
+        "row.doc_id", *DIMENSIONS, "tokens", F.least("expected_copies", F.lit(1.0)).alias("probability"), "expected_copies", "copies",
+        (F.col("copies") > 0).alias("sampled"))
 
 
 def _large_groups(measured: DataFrame, targets: dict) -> dict[str, list[str]]:
@@ -133,13 +136,11 @@ def _shares(tokens: np.ndarray, axis: int, names: list[str], target: dict[str, f
 
 
 def sample_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, keep_tokens: float = KEEP_TOKENS) -> DataFrame:
-    """The drawn documents with all their columns."""
-    out = [c for c in docs.columns]
-    left_out = with_probabilities(docs, targets, keep_tokens).where("not sampled").select("draw").distinct()
-    key = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
-    return docs.join(left_out, key == left_out["draw"], "left_anti").select(*(docs[f"`{c}`"] for c in out))
+    """The drawn documents with all their columns, each as often as it was drawn."""
+    drawn = _with_draws(docs, targets, keep_tokens).where("copies > 0")
+    return drawn.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """The probability and the draw of every document."""
-    return with_probabilities(read_table(spark, base_dir, "documents")).drop("draw")
+    return with_probabilities(read_table(spark, base_dir, "documents"))
