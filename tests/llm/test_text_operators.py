@@ -69,14 +69,28 @@ def test_models_on_held_out_documents(spark, data_dir):
         assert np.mean([r[0] == r[1] for r in rows]) >= least
 
 
-def test_raked_weights_meet_their_targets():
-    tokens = np.random.default_rng(1).integers(1, 1000, (4, 3, 2)).astype(float)
-    targets = [np.array([.1, .2, .3, .4]), np.array([.5, .3, .2]), np.array([.6, .4])]
-    weights = mixing.rake(tokens, targets)
-    for axis, target in enumerate(targets):
+def test_raked_weights_meet_their_targets(spark):
+    tokens = np.random.default_rng(1).integers(1, 1000, (4, 3, 2))
+    targets = {"source": [.1, .2, .3, .4], "lang": [.5, .3, .2], "topic": [.6, .4]}
+    cells = spark.createDataFrame([(*map(str, at), int(n)) for at, n in np.ndenumerate(tokens)], "source string, lang string, topic string, tokens long")
+    wanted = 0.5 * float(tokens.sum())
+    factors = mixing.rake(cells, {d: {str(i): share for i, share in enumerate(t)} for d, t in targets.items()}, wanted)
+    found = [{int(r[0]): r.factor for r in factors[d].collect()} for d in mixing.DIMENSIONS]
+    weights = np.array([n * found[0][s] * found[1][l] * found[2][t] / wanted for (s, l, t), n in np.ndenumerate(tokens)]).reshape(tokens.shape)
+    assert np.isclose(weights.sum(), 1)
+    for axis, target in enumerate(targets.values()):
         assert np.allclose(weights.sum(axis=tuple(a for a in range(3) if a != axis)), target, atol=1e-6)
-    copies = mixing.calibrate(tokens, weights, 0.5 * tokens.sum())
-    assert np.isclose((copies * tokens).sum(), 0.5 * tokens.sum()) and np.allclose(copies * tokens / (copies * tokens).sum(), weights)
+
+
+def test_every_small_source_has_its_own_target(spark):
+    # Made-up texts: one source with half the tokens beside 1,200 small ones, some twice as large as others.
+    docs = spark.range(3600).selectExpr("id AS doc_id", "'one two three' AS text", "'en' AS lang",
+                                        "IF(id < 1800, 'large', concat('s', IF(id < 3000, id - 1800, (id - 3000) * 2))) AS source")
+    rows = mixing.with_probabilities(docs).collect()
+    smoothed = {v: n ** mixing.SMOOTHING for v, n in shares_of(rows, "source", lambda r: 1).items()}
+    assert len(smoothed) == 1201
+    expected = shares_of(rows, "source", lambda r: r.expected_copies)
+    assert expected == pytest.approx({v: n / sum(smoothed.values()) for v, n in smoothed.items()}, rel=1e-6)
 
 
 def shares_of(rows, dimension, weight):

@@ -1,10 +1,11 @@
 """Sampling documents so that their tokens meet target shares.
 
 Documents fall into cells of source, language and topic. Iterative proportional
-fitting rakes the cells' token weights until the totals of every source,
-language and topic match their targets. Each document is then drawn as often as
-its cell's weight asks for: cells that need more tokens than they have repeat
-documents, so the expected shares of the sample are the targets themselves.
+fitting finds a factor for every source, language and topic, so that the
+totals of each match their targets. Each document is then drawn as often as the
+product of its three factors asks for: cells that need more tokens than they
+have repeat documents, so the expected shares of the sample are the targets
+themselves. Cells and factors are tables, so there may be any number of them.
 """
 
 from __future__ import annotations
@@ -14,16 +15,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.texts import batch_udf, mix, run_hashes, utf8
+from tidepool.llm.texts import batch_udf, mix, run_hashes, stored, utf8
 from tidepool.sources.tables import read_table
 
 DIMENSIONS = ("source", "lang", "topic")
 SMOOTHING = 0.7  # target shares are token shares to this power: small groups gain, large ones yield
 KEEP_TOKENS = 0.8
-LEAST_SHARE = 0.001  # values with fewer of the tokens share one group, so a dimension has at most 1,001 groups
-OTHER = "\0other"
+OTHER = "\0other"  # all values that given targets do not name
 TOPIC_PLANES = 3
 ROUNDS = 200
+TOLERANCE = 1e-7
 
 
 def tokens_and_topic(texts: Column) -> Column:
@@ -42,35 +43,65 @@ def tokens_and_topic(texts: Column) -> Column:
     return batch_udf("tokens long, topic string", lambda: measure)(texts)
 
 
-def rake(tokens: np.ndarray, targets: list[np.ndarray], rounds: int = ROUNDS, tolerance: float = 1e-9) -> np.ndarray:
-    """Cell weights whose totals along each axis match ``targets``, as near to ``tokens`` as can be.
-
-    Each target is an array of shares along its axis. A value without tokens
-    cannot reach its target and is left out, the others keep their proportions.
+def _shares(cells: DataFrame, dimension: str, target: dict[str, float] | None) -> DataFrame:
+    """The wanted share of each value of a dimension, not yet adding up to 1."""
+    if target is None:
+        return cells.groupBy(dimension).agg(F.pow(F.sum("tokens").cast("double"), F.lit(SMOOTHING)).alias("share"))
+    # What the targets leave over goes to all other values.
+    rows = [*((v, float(share)) for v, share in target.items()), (OTHER, max(0.0, 1 - sum(target.values())))]
+    return cells.sparkSession.createDataFrame(rows, f"{dimension} string, share double")
+
+
+def _scaled(table: DataFrame, factors: dict[str, DataFrame]) -> DataFrame:
+    """``table`` with the column ``scale``: the product of its values' factors, 0 for a value without one."""
+    for dimension, found in factors.items():
+        table = table.join(found.select(dimension, F.col("factor").alias(f"{dimension}_factor")), dimension, "left")
+    scale = F.lit(1.0)
+    for dimension in factors:
+        scale = scale * F.coalesce(f"{dimension}_factor", F.lit(0.0))
+    return table.withColumn("scale", scale).drop(*(f"{d}_factor" for d in factors))
+
+
+def rake(cells: DataFrame, targets: dict[str, dict[str, float]], wanted: float) -> dict[str, DataFrame]:
+    """A factor for each value of each dimension.
+
+    ``cells`` has the dimensions and ``tokens``, above 0. Tokens times the
+    factors of their cell add up to ``wanted``, and along each dimension to
+    the target shares. A value without tokens that may be drawn cannot reach
+    its target and is left out, the others keep their proportions. Rounds end
+    when all totals match, or when they come no closer because no sample can
+    meet all targets: ten rounds then gain less than a tenth.
     """
-    weights = tokens / max(tokens.sum(), 1)
-    for _ in range(rounds):
-        worst = 0.0
-        for axis, target in enumerate(targets):
-            rest = tuple(a for a in range(tokens.ndim) if a != axis)
-            totals = weights.sum(axis=rest)
-            goal = np.where(totals > 0, target, 0)
-            factors = np.divide(goal / max(goal.sum(), 1e-300), totals, out=np.ones_like(totals), where=totals > 0)
-            worst = max(worst, np.abs(factors - 1).max(initial=0))
-            weights = weights * np.expand_dims(factors, rest)
-        if worst < tolerance:
+    shares = {d: _shares(cells, d, targets.get(d)).where("share > 0") for d in DIMENSIONS}
+    for d in targets:
+        cells = cells.join(shares[d], d, "left_semi")
+    if targets:
+        cells = stored(cells, "mix-cells")
+    goals, factors = {}, {}
+    for d in DIMENSIONS:
+        reached = shares[d].join(cells.select(d).distinct(), d) if targets else shares[d]
+        whole = reached.agg(F.sum("share").alias("whole"))
+        goals[d] = stored(reached.join(F.broadcast(whole)).select(d, (F.col("share") / F.col("whole") * wanted).alias("goal")), "mix-goals")
+        factors[d] = goals[d].select(d, F.lit(1.0).alias("factor"))
+    history = []
+    for _ in range(ROUNDS):
+        for d in DIMENSIONS:
+            others = {o: factors[o] for o in DIMENSIONS if o != d}
+            totals = _scaled(cells, others).groupBy(d).agg(F.sum(F.col("tokens") * F.col("scale")).alias("total"))
+            new = totals.join(goals[d], d).join(factors[d].select(d, F.col("factor").alias("old")), d)
+            factors[d] = stored(new.select(d, (F.col("goal") / F.col("total")).alias("factor"), "old"), "mix-factors")
+        moves = [factors[d].select(F.abs(F.col("factor") / F.col("old") - 1).alias("move")) for d in DIMENSIONS]
+        worst = moves[0].unionAll(moves[1]).unionAll(moves[2]).agg(F.max("move")).first()[0] or 0.0
+        history.append(worst)
+        if worst < TOLERANCE or len(history) > 10 and worst > 0.9 * history[-11]:
             break
-    return weights
-
+    return factors
 
-def calibrate(tokens: np.ndarray, weights: np.ndarray, wanted: float) -> np.ndarray:
-    """Copies of each document, on average, that yield ``wanted`` tokens in proportion to ``weights``."""
-    return np.divide(wanted * weights, tokens, out=np.ones_like(weights), where=tokens > 0)
 
-
-def _group(column: str, values: list) -> Column:
-    value = F.coalesce(F.col(column).cast("string"), F.lit(""))
-    return F.when(value.isin(values), value).otherwise(OTHER) if values else F.lit(OTHER)
+def _group(dimension: str, named: list[str] | None) -> Column:
+    """The value whose target a row counts towards: its own, or OTHER if targets are given and do not name it."""
+    value = F.coalesce(dimension, F.lit(""))
+    return value if named is None else F.when(value.isin(named), value).otherwise(OTHER)
 
 
 def _with_draws(docs: DataFrame, targets: dict[str, dict[str, float]] | None, keep_tokens: float) -> DataFrame:
@@ -79,22 +110,16 @@ def _with_draws(docs: DataFrame, targets: dict[str, dict[str, float]] | None, ke
     measured = docs.select(F.struct("*").alias("row"), F.col("source").cast("string").alias("source"), F.col("lang").cast("string").alias("lang"),
                            F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))).alias("draw"),
                            tokens_and_topic(utf8("text")).alias("found")).select("*", "found.*").drop("found")
-    values = _large_groups(measured, targets)
-    grouped = measured.select("tokens", *(_group(d, values[d]).alias(d) for d in DIMENSIONS))
-    # At most 1,001 x 1,001 x 9 cells, and in practice far fewer: only those with documents come.
-    cells = grouped.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).toPandas()
-    names = [sorted(set(cells[d])) for d in DIMENSIONS]
-    at = tuple(np.array([names[i].index(v) for v in cells[d]], int) for i, d in enumerate(DIMENSIONS))
-    tokens = np.zeros([len(n) for n in names])
-    tokens[at] = cells["tokens"]
-    shares = [_shares(tokens, axis, names[axis], targets.get(d)) for axis, d in enumerate(DIMENSIONS)]
-    cells["expected_copies"] = calibrate(tokens, rake(tokens, shares), keep_tokens * tokens.sum())[at]
-    chances = docs.sparkSession.createDataFrame(
-        [(*row[:3], float(row[4])) for row in cells.itertuples(index=False)], "s string, l string, t string, expected_copies double")
+    groups = {d: _group(d, sorted(targets[d]) if d in targets else None) for d in DIMENSIONS}
+    cells = stored(measured.select("tokens", *(g.alias(d) for d, g in groups.items())).where("tokens > 0")
+                   .groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), "mix-cells")
+    factors = rake(cells, targets, keep_tokens * (cells.agg(F.sum("tokens")).first()[0] or 0))
+    keyed = measured.select("*", *(g.alias(f"{d}_group") for d, g in groups.items()))
+    scaled = _scaled(keyed, {f"{d}_group": f.withColumnRenamed(d, f"{d}_group") for d, f in factors.items()})
     draw = F.pmod(F.xxhash64("draw", F.lit("mix")), F.lit(1 << 52)) / F.lit(float(1 << 52))
-    match = [_group(d, values[d]) == F.col(c) for d, c in zip(DIMENSIONS, "slt")]
     whole = F.floor("expected_copies")
-    return measured.join(F.broadcast(chances), match).withColumn("copies", (whole + (draw < F.col("expected_copies") - whole).cast("int")).cast("int"))
+    return (scaled.withColumn("expected_copies", F.when(F.col("tokens") > 0, F.col("scale")).otherwise(1.0))
+            .withColumn("copies", (whole + (draw < F.col("expected_copies") - whole).cast("int")).cast("int")))
 
 
 def with_probabilities(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, keep_tokens: float = KEEP_TOKENS) -> DataFrame:
@@ -113,28 +138,6 @@ def with_probabilities(docs: DataFrame, targets: dict[str, dict[str, float]] | N
         (F.col("copies") > 0).alias("sampled"))
 
 
-def _large_groups(measured: DataFrame, targets: dict) -> dict[str, list[str]]:
-    """Values of each dimension that have a target of their own."""
-    values = {d: sorted(t) for d, t in targets.items()}
-    missing = [d for d in DIMENSIONS if d not in values]
-    if missing:
-        value = F.explode(F.array(*(F.struct(F.lit(d).alias("name"), F.coalesce(d, F.lit("")).alias("value")) for d in missing)))
-        totals = measured.select("tokens", value.alias("v")).groupBy("v.name", "v.value").agg(F.sum("tokens").alias("tokens"))
-        whole = totals.groupBy("name").agg(F.sum("tokens").alias("whole"))
-        large = totals.join(F.broadcast(whole), "name").where(F.col("tokens") > LEAST_SHARE * F.col("whole")).collect()
-        values |= {d: sorted(r["value"] for r in large if r["name"] == d) for d in missing}
-    return values
-
-
-def _shares(tokens: np.ndarray, axis: int, names: list[str], target: dict[str, float] | None) -> np.ndarray:
-    totals = tokens.sum(axis=tuple(a for a in range(tokens.ndim) if a != axis))
-    if target is None:
-        shares = totals ** SMOOTHING
-    else:  # what the targets leave over goes to all other values
-        shares = np.array([target.get(n, max(0.0, 1 - sum(target.values()))) for n in names], float)
-    return shares / max(shares.sum(), 1e-300)
-
-
 def sample_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, keep_tokens: float = KEEP_TOKENS) -> DataFrame:
     """The drawn documents with all their columns, each as often as it was drawn."""
     drawn = _with_draws(docs, targets, keep_tokens).where("copies > 0")
