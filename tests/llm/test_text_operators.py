@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from tidepool.llm import exact_dedup, language, licenses, mixing, quality, revisits, rules, sentencepieces, toxicity
 from tidepool.llm.components import connected_components
@@ -69,6 +70,17 @@ def test_models_on_held_out_documents(spark, data_dir):
         assert np.mean([r[0] == r[1] for r in rows]) >= least
 
 
+def test_toxicity_learns_from_text_that_no_label_covers(spark, work_dir):
+    # Made-up texts: "grim" stands in toxic texts and in harmless ones of a kind that has no labels.
+    kinds = ["grim hateful words", "calm garden words", "grim winter weather"]
+    docs = spark.range(2000).selectExpr("id AS doc_id", "CASE WHEN id % 10 = 0 THEN 0 WHEN id % 10 < 5 THEN 1 ELSE 2 END AS kind")
+    docs = docs.withColumn("text", F.element_at(F.array(*map(F.lit, kinds)), F.col("kind") + 1))
+    docs.write.parquet(f"{work_dir}/documents.parquet")
+    docs.where("kind < 2").selectExpr("doc_id", "IF(kind = 0, 1, 0) AS toxic").write.parquet(f"{work_dir}/labels.parquet")
+    scores = toxicity.learn_toxicity(spark, work_dir, 0.1).scores([k.encode() for k in kinds])
+    assert list(scores >= toxicity.THRESHOLD) == [True, False, False]
+
+
 def test_raked_weights_meet_their_targets(spark):
     tokens = np.random.default_rng(1).integers(1, 1000, (4, 3, 2))
     targets = {"source": [.1, .2, .3, .4], "lang": [.5, .3, .2], "topic": [.6, .4]}

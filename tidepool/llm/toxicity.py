@@ -1,7 +1,8 @@
 """Toxic texts, learned from confirmed examples and unlabelled text.
 
 Nobody confirms that a text is harmless, so the classifiers never see a
-negative example. The risk of calling harmless text toxic is estimated from
+negative example. Unlabelled text is drawn from all documents, so every kind of
+text takes part, whatever the labels cover. The risk of calling harmless text toxic is estimated from
 unlabelled text minus the share that toxic text must have in it; where that
 difference falls below zero the classifier has begun to memorise, and the step
 is taken back. Several classifiers, each with its own draw of unlabelled text,
@@ -22,6 +23,7 @@ from tidepool.llm.texts import batch_udf, held_out, sigmoid, training_texts, utf
 from tidepool.sources.tables import read_table
 
 SAMPLE_PER_CLASS = 2500
+TOXIC_SHARE = 0.1  # class prior where the labels cannot tell it
 FEATURES = 4000
 CLASSIFIERS = 5
 STEMS = (4, 5)  # bytes of a word's beginning that words of one family share
@@ -84,23 +86,16 @@ def _fit(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 3
     return theta[:-1], float(theta[-1])
 
 
-def train(texts: list[bytes], labels: np.ndarray, shares: dict) -> ToxicityModel | None:
-    """Fit from confirmed toxic texts (label 1); all other texts serve as unlabelled text.
+def train(toxic: list[bytes], unlabelled: list[bytes], prior: float) -> ToxicityModel | None:
+    """Fit from confirmed toxic texts and texts drawn from all documents.
 
-    The unlabelled draw mixes both kinds in their shares of the labelled rows,
-    and the toxic share is the class prior. None without a toxic text or with
-    no other text.
+    ``prior`` is the share of toxic texts among all documents. None without
+    texts of either kind or with a prior outside 0 to 1.
     """
-    prior = shares.get(1, 0.0)
-    if not 0 < prior < 1:
-        return None
-    sets = [features_of(text) for text in texts]
-    toxic, other = [s for s, y in zip(sets, labels) if y == 1], [s for s, y in zip(sets, labels) if y != 1]
-    if not toxic or not other:
+    if not toxic or not unlabelled or not 0 < prior < 1:
         return None
+    toxic, unlabelled = [features_of(text) for text in toxic], [features_of(text) for text in unlabelled]
     rng = np.random.default_rng(3)
-    mixed = len(other) + round(len(other) * prior / (1 - prior))
-    unlabelled = other + [toxic[i] for i in rng.integers(0, len(toxic), mixed - len(other))]
     chosen = _choose_features(toxic, unlabelled)
     features = {f: n for n, f in enumerate(chosen)}
 
@@ -129,10 +124,27 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
-def learn_toxicity(spark: SparkSession, base_dir: str) -> ToxicityModel | None:
-    """Train on the documents that the label table confirms as toxic."""
+def unlabelled_texts(docs: DataFrame, size: int) -> list[bytes]:
+    """About ``size`` texts outside the held-out fifth, chosen by a hash of their id whether labelled or not."""
+    usable = docs.where(F.col("doc_id").isNotNull() & ~held_out())
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("unlabelled")), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    rows = usable.where(draw < size / max(usable.count(), 1)).select("doc_id", utf8("text").alias("text"))
+    return rows.toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])["text"].to_pylist()
+
+
+def learn_toxicity(spark: SparkSession, base_dir: str, prior: float | None = None) -> ToxicityModel | None:
+    """Train on the documents that the label table confirms as toxic and on unlabelled text.
+
+    ``prior`` is the share of toxic texts among all documents. By default it
+    is the toxic share of the labelled rows, which is right only if these were
+    picked regardless of toxicity, and TOXIC_SHARE if all of them are toxic.
+    """
     docs, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
-    return train(*training_texts(docs, labels, "toxic", SAMPLE_PER_CLASS))
+    if prior is None:
+        share = labels.where(~held_out()).agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0]
+        prior = TOXIC_SHARE if share == 1 else share or 0.0
+    toxic, _, _ = training_texts(docs, labels.where("toxic = 1"), "toxic", SAMPLE_PER_CLASS)
+    return train(toxic, unlabelled_texts(docs, SAMPLE_PER_CLASS), prior)
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
