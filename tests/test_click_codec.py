@@ -108,3 +108,14 @@ def test_number_text_comes_from_the_first_object_and_the_last_member(spark):
     got = _status(spark, values)
     assert [got[i].url for i in (0, 1, 2, 4)] == ["3", "5.90", "1e2", "6"]
     assert [got[i]._status for i in range(5)] == ["click", "click", "click", "reject", "click"]
+
+
+def test_a_later_value_replaces_a_nested_one(spark):
+    # Made-up messages for the test: nested values that a later member of the same name replaces.
+    values = [b'{"url": [1, 2], "url": 5.90}', b'{"event": [1,2], "event": "x", "url": 7}', b'{"url": {"url": 1, "b": [{}, "]"]}, "site_id": 2, "url": 1e2}',
+              b' {"event": "[{", "url": [[["\\"}"]]], "url": 3}', b'{"timestamp": null, "timestamp": [-2588, -453], "timestamp": 0.5, "url": [1]}']
+    got = _status(spark, values)
+    assert [(got[i].event, got[i].site_id, got[i].url) for i in range(4)] == [
+        (None, None, "5.90"), ("x", None, "7"), (None, "2", "1e2"), ("[{", None, "3")]
+    assert [got[i]._status for i in range(5)] == ["click"] * 4 + ["reject"]
+    assert all(decode(v) == ("click", tuple(got[i][c] for c in CLICK_FIELDS)) for i, v in enumerate(values[:4]))

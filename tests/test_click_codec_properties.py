@@ -25,7 +25,7 @@ def message(draw):
     return (body + tail).encode("utf-8")
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(batch=st.lists(message(), min_size=50, max_size=120))
 def test_decode_agrees_with_rules(spark, batch):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(batch)], "msg_offset bigint, value binary")

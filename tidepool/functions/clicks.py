@@ -32,13 +32,23 @@ _BAD_FIELD_TYPES = ("BOOLEAN", "OBJECT", "ARRAY")
 _NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
 # One member of a flat object, group 1 its value as written. \G ties each match to
 # the end of the one before, so matching stops where the first object ends.
-_MEMBER = r'\G\s*+[{,]\s*+"(?:[^"\\]++|\\.)*+"\s*+:\s*+("(?:[^"\\]++|\\.)*+"|[^\s,}"]++)\s*+'
+_MEMBER = r'\G\s*+[{,]\s*+"(?:[^"\\]++|\\.)*+"\s*+:\s*+("(?:[^"\\]++|\\.)*+"|[^\s,}"\[{]++)\s*+'
+_MEMBER_OR_GAP = _MEMBER.replace(r'\[{]++)', r'\[{]*+)')  # for text whose nested values were cut out
+# A string (group 1), or an array or object that holds no other; the outermost object is not matched.
+_INNERMOST = r'("(?:[^"\\]++|\\.)*+")|(?<!^)[\[{](?:[^"\[\]{}]++|"(?:[^"\\]++|\\.)*+")*+[\]}]'
+_MAX_DEPTH = 1000  # the JSON parser refuses deeper nesting
 
 DECODE_STATUS_CLICK = "click"
 DECODE_STATUS_SKIP = "skip"
 DECODE_STATUS_REJECT = "reject"
 
 
+def _without_nested(text: Column) -> Column:
+    """An object's text with its nested arrays and objects cut out, from the inside out."""
+    levels = F.least(F.length(F.regexp_replace(text, r"[^\[{]", "")), F.lit(_MAX_DEPTH))
+    return F.aggregate(F.sequence(F.lit(1), levels), F.ltrim(text), lambda left, _: F.regexp_replace(left, _INNERMOST, "$1"))
+
+
 def with_decoded(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
     """Add ``_status``, ``_reason`` and the seven click columns to messages.
 
@@ -96,10 +106,12 @@ def with_decoded(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",)) -
             # A number in a text field keeps its own spelling (5.90, 1e2), read
             # from the text since parsed numbers are re-rendered: members pair
             # with their decoded names by place, and the last of a name counts.
-            # Nested objects only occur in rejects, where a miss gives NULL.
+            # Fewer members than names mean a nested value that a later member
+            # of the same name may replace; only then are nested values cut out first.
             members = F.regexp_extract_all(F.col("_text"), F.lit(_MEMBER), F.lit(1))
-            place = F.size("_keys") - F.array_position(F.reverse("_keys"), c)
-            written = F.get(members, place.cast("int"))
+            place = (F.size("_keys") - F.array_position(F.reverse("_keys"), c)).cast("int")
+            written = F.when(F.size(members) >= F.size("_keys"), F.get(members, place)).otherwise(
+                F.get(F.regexp_extract_all(_without_nested(F.col("_text")), F.lit(_MEMBER_OR_GAP), F.lit(1)), place))
             columns.append(F.when(kind.isin(*_NUMBER_KINDS), written).when(kind != "VOID", v).alias(c))
 
     # The status needs only whether some rule breaks; the reason text is

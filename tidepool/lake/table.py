@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import struct
 import urllib.parse
 import uuid
 from dataclasses import dataclass
@@ -125,9 +126,11 @@ def _comparable(dtype: T.DataType, text: str, value) -> tuple | None:
     """A partition value and a bound in a form that Python orders as Spark does; None when in doubt."""
     number = isinstance(value, (int, float)) and not isinstance(value, bool) and value == value
     if isinstance(dtype, T.IntegralType) and number:
-        return int(text), value
+        return (float(text) if isinstance(value, float) else int(text)), value
     if isinstance(dtype, (T.DoubleType, T.FloatType)) and number and float(text) == float(text):
-        return float(text), value
+        # A float column meets a bound as the 32-bit value it holds, widened.
+        have = struct.unpack("f", struct.pack("f", float(text)))[0] if isinstance(dtype, T.FloatType) else float(text)
+        return have, float(value)
     if isinstance(dtype, T.StringType) and isinstance(value, str):
         return text, value
     if isinstance(dtype, T.BooleanType) and isinstance(value, bool):
