@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -17,9 +18,10 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 from sentencepiece import sentencepiece_model_pb2
 
-from tidepool.llm.texts import batch_udf, utf8
+from tidepool.llm.texts import batch_udf, small_slices, utf8
 from tidepool.sources.tables import read_table
 
 _SPACE = "▁".encode()  # stands for a space in pieces
@@ -159,21 +161,36 @@ def _model(spark: SparkSession, path: str):
         return spark.sparkContext.broadcast(file.read())
 
 
+def _list_array(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
+    """One list per array, without a Python object for each item."""
+    offsets = np.cumsum([0, *map(len, values)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values), kind))
+
+
 def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     """Pieces of each whole text: doc_id, ids and ends.
 
     Piece ``i`` covers source bytes from ``ends[i - 1]`` (0 for the first) up to
     ``ends[i]``, so the spans tile the text. A null or empty text has no pieces.
+    Repeated rows stay, an empty table gives no rows and other columns are
+    ignored. A task holds the pieces of a few megabytes of text at a time.
     """
     model = _model(docs.sparkSession, model_path)
-    kind = pa.struct([("ids", pa.list_(pa.int32())), ("ends", pa.list_(pa.int64()))])
 
-    def make():
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model.value)
-        return lambda texts: pa.array([{"ids": e.ids, "ends": e.ends.tolist()} for e in map(encoder.encode, texts)], kind)
-
-    found = batch_udf("ids array<int>, ends array<long>", make)(utf8("text"))
-    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
+        for batch in batches:
+            for part in small_slices(batch):
+                ids, ends = [], []
+                for text in part["text"]:
+                    found = encoder.encode(text.as_py())
+                    ids.append(np.array(found.ids, np.int32))
+                    ends.append(found.ends)
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], _list_array(ids, pa.int32()), _list_array(ends, pa.int64())], ["doc_id", "ids", "ends"])
+
+    schema = StructType([docs.schema["doc_id"], StructField("ids", ArrayType(IntegerType())), StructField("ends", ArrayType(LongType()))])
+    return docs.select("doc_id", utf8("text").alias("text")).mapInArrow(encode, schema)
 
 
 def digest_texts(docs: DataFrame, model_path: str) -> DataFrame:

@@ -6,11 +6,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.session import new_work_dir
 
+SLICE_BYTES = 4 << 20  # text handled at a time where results are larger than the text
 WORD_BLOCK = 100_000  # words hashed at a time, so one very long text needs little memory
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -46,6 +48,18 @@ def batch_udf(return_type: str, make: Callable[[], Callable[[list], pa.Array]]):
     return run
 
 
+def small_slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of at most ``most`` bytes of text each; a longer text is a slice of its own."""
+    begin = held = 0
+    for i, size in enumerate(pc.binary_length(batch[column]).to_pylist()):
+        if i > begin and held + size > most:
+            yield batch.slice(begin, i - begin)
+            begin, held = i, 0
+        held += size
+    if len(batch):
+        yield batch.slice(begin)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """True for the fifth of the ids that no model learns from; false for a null id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
