@@ -73,7 +73,8 @@ def audit_orders(cells: DataFrame) -> DataFrame:
     step's filter removes, summed over all orders.
     """
     orders = F.array(*map(F.lit, ORDERS))
-    steps = cells.withColumn("orders", orders).withColumn("steps", F.expr(STEPS)).select("part", "mask", "n", "good", "toxic", F.inline("steps"))
+    # The outer form, since the plain one lets the optimizer fold every text before counting to see whether it has steps.
+    steps = cells.withColumn("orders", orders).withColumn("steps", F.expr(STEPS)).select("part", "mask", "n", "good", "toxic", F.inline_outer("steps"))
     removed = F.expr("fails AND NOT gone")
     values = [(F.expr("NOT fails AND NOT gone"), "n"), (removed, "n"), (F.expr("fails AND gone"), "n"),
               (F.col("mask") == F.col("letter"), "n"), (removed, "good"), (removed, "toxic")]
