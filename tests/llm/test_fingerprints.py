@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidepool.llm import fingerprints
-from tidepool.llm.fingerprints import SAMPLES, WeightedSampler, fingerprint, likeness
+from tidepool.llm.fingerprints import SAMPLES, fingerprint, likeness, samples
 
 
 def jaccard(a: str, b: str) -> float:
@@ -22,19 +22,16 @@ def test_equal_samples_estimate_generalised_jaccard():
         words = [f"w{i} {share}".replace(" ", "/") for i in range(40)]  # words of their own have draws of their own
         a = [words[i] for i in draw.geometric(0.1, 300) % 40]
         b = [w if draw.random() < share else words[draw.integers(40)] for w in a]
-        sampler = WeightedSampler()
-        same = np.mean(sampler.samples(" ".join(a).encode()) == sampler.samples(" ".join(b).encode()))
+        same = np.mean(samples(" ".join(a).encode()) == samples(" ".join(b).encode()))
         errors.append(same - jaccard(" ".join(a), " ".join(b)))
     assert np.std(errors) < 0.055 and abs(np.mean(errors)) < 0.02
 
 
-def test_samples_do_not_depend_on_what_a_task_met_before(monkeypatch):
-    texts = [" ".join(f"t{i}w{j % 50}" for j in range(120)).encode() for i in range(30)]
-    alone = [WeightedSampler().samples(t).tolist() for t in texts]
-    monkeypatch.setattr(fingerprints, "CACHED_WORDS", 120)
+def test_samples_do_not_depend_on_how_many_words_are_compared_at_a_time(monkeypatch):
+    text = " ".join(f"w{j % 150}" for j in range(400)).encode()
+    whole = samples(text).tolist()
     monkeypatch.setattr(fingerprints, "BLOCK", 16)
-    small = WeightedSampler()
-    assert [small.samples(t).tolist() for t in texts * 2] == alone * 2
+    assert samples(text).tolist() == whole
 
 
 def test_odd_texts(spark):
@@ -52,6 +49,5 @@ def test_odd_texts(spark):
 def test_a_half_changed_text_is_a_third_alike(words):
     half = [f"w{i}" for i in range(words)]
     a, b = half + [f"a{i}" for i in range(words)], half + [f"b{i}" for i in range(words)]
-    sampler = WeightedSampler()
-    same = np.mean(sampler.samples(" ".join(a).encode()) == sampler.samples(" ".join(b).encode()))
+    same = np.mean(samples(" ".join(a).encode()) == samples(" ".join(b).encode()))
     assert abs(same - 1 / 3) < 0.15
