@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -56,6 +56,7 @@ def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.add.at(counts, _cells(shingles(text.as_py())), 1)
     for k, part in enumerate(counts.reshape(-1, SEGMENT)):
         if part.any():
+            part = part.astype(np.min_scalar_type(part.max()))  # mostly one byte a counter; its size follows from the length
             yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part.tobytes()], pa.binary())], ["segment", "counts"])
 
 
@@ -63,7 +64,8 @@ def _add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for row in batch.to_pylist():
-            sums[row["segment"]] = sums.get(row["segment"], 0) + np.frombuffer(row["counts"], np.uint32).astype(np.uint64)
+            counts = np.frombuffer(row["counts"], f"u{len(row['counts']) // SEGMENT}")
+            sums[row["segment"]] = sums.get(row["segment"], 0) + counts.astype(np.uint64)
     for k, part in sums.items():
         yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part.tobytes()], pa.binary())], ["segment", "counts"])
 
@@ -79,25 +81,41 @@ def _commonness(docs: DataFrame) -> np.ndarray:
 
 
 def _points(docs: DataFrame) -> DataFrame:
-    """Each document's set: its id (equal sets have equal ids), size, count vector and the shingles it is filed under."""
-    common = docs.sparkSession.sparkContext.broadcast(_commonness(docs))
-    names, kinds = ["node", "n", "vector", "odd", "keys"], [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
+    """Each document's set: its id (equal sets have equal ids), size and count vectors."""
+    names, kinds = ["node", "n", "vector", "odd"], [pa.int64(), pa.int64(), pa.binary(), pa.binary()]
 
     def point(texts: list[bytes]) -> pa.Array:
         rows = []
         for text in texts:
             own = shingles(text)
-            n = len(own)
-            first = n - (PERCENT * n + 99) // 100 + 1 if n else 0
-            order = np.lexsort((own, common.value[_cells(own)]))[:first]
-            rows.append((set_id(own), n, np.bincount((own >> np.uint64(59)).astype(np.int64), minlength=GROUPS).astype("<u4").tobytes(),
-                         odd_counts(own), own[order].view(np.int64)))
+            rows.append((set_id(own), len(own), np.bincount((own >> np.uint64(59)).astype(np.int64), minlength=GROUPS).astype("<u4").tobytes(), odd_counts(own)))
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 4, kinds)], names)
 
-    found = batch_udf("node long, n long, vector binary, odd binary, keys array<long>", lambda: point)(utf8("text"))
+    found = batch_udf("node long, n long, vector binary, odd binary", lambda: point)(utf8("text"))
     return stored(docs.select("doc_id", F.xxhash64("text").alias("text_key"), found.alias("found")).select("doc_id", "text_key", "found.*"), "shingle-points")
 
 
+def _filed(docs: DataFrame) -> DataFrame:
+    """Sets under each of their rarest shingles, as many as one of which any similar set must share. Equal sets of a task are filed once."""
+    common = docs.sparkSession.sparkContext.broadcast(_commonness(docs))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = set()
+        for batch in batches:
+            keys, nodes = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for text in batch.column(0):
+                own = shingles(text.as_py())
+                node = set_id(own)
+                if len(own) and node not in met:
+                    met.add(node)
+                    first = len(own) - (PERCENT * len(own) + 99) // 100 + 1
+                    keys.append(own[np.lexsort((own, common.value[_cells(own)]))[:first]].view(np.int64))
+                    nodes.append(np.full(first, node))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(nodes))], ["key", "node"])
+
+    return docs.select(utf8("text").alias("text")).mapInArrow(run, "key long, node long")
+
+
 def set_id(own: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(own.tobytes(), digest_size=8).digest(), "little", signed=True)
 
@@ -117,11 +135,15 @@ def few_differ(odd_a: np.ndarray, sizes_a: np.ndarray, odd_b: np.ndarray, sizes_
     return (100 + PERCENT) * differ <= (100 - PERCENT) * (sizes_a + sizes_b)
 
 
-def _blocks(points: DataFrame) -> DataFrame:
-    """Members of every block of two or more; of blocks with the same members, one."""
-    filed = points.where("n > 0").groupBy("node").agg(F.first("keys").alias("keys")).select("node", F.explode("keys").alias("key"))
-    shared = filed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    rows = stored(filed.join(shared, "key"), "shingle-blocks")
+def _blocks(docs: DataFrame) -> DataFrame:
+    """Members of every block of two or more; of blocks with the same members, one.
+
+    Most shingles stand in one set only. They are dropped where they meet,
+    after a single shuffle, and only the others are written.
+    """
+    key = Window.partitionBy("key")
+    shared = _filed(docs).select("key", "node", F.min("node").over(key).alias("low"), F.max("node").over(key).alias("high")).where("low < high")
+    rows = stored(shared.distinct(), "shingle-blocks")
     blocks = (rows.groupBy("key", "low", "high").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("mark"))
               .groupBy("low", "high", "members", "mark").agg(F.min("key").alias("key")).select("key", "members"))
     return rows.join(blocks, "key")
@@ -248,7 +270,7 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = stored(points.where("n > 0").groupBy("node").agg(
         F.min("doc_id").alias("least_id"), F.min(F.struct("doc_id", "text_key")).alias("sample"),
         F.first("n").alias("n"), F.first("vector").alias("vector"), F.first("odd").alias("odd")), "shingle-nodes")
-    blocks = stored(_blocks(points), "shingle-blocks")
+    blocks = stored(_blocks(docs), "shingle-blocks")
     links = _verified(_end_pairs(blocks, nodes), docs, nodes)
     components = stored(connected_components(links), "components")
     more = _verified(_tree_pairs(blocks, nodes, components), docs, nodes)
