@@ -95,3 +95,17 @@ def test_odd_counts_never_rule_out_a_similar_pair():
             if 100 * shared >= 75 * (len(own) + len(other) - shared):
                 a, b = (np.frombuffer(nd.odd_counts(x), np.uint64) for x in (own, other))
                 assert nd.few_differ(a, len(own), b, len(other))
+
+
+def test_long_odd_counts_rule_out_only_dissimilar_pairs():
+    draw = np.random.default_rng(8)
+    for size in (500, 513, 900, 1024, 1100, 5000):
+        own = np.unique(draw.integers(0, 2**63, size, dtype=np.uint64))
+        for kept in (0.76, 0.86, 1.0):  # of either set, with sizes on both sides of a power of two
+            other = np.unique(np.concatenate([own[:int(kept * len(own))], draw.integers(0, 2**63, int((1 - kept) * len(own)), dtype=np.uint64)]))
+            shared = len(np.intersect1d(own, other))
+            near = nd.long_few_differ(nd.long_odd_counts(own), len(own), nd.long_odd_counts(other), len(other))
+            assert near or 100 * shared < nd.PERCENT * (len(own) + len(other) - shared)
+            assert near or kept < 0.86
+        stranger = np.unique(draw.integers(0, 2**63, size, dtype=np.uint64))
+        assert size < 513 or not nd.long_few_differ(nd.long_odd_counts(own), len(own), nd.long_odd_counts(stranger), len(stranger))

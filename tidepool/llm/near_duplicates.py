@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BooleanType, StructType
 
 from tidepool.llm.components import connected_components
 from tidepool.llm.texts import batch_udf, run_hashes, stored, utf8
@@ -37,6 +37,7 @@ CELLS = 1 << 21  # counters of shingle frequency; they only order shingles
 SEGMENT = 1 << 16
 TILE = 2000  # members of a block searched together
 FANOUT = 16
+SET_COLUMNS = ["doc_id", "text_key", "node", "n", "vector", "odd", "long_odd", "segment", "counts"]
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -49,15 +50,23 @@ def _cells(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64(CELLS - 1)).astype(np.int64)
 
 
-def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(CELLS, np.uint32)
+def _read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each document, then the task's shingle counters in segments."""
+    counts, segments = np.zeros(CELLS, np.uint32), CELLS // SEGMENT
     for batch in batches:
-        for text in batch.column(0):
-            np.add.at(counts, _cells(shingles(text.as_py())), 1)
-    for k, part in enumerate(counts.reshape(-1, SEGMENT)):
-        if part.any():
-            part = part.astype(np.min_scalar_type(part.max()))  # mostly one byte a counter; its size follows from the length
-            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part.tobytes()], pa.binary())], ["segment", "counts"])
+        rows = []
+        for text in batch["text"]:
+            own = shingles(text.as_py())
+            np.add.at(counts, _cells(own), 1)
+            rows.append((set_id(own), len(own), np.bincount((own >> np.uint64(59)).astype(np.int64), minlength=GROUPS).astype("<u4").tobytes(),
+                         odd_counts(own), long_odd_counts(own)))
+        columns = [pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 5, (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()))]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], *columns, pa.nulls(len(batch), pa.int32()), pa.nulls(len(batch), pa.binary())], SET_COLUMNS)
+    parts = {k: part.astype(np.min_scalar_type(part.max())).tobytes()  # mostly one byte a counter; its size follows from the length
+             for k, part in enumerate(counts.reshape(segments, SEGMENT)) if part.any()}
+    if parts:
+        empty = [pa.nulls(len(parts), column.type) for column in (batch["doc_id"], batch["text_key"], *columns)]
+        yield pa.RecordBatch.from_arrays([*empty, pa.array([*parts], pa.int32()), pa.array([*parts.values()], pa.binary())], SET_COLUMNS)
 
 
 def _add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,34 +79,25 @@ def _add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part.tobytes()], pa.binary())], ["segment", "counts"])
 
 
-def _commonness(docs: DataFrame) -> np.ndarray:
+def _commonness(counters: DataFrame) -> np.ndarray:
     """For each cell, the power of two by which its shingles exceed the usual count; CELLS bytes."""
-    sums = (docs.select(utf8("text").alias("text")).mapInArrow(_count_cells, "segment int, counts binary")
-            .repartition(16, "segment").mapInArrow(_add_cells, "segment int, counts binary").toArrow())
+    sums = counters.repartition(16, "segment").mapInArrow(_add_cells, "segment int, counts binary").toArrow()
     counts = np.zeros((CELLS // SEGMENT, SEGMENT))
     for k, part in zip(sums["segment"].to_pylist(), sums["counts"].to_pylist()):
         counts[k] = np.frombuffer(part, np.uint64)
     return np.log2(np.maximum(counts.ravel() / max(2 * np.median(counts), 1), 1)).astype(np.uint8)
 
 
-def _points(docs: DataFrame) -> DataFrame:
-    """Each document's set: its id (equal sets have equal ids), size and count vectors."""
-    names, kinds = ["node", "n", "vector", "odd"], [pa.int64(), pa.int64(), pa.binary(), pa.binary()]
-
-    def point(texts: list[bytes]) -> pa.Array:
-        rows = []
-        for text in texts:
-            own = shingles(text)
-            rows.append((set_id(own), len(own), np.bincount((own >> np.uint64(59)).astype(np.int64), minlength=GROUPS).astype("<u4").tobytes(), odd_counts(own)))
-        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 4, kinds)], names)
-
-    found = batch_udf("node long, n long, vector binary, odd binary", lambda: point)(utf8("text"))
-    return stored(docs.select("doc_id", F.xxhash64("text").alias("text_key"), found.alias("found")).select("doc_id", "text_key", "found.*"), "shingle-points")
+def _sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Each document's set (its id, which equal sets share, size and count vectors), and how common shingles are."""
+    schema = StructType([docs.schema["doc_id"], *StructType.fromDDL("text_key long, node long, n long, vector binary, odd binary, long_odd binary, segment int, counts binary")])
+    rows = stored(docs.select("doc_id", F.xxhash64("text").alias("text_key"), utf8("text").alias("text")).mapInArrow(_read_sets, schema), "shingle-sets")
+    return rows.where("segment is null").drop("segment", "counts"), _commonness(rows.where("segment is not null").select("segment", "counts"))
 
 
-def _filed(docs: DataFrame) -> DataFrame:
+def _filed(docs: DataFrame, commonness: np.ndarray) -> DataFrame:
     """Sets under each of their rarest shingles, as many as one of which any similar set must share. Equal sets of a task are filed once."""
-    common = docs.sparkSession.sparkContext.broadcast(_commonness(docs))
+    common = docs.sparkSession.sparkContext.broadcast(commonness)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met = set()
@@ -120,9 +120,24 @@ def set_id(own: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(own.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def odd_counts(own: np.ndarray) -> bytes:
+def odd_counts(own: np.ndarray, groups: int = FINE_GROUPS) -> bytes:
     """One bit for each fine group, set where the group holds an odd number of the set's shingles."""
-    return np.packbits(np.bincount((own >> np.uint64(40)).astype(np.int64) & FINE_GROUPS - 1, minlength=FINE_GROUPS) & 1).tobytes()
+    return np.packbits(np.bincount((own >> np.uint64(32)).astype(np.int64) & groups - 1, minlength=groups) & 1).tobytes()
+
+
+def long_odd_counts(own: np.ndarray) -> bytes:
+    """The same for as many groups as a large set needs, two for each shingle at least; nothing for a smaller set."""
+    return odd_counts(own, 1 << (2 * len(own) - 1).bit_length()) if 2 * len(own) > FINE_GROUPS else b""
+
+
+def long_few_differ(a: bytes, size_a: int, b: bytes, size_b: int) -> bool:
+    """``few_differ`` for two large sets; true if either is small. Halves of the longer counts are merged until both are as long."""
+    if not a or not b:
+        return True
+    a, b = (np.frombuffer(x, np.uint64) for x in sorted((a, b), key=len))
+    while len(b) > len(a):
+        b = b[:len(b) // 2] ^ b[len(b) // 2:]
+    return (100 + PERCENT) * int(np.bitwise_count(a ^ b).sum(dtype=np.int64)) <= (100 - PERCENT) * (size_a + size_b)
 
 
 def _bits(odd: pa.Array) -> np.ndarray:
@@ -135,14 +150,14 @@ def few_differ(odd_a: np.ndarray, sizes_a: np.ndarray, odd_b: np.ndarray, sizes_
     return (100 + PERCENT) * differ <= (100 - PERCENT) * (sizes_a + sizes_b)
 
 
-def _blocks(docs: DataFrame) -> DataFrame:
+def _blocks(docs: DataFrame, commonness: np.ndarray) -> DataFrame:
     """Members of every block of two or more; of blocks with the same members, one.
 
     Most shingles stand in one set only. They are dropped where they meet,
     after a single shuffle, and only the others are written.
     """
     key = Window.partitionBy("key")
-    shared = _filed(docs).select("key", "node", F.min("node").over(key).alias("low"), F.max("node").over(key).alias("high")).where("low < high")
+    shared = _filed(docs, commonness).select("key", "node", F.min("node").over(key).alias("low"), F.max("node").over(key).alias("high")).where("low < high")
     rows = stored(shared.distinct(), "shingle-blocks")
     blocks = (rows.groupBy("key", "low", "high").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("mark"))
               .groupBy("low", "high", "members", "mark").agg(F.min("key").alias("key")).select("key", "members"))
@@ -181,7 +196,7 @@ class CountTree:
 def _search_tile(tile: pa.Table) -> pa.Table:
     """Pairs of a tile's members in different components that the tree cannot rule out."""
     vectors = np.frombuffer(b"".join(tile["vector"].to_pylist()), "<u4").reshape(-1, GROUPS)
-    odd = _bits(tile["odd"])
+    odd, long_odd = _bits(tile["odd"]), tile["long_odd"].to_pylist()
     node, size, component, part = (tile[c].to_numpy() for c in ("node", "n", "component", "part"))
     left, right = np.flatnonzero(part == part.min()), np.flatnonzero(part == part.max())
     tree, pairs = CountTree(vectors[right], size[right]), []
@@ -189,6 +204,7 @@ def _search_tile(tile: pa.Table) -> pa.Table:
         near = right[tree.search(vectors[i], size[i])]
         near = near[component[near] != component[i]]
         near = near[few_differ(odd[near], size[near], odd[i], size[i])]
+        near = near[[long_few_differ(long_odd[i], size[i], long_odd[j], size[j]) for j in near]] if long_odd[i] else near
         pairs.append(np.stack([np.minimum(node[near], node[i]), np.maximum(node[near], node[i])]))
     a, b = np.unique(np.concatenate(pairs, axis=1), axis=1)
     return pa.table({"a": a, "b": b})
@@ -203,7 +219,7 @@ def _tree_pairs(blocks: DataFrame, nodes: DataFrame, components: DataFrame) -> D
               .withColumn("component", F.coalesce("component", "node")))
     mixed = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
     parts = F.ceil(F.col("members") / TILE)
-    tiles = (placed.join(mixed, "key").join(nodes.select("node", "n", "vector", "odd"), "node")
+    tiles = (placed.join(mixed, "key").join(nodes.select("node", "n", "vector", "odd", "long_odd"), "node")
              .withColumn("part", F.pmod(F.xxhash64("node"), parts))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
              .withColumn("x", F.least("part", "other")).withColumn("y", F.greatest("part", "other")))
@@ -218,10 +234,14 @@ def may_match(vectors_a: np.ndarray, sizes_a: np.ndarray, vectors_b: np.ndarray,
 
 
 @F.arrow_udf(BooleanType())
-def _bounded(vector_a: pa.Array, odd_a: pa.Array, n_a: pa.Array, vector_b: pa.Array, odd_b: pa.Array, n_b: pa.Array) -> pa.Array:
-    n_a, n_b = (n.to_numpy(zero_copy_only=False) for n in (n_a, n_b))
-    a, b = (np.frombuffer(b"".join(v.to_pylist()), "<u4").reshape(-1, GROUPS) for v in (vector_a, vector_b))
-    return pa.array(may_match(a, n_a, b, n_b) & few_differ(_bits(odd_a), n_a, _bits(odd_b), n_b))
+def _bounded(a: pa.Array, b: pa.Array) -> pa.Array:
+    n_a, n_b = (x.field("n").to_numpy(zero_copy_only=False) for x in (a, b))
+    vector_a, vector_b = (np.frombuffer(b"".join(x.field("vector").to_pylist()), "<u4").reshape(-1, GROUPS) for x in (a, b))
+    near = may_match(vector_a, n_a, vector_b, n_b) & few_differ(_bits(a.field("odd")), n_a, _bits(b.field("odd")), n_b)
+    long_a, long_b = a.field("long_odd"), b.field("long_odd")
+    for i in np.flatnonzero(near):
+        near[i] = long_few_differ(long_a[i].as_py(), n_a[i], long_b[i].as_py(), n_b[i])
+    return pa.array(near)
 
 
 @F.arrow_udf(BooleanType())
@@ -254,8 +274,8 @@ def _end_pairs(blocks: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each block's lowest and highest member with all others, as far as their count vectors allow."""
     pairs = (blocks.select(F.explode(F.array("low", "high")).alias("end"), "node").where("end <> node")
              .select(F.least("end", "node").alias("a"), F.greatest("end", "node").alias("b")).distinct())
-    a, b = (nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("vector").alias(f"vector_{x}"), F.col("odd").alias(f"odd_{x}")) for x in "ab")
-    return pairs.join(b, "b").join(a, "a").where(_bounded("vector_a", "odd_a", "n_a", "vector_b", "odd_b", "n_b")).select("a", "b")
+    a, b = (nodes.select(F.col("node").alias(x), F.struct("n", "vector", "odd", "long_odd").alias(f"set_{x}")) for x in "ab")
+    return pairs.join(b, "b").join(a, "a").where(_bounded("set_a", "set_b")).select("a", "b")
 
 
 def link_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -266,11 +286,11 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     smallest id that links lead to. Null, empty and blank texts have no
     shingles and stand alone. A group without any id has a null component.
     """
-    points = _points(docs)
+    points, commonness = _sets(docs)
     nodes = stored(points.where("n > 0").groupBy("node").agg(
         F.min("doc_id").alias("least_id"), F.min(F.struct("doc_id", "text_key")).alias("sample"),
-        F.first("n").alias("n"), F.first("vector").alias("vector"), F.first("odd").alias("odd")), "shingle-nodes")
-    blocks = stored(_blocks(docs), "shingle-blocks")
+        F.first("n").alias("n"), F.first("vector").alias("vector"), F.first("odd").alias("odd"), F.first("long_odd").alias("long_odd")), "shingle-nodes")
+    blocks = stored(_blocks(docs, commonness), "shingle-blocks")
     links = _verified(_end_pairs(blocks, nodes), docs, nodes)
     components = stored(connected_components(links), "components")
     more = _verified(_tree_pairs(blocks, nodes, components), docs, nodes)
