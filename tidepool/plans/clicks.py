@@ -121,40 +121,40 @@ def encode_click_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
-_CLICKS = f"WITH clicks AS ({decoded_clicks_sql()})"
-_CLICK_TIME = ("CASE WHEN regexp_full_match(timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+CLICKS_SQL = f"WITH clicks AS ({decoded_clicks_sql()})"
+CLICK_TIME_SQL = ("CASE WHEN regexp_full_match(timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
                "THEN try_strptime(timestamp, '%Y-%m-%d %H:%M:%S') END")
 _FIELDS = ", ".join(f'"{c}"' for c in CLICK_FIELDS)
 
-DECODE_CLICK_MESSAGES_SQL = f"{_CLICKS} SELECT msg_offset, {_FIELDS} FROM clicks"
-CLICK_ROWS_SQL = f"{_CLICKS} SELECT {_FIELDS} FROM clicks"
-CLICKS_PER_EVENT_SQL = f"{_CLICKS} SELECT event, count(*) AS clicks FROM clicks GROUP BY event"
-DISTINCT_CLICK_EVENTS_SQL = f"{_CLICKS} SELECT DISTINCT event FROM clicks"
-CLICKS_HOURLY_EVENT_COUNTS_SQL = f"""{_CLICKS}
-    SELECT date_trunc('hour', {_CLICK_TIME}) AS click_hour, event, count(*) AS clicks FROM clicks GROUP BY 1, 2"""
-SITE_URL_VIEWS_SQL = f"""{_CLICKS}
+DECODE_CLICK_MESSAGES_SQL = f"{CLICKS_SQL} SELECT msg_offset, {_FIELDS} FROM clicks"
+CLICK_ROWS_SQL = f"{CLICKS_SQL} SELECT {_FIELDS} FROM clicks"
+CLICKS_PER_EVENT_SQL = f"{CLICKS_SQL} SELECT event, count(*) AS clicks FROM clicks GROUP BY event"
+DISTINCT_CLICK_EVENTS_SQL = f"{CLICKS_SQL} SELECT DISTINCT event FROM clicks"
+CLICKS_HOURLY_EVENT_COUNTS_SQL = f"""{CLICKS_SQL}
+    SELECT date_trunc('hour', {CLICK_TIME_SQL}) AS click_hour, event, count(*) AS clicks FROM clicks GROUP BY 1, 2"""
+SITE_URL_VIEWS_SQL = f"""{CLICKS_SQL}
     SELECT site_id, url, count(*) AS views, avg(viewed_percent) AS avg_viewed_percent
     FROM clicks WHERE event = 'view_item' GROUP BY 1, 2"""
-USER_CLICK_COUNTS_SQL = f"""{_CLICKS}
+USER_CLICK_COUNTS_SQL = f"""{CLICKS_SQL}
     SELECT user_id, count(*) AS clicks, count(*) FILTER (WHERE event = 'purchase') AS purchases,
            min(timestamp) AS first_ts, max(timestamp) AS last_ts
     FROM clicks GROUP BY user_id"""
-CLICK_COLUMN_PROFILE_SQL = f"{_CLICKS} " + " UNION ALL ".join(
+CLICK_COLUMN_PROFILE_SQL = f"{CLICKS_SQL} " + " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, {i + 1} AS position, '{'int' if c in ('on_site_seconds', 'viewed_percent') else 'string'}'"
     f" AS data_type, count(\"{c}\") AS non_null_count, count(*) AS row_count FROM clicks"
     for i, c in enumerate(CLICK_FIELDS))
-DEDUPE_CLICKS_SQL = f"""{_CLICKS}
+DEDUPE_CLICKS_SQL = f"""{CLICKS_SQL}
     SELECT msg_offset, {_FIELDS} FROM (
         SELECT *, row_number() OVER (PARTITION BY event, user_id, timestamp ORDER BY msg_offset) AS rn FROM clicks)
     WHERE rn = 1"""
-LATE_CLICKS_REPORT_SQL = f"""{_CLICKS}
+LATE_CLICKS_REPORT_SQL = f"""{CLICKS_SQL}
     SELECT CAST(t AS DATE) AS click_day, count(*) AS clicks,
            count(*) FILTER (WHERE delay_us > 3600000000) AS late_clicks,
            CAST(floor(max(delay_us) / 1000000.0) AS BIGINT) AS max_delay_seconds
-    FROM (SELECT {_CLICK_TIME} AS t, epoch_us(msg_ts) - epoch_us({_CLICK_TIME}) AS delay_us FROM clicks)
+    FROM (SELECT {CLICK_TIME_SQL} AS t, epoch_us(msg_ts) - epoch_us({CLICK_TIME_SQL}) AS delay_us FROM clicks)
     GROUP BY 1"""
-CLICKS_PER_SITE_DAY_SQL = f"""{_CLICKS}
-    SELECT site_id, CAST({_CLICK_TIME} AS DATE) AS click_day, count(*) AS clicks,
+CLICKS_PER_SITE_DAY_SQL = f"""{CLICKS_SQL}
+    SELECT site_id, CAST({CLICK_TIME_SQL} AS DATE) AS click_day, count(*) AS clicks,
            count(*) FILTER (WHERE event = 'view_item') AS views,
            count(*) FILTER (WHERE event = 'purchase') AS purchases, count(DISTINCT user_id) AS users
     FROM clicks GROUP BY 1, 2"""

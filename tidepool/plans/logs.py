@@ -63,6 +63,20 @@ def logs_level_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def recurring_log_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error records per message pattern and place in the code: how many, on how many days, and since when.
+
+    A pattern is the message with each number replaced by #; a place is the
+    first stack frame without its line number.
+    """
+    errors = app_logs(spark, base_dir).where(F.col("level") == "error")
+    return errors.groupBy(
+        F.regexp_replace("message", "[0-9]+", "#").alias("pattern"),
+        F.regexp_replace(F.get("call_stack", F.lit(0)), r":[0-9]+\z", "").alias("location"),
+    ).agg(F.count("*").alias("records"), F.count_distinct(F.to_date("event_time")).alias("days"),
+          F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 _NULL_FRAME = "len(list_filter(call_stack, lambda x: x IS NULL)) > 0"
 _REASON = f"""CASE WHEN level IS NULL THEN 'level is required'
@@ -76,3 +90,7 @@ LOGS_ERROR_SCAN_SQL = f"SELECT event_time, message FROM app_logs WHERE {_REASON}
 LOGS_LEVEL_COUNTS_SQL = """
     SELECT date_trunc('hour', event_time) AS log_hour, level, count(*) AS records, count(call_stack) AS with_stack
     FROM app_logs GROUP BY 1, 2"""
+RECURRING_LOG_ERRORS_SQL = """
+    SELECT regexp_replace(message, '[0-9]+', '#', 'g') AS pattern, regexp_replace(call_stack[1], ':[0-9]+\\z', '') AS location, count(*) AS records,
+           count(DISTINCT CAST(event_time AS DATE)) AS days, min(event_time) AS first_seen, max(event_time) AS last_seen
+    FROM app_logs WHERE level = 'error' GROUP BY 1, 2"""

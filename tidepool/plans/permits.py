@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.lake.table import MAIN, LakeTable
@@ -18,6 +18,8 @@ from tidepool.sources.tables import read_json_document, read_table
 EXPECTED_BOROUGHS = ["Queens", "Brooklyn", "Bronx", "Staten Island"]
 log = logging.getLogger("tidepool.permits")
 
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?$"  # a zone is not applied
+
 
 def permits(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "permits").select(*PERMIT_COLUMNS)
@@ -145,6 +147,29 @@ def _audit_stage(table: LakeTable, stage_id: str) -> bool:
     return passed
 
 
+def permits_per_zip_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Permits in force per zip code and calendar day.
+
+    A permit adds one where it begins and takes one away after its last day;
+    the running sum then holds until the zip code's next change. So a permit
+    costs two rows for each of its zip codes, however long it runs.
+    """
+    copies = read_table(spark, base_dir, "permits").select("eventid", "zipcode_s", "startdatetime", "enddatetime").dropDuplicates(["eventid"])
+    times = copies.select("zipcode_s", *(F.when(F.col(c).rlike(ISO_TIME), F.try_to_timestamp(F.replace(F.substring(c, 1, 19), F.lit("T"), F.lit(" ")))).alias(f"{c}_at")
+                                         for c in ("startdatetime", "enddatetime")), "startdatetime", "enddatetime")
+    # Fractions of a second only matter between equal seconds, where their text is in order.
+    begins, ends = (F.struct(f"{c}_at", F.regexp_extract(c, r"\.\d+", 0)) for c in ("startdatetime", "enddatetime"))
+    valid = times.where(F.col("startdatetime_at").isNotNull() & F.col("enddatetime_at").isNotNull() & (begins <= ends))
+    zips = F.array_distinct(F.filter(F.transform(F.split("zipcode_s", ","), lambda z: F.regexp_replace(z, r"^\s+|\s+$", "")), lambda z: z != ""))
+    first, last = F.to_date("startdatetime_at"), F.to_date("enddatetime_at")
+    changes = valid.select(F.explode(zips).alias("zip_code"), first.alias("first"), last.alias("last")).select("zip_code", F.explode(F.array(
+        F.struct(F.col("first").alias("day"), F.lit(1).alias("change")), F.struct(F.date_add("last", 1).alias("day"), F.lit(-1).alias("change")))).alias("c"))
+    line = Window.partitionBy("zip_code").orderBy("day")
+    spans = (changes.groupBy("zip_code", "c.day").agg(F.sum("c.change").alias("change"))
+             .select("zip_code", "day", F.sum("change").over(line).alias("permits"), F.lead("day").over(line).alias("until")).where("permits > 0"))
+    return spans.select("zip_code", F.explode(F.sequence("day", F.date_sub("until", 1))).alias("day"), "permits")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 _EXPECTED_VALUES = ", ".join(f"('{b}')" for b in EXPECTED_BOROUGHS)
 _NO_MANHATTAN = "SELECT * FROM permits WHERE borough IS DISTINCT FROM 'Manhattan'"
@@ -171,3 +196,10 @@ PERMITS_AUDIT_PUBLISH_SQL = f"""
     SELECT * FROM ({_NO_MANHATTAN}) WHERE {_AUDIT_PASSES}
     UNION ALL
     SELECT * FROM permits WHERE NOT {_AUDIT_PASSES}"""
+PERMITS_PER_ZIP_DAY_SQL = """
+    WITH firsts AS (SELECT DISTINCT ON (eventid) * FROM permits),
+    timed AS (SELECT zipcode_s, try_cast(startdatetime AS TIMESTAMP) AS s, try_cast(enddatetime AS TIMESTAMP) AS e FROM firsts),
+    zips AS (SELECT DISTINCT rowid, trim(z) AS zip_code, s, e FROM (
+        SELECT row_number() OVER () AS rowid, unnest(string_split(zipcode_s, ',')) AS z, s, e FROM timed WHERE e >= s))
+    SELECT zip_code, CAST(day AS DATE) AS day, count(*) AS permits FROM (
+        SELECT zip_code, unnest(generate_series(CAST(s AS DATE), CAST(e AS DATE), INTERVAL 1 DAY)) AS day FROM zips WHERE zip_code <> '') GROUP BY 1, 2"""

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from tidepool.functions.numeric import float_ratio, safe_ratio
 from tidepool.lake.table import TARGET_FILE_SIZE, LakeTable, PartitionField
+from tidepool.operators.ranking import value_quantiles
 from tidepool.operators.stats import (column_profile, finite, histogram, moments, stddev_band_filter,
                                       with_zscore, zscore_outlier_filter)
 from tidepool.plans.reference_sql import column_profile_sql, histogram_sql
@@ -149,6 +150,17 @@ def trips_file_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return listing.join(stats, "file_path", "left")
 
 
+def route_trip_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per pickup and dropoff zone: trips, the median and 95th percentile of their seconds, and the median fare."""
+    route = ["PULocationID", "DOLocationID"]
+    took = F.floor((F.unix_micros("tpep_dropoff_datetime") - F.unix_micros(PICKUP)) / 1_000_000)
+    ridden = trips(spark, base_dir).where(F.col("tpep_dropoff_datetime") > F.col(PICKUP)).select(*route, took.alias("seconds"), "fare_amount")
+    times = value_quantiles(ridden, route, "seconds", {"median_seconds": 50, "p95_seconds": 95})
+    fares = value_quantiles(ridden, route, "fare_amount", {"median_fare": 50})
+    counts = ridden.groupBy(*route).agg(F.count("*").alias("trips"))
+    return counts.join(times, route).join(fares, route, "left").select(*route, "trips", "median_seconds", "p95_seconds", "median_fare")
+
+
 # ---------------------------------------------------------------- schema evolution and changes
 def fare_cleanup(table: LakeTable) -> dict:
     """Evolve the schema, set fare per distance unit and delete long, pricey or ratio-less trips.
@@ -509,3 +521,8 @@ TAXI_LOAD_VERSIONS_SQL = """
            sum(added_records) OVER (ORDER BY batch_month ROWS UNBOUNDED PRECEDING) AS total_records
     FROM (SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS batch_month, count(*) AS added_records
           FROM trips GROUP BY 1)"""
+ROUTE_TRIP_TIMES_SQL = """
+    SELECT PULocationID, DOLocationID, count(*) AS trips, quantile_disc(seconds, 0.5) AS median_seconds,
+           quantile_disc(seconds, 0.95) AS p95_seconds, quantile_disc(fare_amount, 0.5) FILTER (WHERE NOT isnan(fare_amount)) AS median_fare
+    FROM (SELECT *, CAST(floor((epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 1000000) AS BIGINT) AS seconds
+          FROM trips WHERE tpep_dropoff_datetime > tpep_pickup_datetime) GROUP BY 1, 2"""
