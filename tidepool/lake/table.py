@@ -41,6 +41,7 @@ FILE_TYPE = T.StructType([
 #   properties the table properties after a change (meta = JSON object)
 #   base       the full live file list of a version whose ancestors expired
 #   expire     versions removed from the table (meta = JSON list)
+#   drop       the table ended here; a later schema row begins a new one
 LOG_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("kind", T.StringType()),
@@ -213,6 +214,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+_WRITTEN: set[str] = set()  # names of the data folders written by this process; nothing else is ever deleted
 DRIVER_DELETE_LIMIT = 1000
 LOG_CHECKPOINT_INTERVAL = 100
 PILOT_ROWS = 50_000  # rows, about, whose size stands for all in a sized write
@@ -245,11 +247,12 @@ def _delete_batch(batches):
 
 
 def _delete_files(spark: SparkSession, paths: list[str], driver_limit: int = DRIVER_DELETE_LIMIT) -> int:
-    """Delete files; returns how many existed. Large lists are deleted by the executors.
+    """Delete those files that this process wrote; returns how many existed. Large lists are deleted by the executors.
 
     A few paths are removed through the driver's Hadoop file system; above
     ``driver_limit`` the list is spread over tasks that delete in parallel.
     """
+    paths = [p for p in paths if not _WRITTEN.isdisjoint(p.split("/"))]
     if not paths:
         return 0
     if len(paths) <= driver_limit:
@@ -272,6 +275,12 @@ def data_file() -> SparkColumn:
     return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
+def latest_rows(df: DataFrame, keys: list[str], order: list[SparkColumn]) -> DataFrame:
+    """The row of each key that ``order`` puts last; a busy key sends one row a task."""
+    best = F.max_by(F.struct(*(F.col(f"`{c}`") for c in df.columns)), F.struct(*order)).alias("_row")
+    return df.groupBy(*(F.col(k).alias(f"_key_{k}") for k in keys)).agg(best).select("_row.*")
+
+
 class LakeTable:
     """A versioned table rooted at ``root``; one writer at a time."""
 
@@ -325,7 +334,7 @@ class LakeTable:
                clock: Callable[[], dt.datetime] | None = None) -> "LakeTable":
         """Open the table at ``root``, creating it (empty, version 1 on main) when missing."""
         table = cls(spark, root, clock)
-        if table._entries:
+        if table.exists():
             return table
         sch = Schema.from_struct(schema)
         spec = Spec(1, tuple((sch.column(p.source).id, p.transform) for p in partition_by))
@@ -334,7 +343,7 @@ class LakeTable:
             table._row(kind="schema", schema_id=sch.schema_id, meta=sch.to_json(), committed_at=at),
             table._row(kind="spec", spec_id=spec.spec_id, meta=spec.to_json(), committed_at=at),
             table._row(kind="properties", meta=json.dumps(properties or {}), committed_at=at),
-            table._row(kind="snapshot", version=1, parent=None, ref=MAIN, action="create",
+            table._row(kind="snapshot", version=table._next_version(), parent=None, ref=MAIN, action="create",
                        schema_id=sch.schema_id, spec_id=spec.spec_id, added=[], removed=[],
                        committed_at=at),
         ]
@@ -342,11 +351,30 @@ class LakeTable:
         return table
 
     def exists(self) -> bool:
-        return bool(self._entries)
+        return self.schema is not None
+
+    def drop(self) -> int:
+        """End the table with all its versions; a missing table is no error. Returns the number of data files deleted.
+
+        Nothing written before can be read afterwards, also not through a new
+        table at the same place. Data files of earlier runs are left to the
+        storage's own clean-up.
+        """
+        if not self.exists():
+            return 0
+        files = sorted({f["path"] for v in self.snapshots for f in self.live_files(v)})
+        self._commit([self._row(kind="drop")])
+        return _delete_files(self.spark, files)
 
     # ------------------------------------------------------------------ state
     def _rebuild(self) -> None:
         """Derive the table state from the whole log (when a table is opened)."""
+        self._max_version = 0  # version ids are not used again after a drop
+        self._forget()
+        for e in self._entries:
+            self._apply(e)
+
+    def _forget(self) -> None:
         self.schemas: dict[int, Schema] = {}
         self.specs: dict[int, Spec] = {}
         self.properties: dict[str, str] = {}
@@ -360,10 +388,7 @@ class LakeTable:
         self.batch_keys: set[str] = set()
         self.schema = None
         self.spec = None
-        self._max_version = 0
         self._live_cache: dict[int, dict[str, dict]] = {}
-        for e in self._entries:
-            self._apply(e)
 
     def _apply(self, e: dict) -> None:
         """Fold one log row into the table state; commits apply only their own rows."""
@@ -397,6 +422,8 @@ class LakeTable:
                 self.expired.add(v)
                 self.snapshots.pop(v, None)
             self._live_cache.clear()
+        elif kind == "drop":
+            self._forget()
 
     def _move(self, ref: str, version: int | None, action: str, e: dict) -> None:
         self.moves.append({"ref": ref, "version": version, "action": action,
@@ -660,15 +687,17 @@ class LakeTable:
             pcols.append(name)
             source = by_id[source_id]
             df = df.withColumn(name, _derive(F.col(f"`{source.name}`"), transform, source.dtype))
-        if writers:
-            df = df.repartition(writers, *pcols) if pcols else df.repartition(writers)
+        if writers and not pcols:
+            df = df.repartition(writers)
         elif pcols:
             # Cluster rows by partition so each writer opens few files; AQE
             # splits a hot partition over several writers instead of one. At
             # least one writer per core, so small writes of many partitions
             # are not funnelled through a single task.
             df = df.hint("rebalance", self.spark.sparkContext.defaultParallelism, *pcols)
-        out = f"{self._data_dir}/{uuid.uuid4().hex}"
+        name = uuid.uuid4().hex
+        _WRITTEN.add(name)
+        out = f"{self._data_dir}/{name}"
         writer = df.write.mode("errorifexists")
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", str(int(max_records_per_file)))
@@ -873,6 +902,28 @@ class LakeTable:
         added = self._write_files(self._checked(new))
         return self._snapshot(added, [f["path"] for f in files], "overwrite", branch, stage_id)
 
+    def merge_latest(self, df: DataFrame, keys: list[str], order: list[SparkColumn], batch_key: str | None = None) -> int | None:
+        """Keep one row for each key (NULL equals NULL): the one that ``order`` puts last, of the table's and ``df``'s rows.
+
+        Only files holding one of the keys are rewritten. ``order`` must leave
+        no ties; then the result does not depend on how rows arrive in
+        batches. Skips (returns None) a batch_key already committed.
+        """
+        if batch_key is not None and batch_key in self.batch_keys:
+            return None
+        new = latest_rows(self.conform(df), keys, order)
+        files = self.live_files(self.head())
+        if files:
+            rows, wanted = self._read_files(files, self.schema, with_file=True), new.select(*(F.col(k).alias(f"_new_{k}") for k in keys))
+            same = F.lit(True)
+            for k in keys:
+                same = same & rows[k].eqNullSafe(wanted[f"_new_{k}"])
+            hit = {r["_file"] for r in rows.join(wanted, same, "left_semi").select("_file").distinct().collect()}
+            files = [f for f in files if f["path"] in hit]
+        if files:
+            new = latest_rows(self._read_files(files, self.schema).unionByName(new), keys, order)
+        return self._snapshot(self._write_files(self._checked(new)), [f["path"] for f in files], "overwrite", MAIN, None, batch_key)
+
     # ------------------------------------------------------------------ schema and layout
     def _evolve(self, new: Schema) -> int:
         """Record a new schema and a version with the same files."""
@@ -1007,20 +1058,30 @@ class LakeTable:
         kept = set(self.refs.values())
         kept.update(self.ancestors(self.head(MAIN))[:max(1, retain_last)])
         kept.update(v for v, e in self.snapshots.items() if _as_utc(e["committed_at"]) >= cutoff)
-        expired = sorted(set(self.snapshots) - kept)
+        return self.drop_versions(set(self.snapshots) - kept, driver_delete_limit)
+
+    def drop_versions(self, versions: Iterable[int], driver_delete_limit: int = DRIVER_DELETE_LIMIT) -> dict:
+        """Remove versions that no ref points to, and the data files that only they use.
+
+        Files written by earlier runs are not deleted but listed in
+        ``left_paths``, for the storage's own clean-up.
+        """
+        expired = sorted(versions)
+        if held := set(expired) & set(self.refs.values()):
+            raise ValueError(f"versions {sorted(held)} are the heads of branches or tags")
+        kept = set(self.snapshots) - set(expired)
         keep_paths = {f["path"] for v in kept for f in self.live_files(v)}
         drop_paths = sorted({f["path"] for v in expired for f in self.live_files(v)} - keep_paths)
         bases = []
         for v in sorted(kept):
             parent = self.snapshots[v]["parent"]
-            if parent in expired or (parent is not None and parent not in self.snapshots):
+            if v not in self.bases and parent is not None and (parent in expired or parent not in self.snapshots):
                 bases.append(self._row(kind="base", version=v, added=self.live_files(v)))
-        rows = bases + [self._row(kind="expire", meta=json.dumps(expired))]
-        self._commit(rows)
-        own = [p for p in drop_paths if f"{self._data_dir}/" in p or p.startswith(self._data_dir)]
+        self._commit(bases + [self._row(kind="expire", meta=json.dumps(expired))])
+        own = [p for p in drop_paths if p.startswith(self._data_dir) or f"{self._data_dir}/" in p]
         deleted = _delete_files(self.spark, own, driver_delete_limit)
-        return {"expired_versions": len(expired), "kept_versions": len(kept), "deleted_files": deleted,
-                "deleted_paths": drop_paths}
+        return {"expired_versions": len(expired), "kept_versions": len(kept), "deleted_files": deleted, "deleted_paths": drop_paths,
+                "left_paths": [p for p in drop_paths if _WRITTEN.isdisjoint(p.split("/"))]}
 
     # ------------------------------------------------------------------ reports
     def snapshots_report(self) -> DataFrame:

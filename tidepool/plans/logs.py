@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.lake.table import LakeTable, PartitionField
+from tidepool.lake.upkeep import remove_orphan_files
 from tidepool.schemas import LOG_SCHEMA
 from tidepool.session import new_work_dir
 from tidepool.sources.tables import read_table
 
 LOG_LAYOUT = [PartitionField("event_time", "hour"), PartitionField("level", "identity")]
+FIRST_RECORDS = [("info", "Just letting you know!"), ("warning", "You probably should not do this!"), ("error", "This was a fatal application error!")]
 
 
 def app_logs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,6 +47,24 @@ def log_table(spark: SparkSession, base_dir: str) -> LakeTable:
     return table
 
 
+def remove_orphan_log_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the log records a second time without committing them, as a job that died would, and clean up after it."""
+    table = log_table(spark, base_dir)
+    table.write_files(app_logs(spark, base_dir).where(violation().isNull()))
+    return remove_orphan_files(table)
+
+
+def logs_table_rebuild(spark: SparkSession, base_dir: str, today: dt.datetime = dt.datetime(2024, 3, 31, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Drop the log table, create it anew and load three literal rows and the accepted records."""
+    old = log_table(spark, base_dir)
+    old.drop()
+    table = LakeTable.create(spark, old.root, LOG_SCHEMA, LOG_LAYOUT)
+    stack = ["stack trace line 1", "stack trace line 2", "stack trace line 3"]
+    table.append(spark.createDataFrame([(level, today, message, stack) for level, message in FIRST_RECORDS], LOG_SCHEMA))
+    table.append(app_logs(spark, base_dir).where(violation().isNull()))
+    return table.read()
+
+
 def logs_hourly_level_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The accepted log rows read back from the hour-and-level table."""
     return log_table(spark, base_dir).read()
@@ -94,3 +116,6 @@ RECURRING_LOG_ERRORS_SQL = """
     SELECT regexp_replace(message, '[0-9]+', '#', 'g') AS pattern, regexp_replace(call_stack[1], ':[0-9]+\\z', '') AS location, count(*) AS records,
            count(DISTINCT CAST(event_time AS DATE)) AS days, min(event_time) AS first_seen, max(event_time) AS last_seen
     FROM app_logs WHERE level = 'error' GROUP BY 1, 2"""
+LOGS_TABLE_REBUILD_SQL = LOGS_HOURLY_LEVEL_TABLE_SQL + "".join(
+    f" UNION ALL SELECT '{level}', TIMESTAMPTZ '2024-03-31 00:00:00+00', '{message}', ['stack trace line 1', 'stack trace line 2', 'stack trace line 3']"
+    for level, message in FIRST_RECORDS)

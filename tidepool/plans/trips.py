@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from tidepool.functions.numeric import float_ratio, safe_ratio
 from tidepool.lake.table import TARGET_FILE_SIZE, LakeTable, PartitionField
+from tidepool.lake.upkeep import row_changes
 from tidepool.operators.ranking import value_quantiles
 from tidepool.operators.stats import (column_profile, finite, histogram, moments, stddev_band_filter,
                                       with_zscore, zscore_outlier_filter)
@@ -216,6 +217,12 @@ def taxi_cleanup_history(spark: SparkSession, base_dir: str) -> DataFrame:
         F.element_at("summary", "added-records").cast("long").alias("added_records"))
 
 
+def trips_cleanup_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows that the fare cleanup's deletes removed, with the delete that did it, for downstream copies to follow."""
+    table, report = cleaned_table(spark, base_dir)
+    return row_changes(table, report["updated_version"])
+
+
 def describe_trips_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Columns of the cleaned-up trips table: position, type and comment."""
     table, _ = cleaned_table(spark, base_dir)
