@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidepool.functions.clicks import decode_clicks
@@ -132,3 +133,32 @@ def test_kafka_columns_map_onto_the_topic_columns(spark):
     assert [(f.name, f.dataType) for f in mapped.schema.fields] == [(f.name, f.dataType) for f in MESSAGE_SCHEMA.fields]
     row = decode_clicks(mapped).first()
     assert (row.msg_offset, row.event) == (42, "view_item")
+
+
+def _topic_of_files(spark, path, groups):
+    # Made-up clicks for the test, one file for each group of (offset, user, broker time).
+    for i, group in enumerate(groups):
+        rows = spark.createDataFrame([(o, 0, "site-clicks", b"k", f'{{"user_id": "{u}", "event": "view_item"}}'.encode(), t) for o, u, t in group],
+                                     "msg_offset long, msg_partition int, topic string, key binary, value binary, t string")
+        rows.withColumn("msg_ts", F.to_timestamp("t")).drop("t").coalesce(1).write.mode("append").parquet(path)
+
+
+def test_a_backlog_is_committed_in_bounded_batches(spark, work_dir):
+    _topic_of_files(spark, f"{work_dir}/topic", [[(i, f"u{i}", "2024-03-01 00:00:00")] for i in range(4)])
+    table = click_table(spark, f"{work_dir}/clicks")
+    messages = stream_messages(spark, f"{work_dir}/topic", max_bytes_per_trigger=1)
+    run_to_end(start_click_ingest(messages, table, f"{work_dir}/checkpoint", trigger=ONCE))
+    assert len(table.batch_keys) == 4 and sorted(r.user_id for r in table.read().collect()) == ["u0", "u1", "u2", "u3"]
+
+
+def test_deduplication_fails_rather_than_lose_a_first_click(spark, work_dir):
+    for late, name in (("2024-03-09 00:00:00", "near"), ("2024-03-01 00:00:00", "far")):
+        _topic_of_files(spark, f"{work_dir}/{name}", [[(0, "a", "2024-03-10 00:00:00")], [(1, "b", "2024-03-10 00:00:01")], [(2, "c", late)]])
+        query = start_dedupe(stream_messages(spark, f"{work_dir}/{name}", max_files_per_trigger=1), f"{work_dir}/{name}-out", f"{work_dir}/{name}-checkpoint",
+                             trigger=ONCE)
+        if name == "near":
+            run_to_end(query)
+            assert spark.read.parquet(f"{work_dir}/near-out").count() == 3
+        else:
+            with pytest.raises(RuntimeError, match="1 rows came later"):
+                run_to_end(query)

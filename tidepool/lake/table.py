@@ -1140,3 +1140,11 @@ class LakeTable:
         """Columns of the current schema: position, name, type and comment."""
         rows = [(c.name, i + 1, c.dtype.simpleString(), c.comment) for i, c in enumerate(self.schema.columns)]
         return self.spark.createDataFrame(rows, "col_name string, position int, data_type string, comment string")
+
+    def describe_fully(self) -> DataFrame:
+        """Columns, partition layout and properties, one fact a row; position counts within each section."""
+        rows = [("column", i, c.name, c.dtype.simpleString(), not c.nullable, c.comment) for i, c in enumerate(self.schema.columns, 1)]
+        names = self.schema.by_id()
+        rows += [("partition", i, names[source].name, transform, None, None) for i, (source, transform) in enumerate(self.spec.fields, 1)]
+        rows += [("property", i, key, value, None, None) for i, (key, value) in enumerate(sorted(self.properties.items()), 1)]
+        return self.spark.createDataFrame(rows, "section string, position int, name string, value string, required boolean, comment string")

@@ -162,6 +162,20 @@ def route_trip_times(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.join(times, route).join(fares, route, "left").select(*route, "trips", "median_seconds", "p95_seconds", "median_fare")
 
 
+def trips_files_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per live data file and column of the day-partitioned table: NULLs and exact bounds as text, from one aggregate."""
+    table, _ = day_partitioned_load(spark, base_dir)
+    facts = []
+    for field in TRIP_SCHEMA.fields:
+        value = finite(F.col(field.name)) if isinstance(field.dataType, T.DoubleType) else F.col(field.name)
+        facts.append(F.struct(F.lit(field.name).alias("column_name"), F.count_if(F.col(field.name).isNull()).alias("null_count"),
+                              F.min(value).cast("string").alias("lower_bound"), F.max(value).cast("string").alias("upper_bound")))
+    files = table.read_with_file().groupBy(F.col("_file").alias("file_path")).agg(
+        F.to_date(F.min(PICKUP)).alias("pickup_day"), F.count("*").alias("record_count"), F.array(*facts).alias("facts"))
+    return files.select("*", F.inline("facts")).select("file_path", "column_name", "pickup_day", F.lit("PARQUET").alias("file_format"),
+                                                       "record_count", "null_count", "lower_bound", "upper_bound")
+
+
 # ---------------------------------------------------------------- schema evolution and changes
 def fare_cleanup(table: LakeTable) -> dict:
     """Evolve the schema, set fare per distance unit and delete long, pricey or ratio-less trips.
@@ -330,7 +344,7 @@ def taxi_layout_evolution(spark: SparkSession, base_dir: str) -> DataFrame:
     report = table.partitions_report()
     return report.select(
         F.to_timestamp(F.element_at("partition", key), "yyyy-MM-dd-HH").alias("partition_hour"),
-        F.lit("hour").alias("layout"), "record_count", "file_count")
+        "layout", "record_count", "file_count")
 
 
 # ---------------------------------------------------------------- file sizing and maintenance

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tidepool.schemas import MESSAGE_SCHEMA
 
+# What a cluster of a few dozen cores takes in within seconds; raise both with its size.
+BATCH_BYTES = 1 << 30
+BATCH_OFFSETS = 10_000_000
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 
 
@@ -31,22 +34,30 @@ def _stream_path(path: str) -> str:
     return path
 
 
-def stream_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a topic dump from its earliest file, oldest files first."""
+def stream_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                    max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    """Stream a topic dump from its earliest file, oldest files first.
+
+    A backlog arrives in batches of about ``max_bytes_per_trigger``, or of so
+    many files if their number is given. A batch holds one file at least.
+    """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(_stream_path(path))
 
 
 def kafka_options(bootstrap_servers: str, topic: str, group_id: str | None = None,
-                  starting_offsets: str = "earliest") -> dict[str, str]:
+                  starting_offsets: str = "earliest", max_offsets_per_trigger: int = BATCH_OFFSETS) -> dict[str, str]:
     """Options of a Kafka source that reads ``topic`` from its start."""
     options = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
         "failOnDataLoss": "true",
+        "maxOffsetsPerTrigger": str(max_offsets_per_trigger),
     }
     if group_id:
         options["kafka.group.id"] = group_id
