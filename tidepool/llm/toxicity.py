@@ -68,14 +68,29 @@ def _choose_features(toxic: list[set], unlabelled: list[set]) -> list[bytes]:
     return sorted(strength, key=lambda f: (-strength[f], f))[:FEATURES]
 
 
-def _fit(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 300) -> tuple[np.ndarray, float]:
+class _Present(NamedTuple):
+    """Which features each text has: a text and a feature for each presence."""
+
+    count: int
+    text: np.ndarray
+    feature: np.ndarray
+
+    @classmethod
+    def of(cls, rows: list[np.ndarray]) -> "_Present":
+        return cls(len(rows), np.repeat(np.arange(len(rows)), [*map(len, rows)]), np.concatenate(rows))
+
+    def sums(self, weights: np.ndarray) -> np.ndarray:
+        """The summed weights of each text's features."""
+        return np.bincount(self.text, weights[self.feature], self.count)
+
+
+def _fit(toxic: _Present, unlabelled: _Present, size: int, prior: float, steps: int = 300) -> tuple[np.ndarray, float]:
     """Adam on the non-negative positive-unlabelled risk with the sigmoid loss."""
-    size = toxic.shape[1]
     theta, first, second = np.zeros(size + 1), np.zeros(size + 1), np.zeros(size + 1)
     theta[-1] = np.log(prior / (1 - prior))
-    grad = lambda x, slope: np.append(x.T @ slope, slope.sum()) / len(x)
+    grad = lambda x, slope: np.append(np.bincount(x.feature, slope[x.text], size), slope.sum()) / x.count
     for step in range(1, steps + 1):
-        p, u = sigmoid(toxic @ theta[:-1] + theta[-1]), sigmoid(unlabelled @ theta[:-1] + theta[-1])
+        p, u = sigmoid(toxic.sums(theta[:-1]) + theta[-1]), sigmoid(unlabelled.sums(theta[:-1]) + theta[-1])
         # Loss of calling x toxic is 1 - score for a toxic text and score for a harmless one.
         harmless = u.mean() - prior * p.mean()
         gradient = grad(unlabelled, u * (1 - u)) - prior * grad(toxic, p * (1 - p))
@@ -99,14 +114,14 @@ def train(toxic: list[bytes], unlabelled: list[bytes], prior: float) -> Toxicity
     chosen = _choose_features(toxic, unlabelled)
     features = {f: n for n, f in enumerate(chosen)}
 
-    def matrix(rows: list[set]) -> np.ndarray:
-        out = np.zeros((len(rows), len(features)), np.float32)
-        for row, own in zip(out, rows):
-            row[[features[f] for f in features.keys() & own]] = 1
-        return out
+    def present(rows: list[set]) -> list[np.ndarray]:
+        return [np.array([features[f] for f in features.keys() & own], np.int64) for own in rows]
 
-    positive, rest = matrix(toxic), matrix(unlabelled)
-    fits = [_fit(positive, rest[rng.random(len(rest)) < 0.7] if len(rest) > 50 else rest, prior) for _ in range(CLASSIFIERS)]
+    positive, rest = _Present.of(present(toxic)), present(unlabelled)
+    fits = []
+    for _ in range(CLASSIFIERS):
+        drawn = [row for row, use in zip(rest, rng.random(len(rest)) < 0.7) if use] if len(rest) > 50 else rest
+        fits.append(_fit(positive, _Present.of(drawn), len(features), prior))
     return ToxicityModel(features, np.stack([w for w, _ in fits], axis=1), np.array([b for _, b in fits]))
 
 
