@@ -11,7 +11,9 @@ still hold several components are searched in full: shingles are hashed into
 groups, the group counts are points of an R-tree, and the sum of coordinate
 minima bounds how many shingles two points can share. Whether the counts of many
 finer groups are odd or even bounds how many they do not share. Surviving pairs
-are verified on their whole sets.
+are verified on their whole sets. A first search offers only each member's
+likeliest partner, which joins most of what belongs together; the second offers
+every pair of the components then left.
 """
 
 from __future__ import annotations
@@ -144,10 +146,13 @@ def _bits(odd: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(odd.to_pylist()), np.uint64).reshape(-1, FINE_GROUPS // 64)
 
 
+def _differing(odd_a: np.ndarray, odd_b: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(odd_a ^ odd_b).sum(axis=-1, dtype=np.int64)
+
+
 def few_differ(odd_a: np.ndarray, sizes_a: np.ndarray, odd_b: np.ndarray, sizes_b: np.ndarray) -> np.ndarray:
     """Whether two sets may be similar enough: each differing bit stands for a shingle that one of them lacks."""
-    differ = np.bitwise_count(odd_a ^ odd_b).sum(axis=-1, dtype=np.int64)
-    return (100 + PERCENT) * differ <= (100 - PERCENT) * (sizes_a + sizes_b)
+    return (100 + PERCENT) * _differing(odd_a, odd_b) <= (100 - PERCENT) * (sizes_a + sizes_b)
 
 
 def _blocks(docs: DataFrame, commonness: np.ndarray) -> DataFrame:
@@ -193,8 +198,8 @@ class CountTree:
         return self.order[at]
 
 
-def _search_tile(tile: pa.Table) -> pa.Table:
-    """Pairs of a tile's members in different components that the tree cannot rule out."""
+def _search_tile(tile: pa.Table, likeliest: bool) -> pa.Table:
+    """Pairs of a tile's members in different components that the tree cannot rule out; if ``likeliest``, one for each member at most."""
     vectors = np.frombuffer(b"".join(tile["vector"].to_pylist()), "<u4").reshape(-1, GROUPS)
     odd, long_odd = _bits(tile["odd"]), tile["long_odd"].to_pylist()
     node, size, component, part = (tile[c].to_numpy() for c in ("node", "n", "component", "part"))
@@ -205,13 +210,15 @@ def _search_tile(tile: pa.Table) -> pa.Table:
         near = near[component[near] != component[i]]
         near = near[few_differ(odd[near], size[near], odd[i], size[i])]
         near = near[[long_few_differ(long_odd[i], size[i], long_odd[j], size[j]) for j in near]] if long_odd[i] else near
+        if likeliest and len(near):
+            near = near[[np.argmin(_differing(odd[near], odd[i]) / (size[near] + size[i]))]]
         pairs.append(np.stack([np.minimum(node[near], node[i]), np.maximum(node[near], node[i])]))
     a, b = np.unique(np.concatenate(pairs, axis=1), axis=1)
     return pa.table({"a": a, "b": b})
 
 
-def _tree_pairs(blocks: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
-    """Candidate pairs from the blocks that hold more than one component.
+def _tree_pairs(blocks: DataFrame, nodes: DataFrame, components: DataFrame, likeliest: bool) -> DataFrame:
+    """Candidate pairs from the blocks that hold more than one component: all, or each member's likeliest.
 
     A large block is cut into parts, and each pair of parts is a tile of its own.
     """
@@ -224,7 +231,7 @@ def _tree_pairs(blocks: DataFrame, nodes: DataFrame, components: DataFrame) -> D
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
              .withColumn("x", F.least("part", "other")).withColumn("y", F.greatest("part", "other")))
     # A tile of two parts whose rows all fall in one has no pair that the part's own tile lacks.
-    return tiles.groupBy("key", "x", "y").applyInArrow(_search_tile, "a long, b long").distinct()
+    return tiles.groupBy("key", "x", "y").applyInArrow(lambda tile: _search_tile(tile, likeliest), "a long, b long").distinct()
 
 
 def may_match(vectors_a: np.ndarray, sizes_a: np.ndarray, vectors_b: np.ndarray, sizes_b: np.ndarray) -> np.ndarray:
@@ -293,9 +300,11 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     blocks = stored(_blocks(docs, commonness), "shingle-blocks")
     links = _verified(_end_pairs(blocks, nodes), docs, nodes)
     components = stored(connected_components(links), "components")
-    more = _verified(_tree_pairs(blocks, nodes, components), docs, nodes)
-    if not more.isEmpty():
-        components = connected_components(links.unionAll(more))
+    for likeliest in (True, False):
+        more = _verified(_tree_pairs(blocks, nodes, components, likeliest), docs, nodes)
+        if not more.isEmpty():
+            joined = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            components = stored(connected_components(joined.unionAll(more)), "components")
     grouped = nodes.select("node", "least_id").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"))
     named = grouped.join(least, "component").select("node", "component_id")
