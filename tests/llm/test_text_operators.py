@@ -49,6 +49,30 @@ def test_license_phrases_and_misspelt_notices(docs):
     assert rows[0].n_words == 0 and rows[0].first_word is None
 
 
+def test_words_that_decide_a_license_allow_no_edit():
+    patterns = [licenses._Pattern(*notice) for notice in licenses.FUZZY_NOTICES]
+    labels = lambda text: [n.label for n in licenses.find_notices(b" %s " % b" ".join(licenses.words_of(text)), patterns)]
+    for text in (b"Apache License, Version 1", b"Apache License, Version 1.2", b"GNU General Public License version 1",
+                 b"licensed under cc by nd", b"under the bit license"):
+        assert labels(text) == []
+    assert labels(b"Apach License version 2; apache licence, version 2.0") == ["apache-2"]
+    assert labels(b"GNU General Publik License, version 2. Creative Commons Attribution Share-Alike") == ["cc-by-sa", "gpl-2"]
+
+
+def test_every_letter_has_its_own_vector():
+    letters = language.letter_vectors(np.array([ord(c) for c in "\0aeo\u00f6\u00e9\u00f1\u00e4\u4e2d\u6587"])).astype(int)
+    alike = letters @ letters.T / language.DIMENSIONS - np.eye(len(letters))
+    assert np.abs(alike).max() < 0.25
+    assert language.text_vector("1, 2") is None and not np.allclose(language.text_vector("\u00f6"), language.text_vector("\u00e9"))
+
+
+def test_languages_of_held_out_documents(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    known = spark.read.parquet(f"{base}/documents.parquet").where("lang is not null").select("doc_id", "lang")
+    rows = language.document_languages(spark, base).where("held_out").join(known, "doc_id").collect()
+    assert np.mean([r.lang == r.lang_pred for r in rows]) >= 0.95
+
+
 def test_counts_of_the_quality_rules(docs):
     rows = {r.doc_id: r for r in rules.apply_rules(docs, None).collect()}
     assert (rows[8].n_words, rows[8].n_repeat_words, rows[8].kept) == (40000, 40000, False)

@@ -1,6 +1,6 @@
 """Language identification with hyperdimensional letter profiles.
 
-Every letter has a random vector of +1 and -1. The vectors of three letters in
+Every letter has a random vector of +1 and -1, drawn by its code point. The vectors of three letters in
 a row, permuted by their place, are bound by multiplication into a trigram
 vector; a text's vector bundles its trigrams. A language's prototype bundles
 sample texts of that language, and a text gets the language of the prototype
@@ -16,42 +16,45 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.texts import batch_udf, held_out, training_texts, utf8
+from tidepool.llm.texts import batch_udf, held_out, mix, training_texts, utf8
 from tidepool.sources.tables import read_table
 
 DIMENSIONS = 512
-SLOTS = 40  # a gap, the letters a-z, and 13 shared by all other letters
+TRIGRAMS_AT_A_TIME = 4096  # bound at once, so a long text with many letters needs little memory
 SAMPLE_PER_LANGUAGE = 1500
 NO_LETTERS = "und"
 
 
 @lru_cache(maxsize=1)
-def _slots() -> np.ndarray:
-    """The slot of every code point; 0 for all that is no letter."""
-    points = np.arange(0x110000)
-    letter = np.fromiter((chr(p).isalpha() for p in range(0x110000)), bool, 0x110000)
-    slots = np.where(letter, 27 + points % (SLOTS - 27), 0).astype(np.uint8)
-    slots[97:123] = np.arange(1, 27)
-    return slots
+def _letters() -> np.ndarray:
+    """Which code points are letters."""
+    return np.fromiter((chr(p).isalpha() for p in range(0x110000)), bool, 0x110000)
 
 
-@lru_cache(maxsize=1)
-def _trigram_vectors() -> np.ndarray:
-    """One vector for every trigram of slots; 33 MB."""
-    letters = np.random.default_rng(7).choice(np.array([-1, 1], np.int8), size=(SLOTS, DIMENSIONS))
-    first, second = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
-    return (first[:, None, None] * second[None, :, None] * letters[None, None, :]).reshape(-1, DIMENSIONS)
+def letter_vectors(points: np.ndarray) -> np.ndarray:
+    """A row of +1 and -1 for each code point; 0 stands for a gap between words."""
+    words = DIMENSIONS // 64
+    seeds = points.astype(np.uint64)[:, None] * np.uint64(words) + np.arange(1, words + 1, dtype=np.uint64)
+    return np.unpackbits(mix(mix(seeds)).astype("<u8").view(np.uint8), axis=1).astype(np.int8) * 2 - 1
 
 
 def text_vector(text: str) -> np.ndarray | None:
     """The bundle of a text's trigrams, each weighted by the root of its count; None without a letter."""
-    slots = _slots()[np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)]
-    slots = np.concatenate(([0], slots, [0])).astype(np.int32)
-    slots = slots[np.concatenate(([True], (slots[1:] != 0) | (slots[:-1] != 0)))]
-    if not slots.any():
+    points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
+    points = np.concatenate(([0], np.where(_letters()[points], points, 0), [0])).astype(np.int64)
+    points = points[np.concatenate(([True], (points[1:] != 0) | (points[:-1] != 0)))]
+    if not points.any():
         return None
-    codes, counts = np.unique((slots[:-2] * SLOTS + slots[1:-1]) * SLOTS + slots[2:], return_counts=True)
-    vector = np.sqrt(counts, dtype=np.float32) @ _trigram_vectors()[codes].astype(np.float32)
+    codes, counts = np.unique(points[:-2] << 42 | points[1:-1] << 21 | points[2:], return_counts=True)
+    places = np.stack([codes >> 42, codes >> 21 & 0x1FFFFF, codes & 0x1FFFFF])
+    used = np.unique(places)
+    own = letter_vectors(used)
+    first, second = np.roll(own, 2, axis=1), np.roll(own, 1, axis=1)
+    a, b, c = np.searchsorted(used, places)
+    weights, vector = np.sqrt(counts, dtype=np.float32), np.zeros(DIMENSIONS, np.float32)
+    for at in range(0, len(codes), TRIGRAMS_AT_A_TIME):
+        part = slice(at, at + TRIGRAMS_AT_A_TIME)
+        vector += weights[part] @ (first[a[part]] * second[b[part]] * own[c[part]]).astype(np.float32)
     return vector / max(np.linalg.norm(vector), 1e-9)
 
 
@@ -77,7 +80,8 @@ def predict_languages(docs: DataFrame, languages: list[str], prototypes: np.ndar
     """The best language of each whole text and its cosine.
 
     A null text, one without a letter, or having no prototypes gives ``und``
-    with score 0. Returns doc_id, held_out, lang_pred, score.
+    with score 0. Repeated rows each have their row, an empty table gives none,
+    and other columns are ignored. Returns doc_id, held_out, lang_pred, score.
     """
     kind = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 

@@ -3,7 +3,8 @@
 A notice may differ from its phrase by a number of edits k. Cut into k + 1
 seeds, the phrase has at least one seed left untouched, so an exact search for
 the seeds finds every place worth a look; a bounded-error match then settles
-each place and reports its span.
+each place and reports its span. Words that tell one license from another, and
+all numbers, must stand in the match without an edit.
 """
 
 from __future__ import annotations
@@ -24,18 +25,18 @@ EXACT_PHRASES = [
     ("apache-2", "apache license version 2"),
     ("cc-by-nc", "cc by nc"),
 ]
-# Notices searched with errors: label, words and the edits allowed.
+# Notices searched with errors: label, words, the edits allowed, and the words that allow none.
 FUZZY_NOTICES = [
-    ("mit", "under the mit license", 2),
-    ("apache-2", "apache license version 2", 2),
-    ("cc-by-nc", "licensed under cc by nc", 2),
-    ("gpl-3", "gnu general public license version 3", 3),
-    ("gpl-2", "gnu general public license version 2", 3),
-    ("lgpl", "gnu lesser general public license", 3),
-    ("mpl-2", "mozilla public license version 2", 3),
-    ("bsd", "redistribution and use in source and binary forms", 4),
-    ("cc-by-sa", "creative commons attribution sharealike", 3),
-    ("cc0", "creative commons zero public domain", 3),
+    ("mit", "under the mit license", 2, "mit"),
+    ("apache-2", "apache license version 2", 2, "apache"),
+    ("cc-by-nc", "licensed under cc by nc", 2, "cc by nc"),
+    ("gpl-3", "gnu general public license version 3", 3, "gnu"),
+    ("gpl-2", "gnu general public license version 2", 3, "gnu"),
+    ("lgpl", "gnu lesser general public license", 3, "gnu lesser"),
+    ("mpl-2", "mozilla public license version 2", 3, "mozilla"),
+    ("bsd", "redistribution and use in source and binary forms", 4, ""),
+    ("cc-by-sa", "creative commons attribution sharealike", 3, ""),
+    ("cc0", "creative commons zero public domain", 3, "zero"),
 ]
 # Words are runs of digits, letters a-z and non-ASCII bytes; all else separates them.
 _SEPARATE = bytes(b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -50,9 +51,10 @@ class Notice(NamedTuple):
 
 
 class _Pattern:
-    def __init__(self, label: str, words: str, errors: int):
+    def __init__(self, label: str, words: str, errors: int, exact: str):
         phrase = f" {words} ".encode()
         self.label, self.length, self.errors = label, len(words), errors
+        self.exact, self.numbers = set(exact.encode().split()), [w for w in words.encode().split() if w.isdigit()]
         step = -(-len(phrase) // (errors + 1))
         self.seeds = [(phrase[at:at + step], at) for at in range(0, len(phrase), step)]
         # Spaces at both ends hold a match to whole words; edits fall inside.
@@ -69,10 +71,14 @@ class _Pattern:
             begin = max(0, place - self.errors - 1)
             hit = self.match.search(text, begin, min(len(text), place + self.length + 2 * self.errors + 3))
             if hit:
-                found[hit.span()] = sum(hit.fuzzy_counts)
                 settled = hit.start()
+                if self._decided_by(hit.group().split()):
+                    found[hit.span()] = sum(hit.fuzzy_counts)
         return found
 
+    def _decided_by(self, words: list[bytes]) -> bool:
+        return self.exact.issubset(words) and [w for w in words if w.isdigit()] == self.numbers
+
 
 def _places(text: bytes, part: bytes, offset: int = 0):
     at = text.find(part)
@@ -142,7 +148,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     ``base_labels``; ``labels`` adds those of notices found with errors, which
     ``notices`` lists with their word spans and edits. ``score`` is the best
     match's similarity, 1 for an exact phrase and 0 without any. A null text
-    counts as empty: no words, no labels, null positions.
+    counts as empty: no words, no labels, null positions. Repeated rows each
+    have their row, an empty table gives none, and other columns are ignored.
     """
     found = batch_udf(_TYPE, _scan)(utf8("text"))
     return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
