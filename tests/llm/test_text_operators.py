@@ -32,6 +32,24 @@ def test_exact_copies(docs):
     assert kept.columns == docs.columns and kept.count() == len(ODD) - 3
 
 
+def test_copies_equal_a_plain_count_over_several_filters(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "FILTER_BITS", 1 << 14)  # four ranges
+    # Made-up texts: one with a third of all rows, pairs that differ in case, and single ones.
+    texts = {i: "Hot" if i % 3 == 0 else f"Pair {i // 7}" if i % 7 < 2 else f"single {i}" for i in range(4000)}
+    docs = spark.createDataFrame([(i, t.upper() if i % 2 else t) for i, t in texts.items()], "doc_id long, text string")
+    sizes, last = Counter(texts.values()), {t: i for i, t in texts.items()}
+    rows = exact_dedup.mark_duplicates(docs).collect()
+    assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in rows} == {i: (last[t], sizes[t], last[t] == i) for i, t in texts.items()}
+    assert len(rows) == len(texts)
+    assert sorted(r.doc_id for r in exact_dedup.drop_duplicates(docs).collect()) == sorted(last.values())
+
+
+def test_only_rows_that_may_be_copies_are_marked(spark):
+    digests = spark.range(50_000).select(exact_dedup.text_digest(F.col("id").cast("string").cast("binary")).alias("digest"))
+    assert exact_dedup._with_repeated(digests, 50_000).where("repeated").count() < 500
+    assert exact_dedup._with_repeated(digests.unionAll(digests), 100_000).where("not repeated").count() == 0
+
+
 def test_pieces_equal_those_of_the_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], sentencepieces.MODEL_FILE)
     library = sentencepiece.SentencePieceProcessor(model_file=path)

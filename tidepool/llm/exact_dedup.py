@@ -3,14 +3,16 @@
 The first pass over the texts' digests marks filter positions hit once and
 positions hit again. A text can only have a copy when every position of its
 digest was hit again; in the second pass those rows alone are grouped by
-digest, and all others pass straight through. A filter too small for its input
-only lets more unique rows into the shuffle; the result is the same.
+digest, and all others pass straight through. Digests are split into as many
+ranges as keep each range's filter small enough to broadcast, and rows are filed
+by range, so the filters work alike at every size and each row is read once.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +22,11 @@ from pyspark.sql import functions as F
 from tidepool.llm.texts import batch_udf, stored, utf8
 from tidepool.sources.tables import read_table
 
-BITS_PER_TEXT = 24
-MAX_FILTER_BITS = 1 << 29  # 64 MiB: the most that is broadcast, whatever the input's size
+BITS_PER_TEXT = 12  # lets at most one unique row in a hundred into the shuffle
+FILTER_BITS = 1 << 29  # of a range at most; 64 MiB are broadcast
 SEGMENT_BITS = 1 << 19
 PROBES = 4
+HOT_GROUPS = 1000  # the most groups that can each hold over a thousandth of all rows
 
 
 def text_digest(texts: Column) -> Column:
@@ -42,54 +45,54 @@ def _positions(digests: list[bytes], bits: int) -> np.ndarray:
 
 
 def _mark(bits: int):
-    """Per task: the segments of its own two filters, positions hit and positions hit again."""
+    """For each batch, the filter positions it hits and those it hits again, in segments of the filter."""
+    size = min(bits, SEGMENT_BITS)
+
+    def parts(at: np.ndarray) -> list[bytes]:
+        return [part.tobytes() for part in np.split((at % size).astype("<u4"), np.searchsorted(at, np.arange(size, bits, size)))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hit, again = np.zeros(bits, bool), np.zeros(bits, bool)
         for batch in batches:
             if batch.num_rows:
                 at, counts = np.unique(_positions(batch.column(0).to_pylist(), bits), return_counts=True)
-                again[at] |= hit[at] | (counts > 1)
+                rows = [(k, hit, again) for k, (hit, again) in enumerate(zip(parts(at), parts(at[counts > 1]))) if hit]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))],
+                                                 ["segment", "hit", "again"])
+
+    return run
+
+
+def _merge(size: int):
+    """Positions hit again, by one batch or by two, as one bit each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for batch in batches:
+            for segment, *places in zip(*(column.to_pylist() for column in batch.columns)):
+                at, twice = (np.frombuffer(p, "<u4") for p in places)
+                if segment not in merged:
+                    merged[segment] = np.zeros(size, bool), np.zeros(size, bool)
+                hit, again = merged[segment]
+                again[at] |= hit[at]
+                again[twice] = True
                 hit[at] = True
-        size = min(bits, SEGMENT_BITS)
-        for k in np.flatnonzero(hit.reshape(-1, size).any(axis=1)):
-            own = slice(k * size, (k + 1) * size)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([k], pa.int32()), pa.array([np.packbits(hit[own]).tobytes()], pa.binary()),
-                 pa.array([np.packbits(again[own]).tobytes()], pa.binary())], ["segment", "hit", "again"])
+        for segment, (_, again) in merged.items():
+            yield pa.RecordBatch.from_arrays([pa.array([segment], pa.int32()), pa.array([np.packbits(again).tobytes()], pa.binary())],
+                                             ["segment", "again"])
 
     return run
 
 
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union of the tasks' filters: hit by two tasks counts as hit again."""
-    merged: dict[int, list[np.ndarray]] = {}
-    for batch in batches:
-        for row in batch.to_pylist():
-            hit, again = (np.frombuffer(row[c], np.uint8) for c in ("hit", "again"))
-            if row["segment"] in merged:
-                old = merged[row["segment"]]
-                merged[row["segment"]] = [old[0] | hit, old[1] | again | (old[0] & hit)]
-            else:
-                merged[row["segment"]] = [hit, again]
-    for segment, (_, again) in merged.items():
-        yield pa.RecordBatch.from_arrays([pa.array([segment], pa.int32()), pa.array([again.tobytes()], pa.binary())],
-                                         ["segment", "again"])
-
-
-def repeated_filter(digests: DataFrame, column: str = "digest"):
-    """A column function that is false only for digests that occur once in ``digests``."""
-    spark = digests.sparkSession
-    rows = digests.count()
-    bits = min(MAX_FILTER_BITS, max(1 << 16, 1 << (rows * BITS_PER_TEXT).bit_length()))
-    segments = max(1, bits // SEGMENT_BITS)
-    merged = (digests.select(column).mapInArrow(_mark(bits), "segment int, hit binary, again binary")
-              .repartition(min(segments, 256), "segment").mapInArrow(_merge, "segment int, again binary").toArrow())
-    size = min(bits, SEGMENT_BITS) // 8
-    again = np.zeros(bits // 8, np.uint8)
+def repeated_filter(digests: DataFrame, rows: int):
+    """A column function that is false only for digests that occur once in the column ``digest`` of about ``rows`` rows."""
+    bits = min(FILTER_BITS, max(1 << 16, 1 << (rows * BITS_PER_TEXT).bit_length()))
+    size = min(bits, SEGMENT_BITS)
+    merged = (digests.select("digest").mapInArrow(_mark(bits), "segment int, hit binary, again binary")
+              .repartition(min(bits // size, 256), "segment").mapInArrow(_merge(size), "segment int, again binary").toArrow())
+    again = np.zeros((bits // size, size // 8), np.uint8)
     for segment, part in zip(merged["segment"].to_pylist(), merged["again"].to_pylist()):
-        again[segment * size:(segment + 1) * size] = np.frombuffer(part, np.uint8)
-    shared = spark.sparkContext.broadcast(again)
+        again[segment] = np.frombuffer(part, np.uint8)
+    shared = digests.sparkSession.sparkContext.broadcast(again.ravel())
 
     def look_up(digests: list[bytes]) -> pa.Array:
         if not digests:
@@ -100,6 +103,17 @@ def repeated_filter(digests: DataFrame, column: str = "digest"):
     return batch_udf("boolean", lambda: look_up)
 
 
+def _with_repeated(rows: DataFrame, count: int) -> DataFrame:
+    """``rows`` (with a column ``digest``) and whether each digest may occur twice."""
+    ranges = -(-count * BITS_PER_TEXT // FILTER_BITS) or 1
+    filed = stored(rows.withColumn("range", (F.crc32("digest") % ranges).cast("int")), "text-digests", "range")
+    marked = []
+    for k in range(ranges):
+        own = filed.where(F.col("range") == k).drop("range")
+        marked.append(own.withColumn("repeated", repeated_filter(own, count // ranges)("digest")))
+    return reduce(DataFrame.unionAll, marked)
+
+
 def mark_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document with the copy that stays.
 
@@ -111,13 +125,17 @@ def mark_duplicates(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, keep_id, group_size, kept, text_sha256.
     """
-    digests = docs.select("doc_id", text_digest(utf8("text")).alias("digest"))
-    digests = stored(digests, "text-digests")
-    marked = digests.withColumn("repeated", repeated_filter(digests)("digest"))
+    count = docs.count()
+    marked = _with_repeated(docs.select("doc_id", text_digest(utf8("text")).alias("digest")), count)
     again = marked.where("repeated").select("doc_id", "digest")
-    groups = again.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = stored(again.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "text-groups")
+    # Rows of the few largest groups meet them by broadcast, so no task gets a whole large group.
+    hot = F.col("group_size") > count // HOT_GROUPS
+    large = F.broadcast(groups.where(hot))
+    grouped = again.join(large, "digest").unionByName(
+        again.join(large.select("digest"), "digest", "left_anti").join(groups.where(~hot), "digest"))
     once = marked.where("not repeated").select("doc_id", "digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
-    both = again.join(groups, "digest").select("doc_id", "digest", "keep_id", "group_size").unionAll(once)
+    both = grouped.unionByName(once)
     return both.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                        F.lower(F.hex("digest")).alias("text_sha256"))
 
@@ -128,11 +146,9 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
     Rows repeated in full, id included, leave one row. Only rows whose text may
     occur twice are shuffled, and equal ones are reduced before the shuffle.
     """
-    digests = stored(docs.select(text_digest(utf8("text")).alias("digest")), "text-digests")
-    repeated = repeated_filter(digests)
     # Inner names cannot clash with the documents' own columns.
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), text_digest(utf8("text")).alias("digest"))
-    rows = rows.withColumn("repeated", repeated("digest"))
+    rows = _with_repeated(rows, docs.count())
     first = (rows.where("repeated").groupBy("digest")
              .agg(F.max_by("row", F.struct(F.col("row.doc_id"))).alias("row")).select("row"))
     return rows.where("not repeated").select("row").unionAll(first).select("row.*")

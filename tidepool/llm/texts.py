@@ -20,10 +20,10 @@ _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _BYTE_CODES = np.random.default_rng(20240301).integers(1, 2**63, size=256, dtype=np.uint64) | np.uint64(1)
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, *partition_by: str) -> DataFrame:
     """``df`` written once into the cluster's shared folder and read back, so lost executors cost no recomputation."""
     path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
