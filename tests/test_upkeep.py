@@ -1,5 +1,6 @@
 """Changes between versions, erasure and clean-up of a table's files; all rows are made up for the tests."""
 
+import datetime as dt
 import glob
 import os
 
@@ -98,3 +99,32 @@ def test_cleanup_changes_and_what_is_left_make_the_updated_version(spark, data_d
 def test_orphaned_log_files_hold_every_record(spark, data_dir):
     base = os.path.join(data_dir, "odd")
     assert logs.remove_orphan_log_files(spark, base).agg(F.sum("record_count")).first()[0] == logs.logs_hourly_level_table(spark, base).count()
+
+
+def test_merged_exports_keep_earlier_states(spark, work_dir):
+    columns = "id long, state string"
+    merged = LakeTable.create(spark, f"{work_dir}/dated", spark.createDataFrame([], f"{columns}, valid_from date, valid_to date").schema)
+    exports = [[(1, "a"), (2, None), (3, "c"), (3, "c")], [(1, "b"), (2, None), (4, "d")], [(1, "a"), (4, "d")]]
+    days = [dt.date(2024, 3, d) for d in (1, 2, 5)]
+    for day, rows in zip(days, exports):
+        assert merged.merge_export(spark.createDataFrame(rows, columns), day) is not None
+        assert merged.merge_export(spark.createDataFrame(rows, columns), day) is None
+    one, two, five = days
+    assert rows_of(merged.read()) == sorted([(1, "a", one, two), (1, "a", five, None), (1, "b", two, five), (2, None, one, five),
+                                             (3, "c", one, two), (4, "d", two, None)], key=repr)
+    assert len(merged.snapshots) == 4
+
+
+def test_clustered_files_hold_ranges_of_values(spark, work_dir):
+    rows = spark.range(60000).select(F.when(F.col("id") % 3 > 0, F.xxhash64("id") % 500).alias("user"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    made = LakeTable.create(spark, f"{work_dir}/clustered", rows.schema)
+    made.append(rows, writers=3)
+    before, target = made.head(), 400_000
+    made.cluster(["user", "text"], target)
+    for version in (made.head(), before):
+        assert made.read(version=version).exceptAll(rows).isEmpty() and made.read(version=version).count() == 60000
+    sizes = [f["file_size"] for f in made.live_files(made.head())]
+    assert max(sizes) <= 1.25 * target and len(sizes) <= 2 * -(-sum(sizes) // target) + 1
+    spans = made.read_with_file().groupBy("_file").agg(F.min("user").alias("low"), F.max("user").alias("high"), F.count_if(F.col("user").isNull()).alias("nulls")).collect()
+    users = sorted((s.low, s.high) for s in spans if s.low is not None)
+    assert all(a[1] <= b[0] for a, b in zip(users, users[1:])) and sum(s.nulls > 0 and s.low is not None for s in spans) <= 1

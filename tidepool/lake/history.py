@@ -8,11 +8,12 @@ Inputs are three tables:
   file_size_in_bytes
 
 The live files of a version V are its parent's live files minus the paths V
-deletes plus the paths V adds; a missing parent contributes nothing. Rather
-than replaying every chain on the driver, the jobs build the ancestry of
-every version with jump pointers (log2 of the longest chain join rounds, each
-checkpointed) and then decide, for each (version, file), which event nearest
-to the version on its chain wins. Every step is a join or an aggregate keyed
+deletes plus the paths V adds; a missing parent contributes nothing. Files of
+one version, such as main's head, are found from that version's own chain.
+Reports on every version never list each version's files: each change of a
+file is reduced to what it adds to or takes from the live files, and such
+changes are summed along chains with jump pointers, in as many join rounds as
+the longest chain has binary digits. Every step is a join or an aggregate keyed
 by version or file, so no table or chain is gathered into one task.
 """
 
@@ -44,13 +45,17 @@ def ref_heads(refs: DataFrame) -> DataFrame:
 
     ref_type is TAG when any move of the pair is a tag, else BRANCH.
     """
+    return _live_refs(refs).drop("moved_at")
+
+
+def _live_refs(refs: DataFrame) -> DataFrame:
     latest = F.max(F.struct("moved_at", "snapshot_id", "action")).alias("last")
     grouped = distinct_moves(refs).groupBy("table_name", "ref_name").agg(
         latest, F.max((F.col("action") == "tag").cast("int")).alias("is_tag"))
     return grouped.where(F.col("last.action") != "drop").select(
         "table_name", "ref_name",
         F.when(F.col("is_tag") == 1, "TAG").otherwise("BRANCH").alias("ref_type"),
-        F.col("last.snapshot_id").alias("snapshot_id"),
+        F.col("last.snapshot_id").alias("snapshot_id"), F.col("last.moved_at").alias("moved_at"),
     )
 
 
@@ -70,10 +75,9 @@ def present_parents(snapshots: DataFrame) -> DataFrame:
     ).select("table_name", "v", F.col("p").alias("parent"))
 
 
-def ancestry(snapshots: DataFrame, versions: DataFrame | None = None) -> DataFrame:
-    """(table_name, v, a, dist): every present ancestor a of v, v itself at dist 0.
+def ancestry(snapshots: DataFrame, versions: DataFrame) -> DataFrame:
+    """(table_name, v, a, dist): every present ancestor a of each v in ``versions`` (table_name, v), v itself at dist 0.
 
-    With ``versions`` (table_name, v) only those versions' chains are built.
     Jump pointers double the reach each round: J[k+1](x) = J[k](J[k](x)) and
     the pairs within distance 2^(k+1) are the pairs within 2^k plus their
     J[k] jumps. Rows grow with the total chain length, never with its square.
@@ -84,9 +88,7 @@ def ancestry(snapshots: DataFrame, versions: DataFrame | None = None) -> DataFra
     rounds = max(1, math.ceil(math.log2(max(parents.count(), 2)))) + 1
     jump = _cut(parents.where(F.col("parent").isNotNull()).select(
         "table_name", F.col("v").alias("x"), F.col("parent").alias("y")))
-    start = parents.select("table_name", "v")
-    if versions is not None:
-        start = start.join(versions.select("table_name", "v").distinct(), ["table_name", "v"], "left_semi")
+    start = parents.select("table_name", "v").join(versions.select("table_name", "v").distinct(), ["table_name", "v"], "left_semi")
     pairs = _cut(start.select("table_name", "v", F.col("v").alias("a"), F.lit(0).alias("dist")))
     step = 1
     for _ in range(rounds):
@@ -105,6 +107,32 @@ def ancestry(snapshots: DataFrame, versions: DataFrame | None = None) -> DataFra
     return pairs
 
 
+def _jumps(parents: DataFrame) -> list[DataFrame]:
+    """Jumps of 1, 2, 4, ... versions up each chain: (table_name, x, y)."""
+    count = parents.count()
+    jumps = [_cut(parents.where("parent IS NOT NULL").select("table_name", F.col("v").alias("x"), F.col("parent").alias("y")))]
+    while 2 ** len(jumps) < count and not jumps[-1].isEmpty():
+        further = jumps[-1].select("table_name", F.col("x").alias("y"), F.col("y").alias("z"))
+        jumps.append(_cut(jumps[-1].join(further, ["table_name", "y"]).select("table_name", "x", F.col("z").alias("y"))))
+    return jumps
+
+
+def _summed(values: DataFrame, jumps: list[DataFrame], columns: list[str], descendants: bool = False) -> DataFrame:
+    """Each version's ``columns`` summed over itself and its ancestors, or its descendants.
+
+    ``values`` has a row for every version. Each round adds the sums that one
+    jump further on already hold, so reach doubles and rows stay as many.
+    """
+    source, target = ("x", "y") if descendants else ("y", "x")
+    for jump in jumps:
+        held = values.select("table_name", F.col("v").alias(source), *columns)
+        more = (jump.join(held, ["table_name", source]).groupBy("table_name", F.col(target).alias("v"))
+                .agg(*(F.sum(c).alias(f"more_{c}") for c in columns)))
+        values = _cut(values.join(more, ["table_name", "v"], "left").select(
+            "table_name", "v", *((F.col(c) + F.coalesce(f"more_{c}", F.lit(0))).alias(c) for c in columns)))
+    return values
+
+
 # ---------------------------------------------------------------- live files
 def _file_events(files: DataFrame, snapshots: DataFrame) -> DataFrame:
     tables = snapshots.select(F.col("snapshot_id").alias("a"), "table_name")
@@ -120,23 +148,41 @@ def file_attributes(files: DataFrame) -> DataFrame:
     )
 
 
-def live_files(snapshots: DataFrame, files: DataFrame, versions: DataFrame | None = None,
-               chains: DataFrame | None = None) -> DataFrame:
-    """(table_name, v, file_path) for every file live in each version (or in ``versions``).
+def live_files(snapshots: DataFrame, files: DataFrame, versions: DataFrame) -> DataFrame:
+    """(table_name, v, file_path) for every file live in each of a few ``versions`` (table_name, v).
 
     For each file, the event nearest to v on v's chain decides: an add makes
     it live, a delete removes it; at the same version the add wins, since a
-    version's deletes apply before its adds. ``chains`` reuses an ancestry
-    already built.
+    version's deletes apply before its adds.
     """
-    chains = ancestry(snapshots, versions) if chains is None else chains
-    events = _file_events(files, snapshots)
-    on_chain = chains.join(events, ["table_name", "a"])
+    on_chain = ancestry(snapshots, versions).join(_file_events(files, snapshots), ["table_name", "a"])
     order = F.struct((-F.col("dist")).alias("near"), (F.col("status") == "added").alias("is_add"))
     last = on_chain.groupBy("table_name", "v", "file_path").agg(F.max(order).alias("last"))
     return last.where(F.col("last.is_add")).select("table_name", "v", "file_path")
 
 
+def _file_changes(snapshots: DataFrame, files: DataFrame, parents: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """(table_name, v, file_path, change): 1 where a version makes a file live that was not, -1 where it removes a live one.
+
+    A version's live files are the changes summed along its chain. Whether a
+    file was live before is decided by its nearest earlier event on the chain,
+    found by climbing from each event to the depth of the file's others.
+    """
+    depths = _summed(parents.select("table_name", "v", F.lit(1).alias("depth")), jumps, ["depth"])
+    events = (_file_events(files, snapshots).groupBy("table_name", F.col("a").alias("v"), "file_path")
+              .agg(F.max((F.col("status") == "added").cast("int")).alias("live")).join(depths, ["table_name", "v"]))
+    events = _cut(events)
+    earlier = events.select("table_name", "file_path", F.col("v").alias("above"), F.col("live").alias("was_live"), F.col("depth").alias("above_depth"))
+    pairs = (events.join(earlier, ["table_name", "file_path"]).where("above_depth < depth")
+             .select("table_name", "file_path", "v", "above", "was_live", "above_depth", F.col("v").alias("x"), (F.col("depth") - F.col("above_depth")).alias("left")))
+    for k, jump in enumerate(jumps):
+        climbs = F.col("left").bitwiseAND(1 << k) != 0
+        pairs = pairs.join(jump, ["table_name", "x"], "left").withColumn("x", F.when(climbs, F.col("y")).otherwise(F.col("x"))).drop("y")
+    before = (pairs.where("x = above").groupBy("table_name", "v", "file_path").agg(F.max_by("was_live", "above_depth").alias("was_live")))
+    change = F.col("live") - F.coalesce("was_live", F.lit(0))
+    return events.join(before, ["table_name", "v", "file_path"], "left").select("table_name", "v", "file_path", change.alias("change")).where("change <> 0")
+
+
 # ---------------------------------------------------------------- reports
 def snapshots_report(snapshots: DataFrame, files: DataFrame) -> DataFrame:
     """Every version with its operation, files and records added and removed, newest first."""
@@ -187,17 +233,14 @@ def current_data_files(snapshots: DataFrame, refs: DataFrame, files: DataFrame)
 
 def version_live_totals(snapshots: DataFrame, files: DataFrame) -> DataFrame:
     """Live files, records and bytes a reader of each version would see."""
-    live = live_files(snapshots, files).join(file_attributes(files), "file_path")
-    totals = live.groupBy("table_name", "v").agg(
-        F.count(F.lit(1)).alias("live_files"),
-        F.sum("record_count").alias("live_records"),
-        F.sum("file_size_in_bytes").alias("live_bytes"),
-    )
-    zero = F.lit(0).cast("long")
-    return snapshots.select("table_name", F.col("snapshot_id").alias("v")).join(
-        totals, ["table_name", "v"], "left"
-    ).select("table_name", F.col("v").alias("snapshot_id"),
-             *[F.coalesce(F.col(c), zero).alias(c) for c in ("live_files", "live_records", "live_bytes")])
+    parents = _cut(present_parents(snapshots))
+    jumps = _jumps(parents)
+    columns = {"live_files": F.lit(1), "live_records": F.col("record_count"), "live_bytes": F.col("file_size_in_bytes")}
+    changes = (_file_changes(snapshots, files, parents, jumps).join(file_attributes(files), "file_path")
+               .groupBy("table_name", "v").agg(*(F.sum(F.col("change") * c).alias(name) for name, c in columns.items())))
+    own = parents.select("table_name", "v").join(changes, ["table_name", "v"], "left").select(
+        "table_name", "v", *(F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in columns))
+    return _summed(_cut(own), jumps, list(columns)).withColumnRenamed("v", "snapshot_id").select("table_name", "snapshot_id", *columns)
 
 
 def staged_versions_report(snapshots: DataFrame, refs: DataFrame) -> DataFrame:
@@ -235,17 +278,36 @@ def expire_versions(snapshots: DataFrame, refs: DataFrame, files: DataFrame,
     versions = snapshots.select("table_name", F.col("snapshot_id").alias("v"), "committed_at")
     recent = versions.where(F.col("committed_at") >= F.lit(cutoff)).select("table_name", "v")
     ref_kept = ref_heads(refs).select("table_name", F.col("snapshot_id").alias("v"))
-    heads = main_heads(refs).select("table_name", F.col("head").alias("v"))
-    chains = ancestry(snapshots)
-    near = chains.join(heads, ["table_name", "v"], "left_semi").where(F.col("dist") < retain_last) \
+    near = ancestry(snapshots, main_heads(refs).select("table_name", F.col("head").alias("v"))).where(F.col("dist") < retain_last) \
         .select("table_name", F.col("a").alias("v"))
-    kept = recent.unionByName(ref_kept).unionByName(near).distinct() \
-        .join(versions.select("table_name", "v"), ["table_name", "v"], "left_semi")
-    expired = versions.select("table_name", "v").join(kept, ["table_name", "v"], "left_anti")
-    live = live_files(snapshots, files, chains=chains)
-    in_expired = live.join(expired, ["table_name", "v"], "left_semi").select("table_name", "file_path").distinct()
-    in_kept = live.join(kept, ["table_name", "v"], "left_semi").select("table_name", "file_path").distinct()
-    return in_expired.join(in_kept, ["table_name", "file_path"], "left_anti")
+    kept = recent.unionByName(ref_kept).unionByName(near).distinct().withColumn("kept", F.lit(1))
+    parents = _cut(present_parents(snapshots))
+    jumps = _jumps(parents)
+    # A file is live in as many kept versions as its changes, each times the kept versions below it, add up to.
+    counted = parents.select("table_name", "v").join(kept, ["table_name", "v"], "left").select(
+        "table_name", "v", F.coalesce("kept", F.lit(0)).alias("kept"), F.when(F.col("kept").isNull(), 1).otherwise(0).alias("expired"))
+    below = _summed(_cut(counted), jumps, ["kept", "expired"], descendants=True)
+    uses = (_file_changes(snapshots, files, parents, jumps).join(below, ["table_name", "v"]).groupBy("table_name", "file_path")
+            .agg(*(F.sum(F.col("change") * F.col(c)).alias(c) for c in ("kept", "expired"))))
+    return uses.where("kept = 0 AND expired > 0").select("table_name", "file_path")
+
+
+def downstream_refresh_plan(snapshots: DataFrame, refs: DataFrame, files: DataFrame) -> DataFrame:
+    """Partitions whose rows may differ between each table's newest tag and its main version.
+
+    A change is a version on the chain of only one of the two, so versions
+    undone by a rollback count too; a version that only rewrote files does not.
+    Returns table_name, partition_key, tag_name and the number of changes.
+    """
+    tags = _live_refs(refs).where("ref_type = 'TAG'").groupBy("table_name").agg(F.max(F.struct("moved_at", "ref_name", "snapshot_id")).alias("tag"))
+    compared = (tags.join(main_heads(refs), "table_name").where("tag.snapshot_id <> head")
+                .select("table_name", F.col("tag.ref_name").alias("tag_name"), F.explode(F.array("tag.snapshot_id", "head")).alias("v")))
+    one_sided = ancestry(snapshots, compared).groupBy("table_name", "a").agg(F.count("*").alias("lines")).where("lines = 1")
+    changes = (one_sided.join(snapshots.select("table_name", F.col("snapshot_id").alias("a"), "operation"), ["table_name", "a"])
+               .where(~F.col("operation").eqNullSafe("replace")).select("table_name", F.col("a").alias("snapshot_id")))
+    return (files.where(F.col("status").isin("added", "deleted")).select("snapshot_id", "partition_key").distinct().join(changes, "snapshot_id")
+            .groupBy("table_name", "partition_key").agg(F.count("*").alias("changes"))
+            .join(compared.select("table_name", "tag_name").distinct(), "table_name").select("table_name", "partition_key", "tag_name", "changes"))
 
 
 def table_partition_profile(current_files: DataFrame) -> DataFrame:

@@ -924,6 +924,31 @@ class LakeTable:
             new = latest_rows(self._read_files(files, self.schema).unionByName(new), keys, order)
         return self._snapshot(self._write_files(self._checked(new)), [f["path"] for f in files], "overwrite", MAIN, None, batch_key)
 
+    def merge_export(self, df: DataFrame, day: dt.date, start: str = "valid_from", end: str = "valid_to") -> int | None:
+        """Make the current rows, those without an ``end`` date, the rows of the full export ``df``, as one version.
+
+        Rows that the export lacks end on ``day``; rows that only it holds
+        start on ``day``; a row that both hold stays as it is. Rows are equal
+        when all columns but the two dates are, NULL equal to NULL; repeated
+        rows of ``df`` count once. Only files holding a row that ends are
+        rewritten. Returns None if the export changes nothing.
+        """
+        state = F.struct(*(F.col(f"`{c}`") for c in self.schema.names if c not in (start, end))).alias("_state")
+        export = self.conform(df.distinct().withColumn(start, F.lit(day)).withColumn(end, F.lit(None))).select("*", state)
+        held = export.select("_state", F.lit(True).alias("_held"))
+        files = self.live_files(self.head())
+        current = self._read_files(files, self.schema, with_file=True).where(F.col(end).isNull()).select("_file", state)
+        hit = {r["_file"] for r in current.join(held, "_state", "left_anti").select("_file").distinct().collect()}
+        files = [f for f in files if f["path"] in hit]
+        new = export.join(current, "_state", "left_anti").drop("_state")
+        if not files and new.isEmpty():
+            return None
+        if files:
+            ends = F.when(F.col(end).isNull() & F.col("_held").isNull(), F.lit(day)).otherwise(F.col(end))
+            old = self._read_files(files, self.schema).select("*", state).join(held, "_state", "left")
+            new = new.unionByName(old.withColumn(end, ends).drop("_state", "_held"))
+        return self._snapshot(self._write_files(self._checked(new)), [f["path"] for f in files], "overwrite", MAIN, None)
+
     # ------------------------------------------------------------------ schema and layout
     def _evolve(self, new: Schema) -> int:
         """Record a new schema and a version with the same files."""
@@ -1035,6 +1060,23 @@ class LakeTable:
         added = self._write_files(df, writers, per_file)
         return self._snapshot(added, [f["path"] for f in files], "replace", branch, None)
 
+    def cluster(self, columns: list[str], target_file_size: int) -> int | None:
+        """Rewrite all files of a table without partitions in order of ``columns``, as one version.
+
+        Tasks get ranges of all the columns together, so name further ones
+        where many rows share a value of the first: it then fills several files.
+        """
+        if self.spec.fields:
+            raise ValueError("only a table without partitions can be clustered")
+        live = self.live_files(self.head())
+        rows, size = sum(f["record_count"] for f in live), sum(f["file_size"] for f in live)
+        if not rows:
+            return None
+        # Ranges come from a sample: most stay below the row limit, which keeps any file near the target.
+        ordered = self._read_files(live, self.schema).repartitionByRange(math.ceil(size / (target_file_size * 0.9)), *columns).sortWithinPartitions(*columns)
+        added = self._write_files(ordered, None, max(1, int(target_file_size * 1.1 * rows / size)))
+        return self._snapshot(added, [f["path"] for f in live], "replace", MAIN, None)
+
     def compact(self, target_file_size: int, min_ratio: float = 0.75, branch: str = MAIN) -> int | None:
         """Merge files smaller than ``min_ratio`` x target, partition by partition."""
         small = [f for f in self.live_files(self.head(branch)) if f["file_size"] < target_file_size * min_ratio]

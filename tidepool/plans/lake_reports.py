@@ -58,6 +58,11 @@ def expire_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.expire_versions(snaps, refs, files, EXPIRY_CUTOFF, retain_last=5)
 
 
+def downstream_refresh_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Partitions that jobs reading a table must recompute since its newest tag."""
+    return history.downstream_refresh_plan(*_inputs(spark, base_dir))
+
+
 def small_file_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.small_file_candidates(current_data_files(spark, base_dir))
 
@@ -89,7 +94,7 @@ _LIVE = _CHAINS + """,
     attrs AS (SELECT file_path, first(partition_key) AS partition_key, max(record_count) AS record_count,
                      max(file_size_in_bytes) AS file_size_in_bytes FROM snapshot_files GROUP BY file_path),
     moves AS (SELECT DISTINCT table_name, ref_name, moved_at, snapshot_id, action FROM ref_log),
-    heads AS (SELECT table_name, ref_name, snapshot_id, action,
+    heads AS (SELECT table_name, ref_name, snapshot_id, action, moved_at,
                      row_number() OVER (PARTITION BY table_name, ref_name
                                         ORDER BY moved_at DESC, snapshot_id DESC NULLS LAST, action DESC) AS rn,
                      bool_or(action = 'tag') OVER (PARTITION BY table_name, ref_name) AS is_tag
@@ -154,6 +159,21 @@ EXPIRE_VERSIONS_SQL = _LIVE + """,
     SELECT DISTINCT l.table_name, l.file_path FROM live l JOIN expired e ON e.table_name = l.table_name AND e.v = l.v
     EXCEPT
     SELECT l.table_name, l.file_path FROM live l JOIN kept k ON k.table_name = l.table_name AND k.v = l.v"""
+DOWNSTREAM_REFRESH_PLAN_SQL = _LIVE + """,
+    tags AS (SELECT table_name, ref_name, snapshot_id,
+                    row_number() OVER (PARTITION BY table_name ORDER BY moved_at DESC, ref_name DESC) AS place
+             FROM heads WHERE rn = 1 AND action <> 'drop' AND is_tag),
+    compared AS (SELECT t.table_name, t.ref_name AS tag_name, t.snapshot_id AS tagged, h.head
+                 FROM tags t JOIN main_head h ON h.table_name = t.table_name
+                 WHERE t.place = 1 AND t.snapshot_id <> h.head),
+    one_sided AS (SELECT p.table_name, p.tag_name, c.a
+                  FROM compared p JOIN chain c ON c.table_name = p.table_name AND c.v IN (p.tagged, p.head)
+                  GROUP BY 1, 2, 3 HAVING count(*) = 1)
+    SELECT o.table_name, f.partition_key, o.tag_name, count(DISTINCT o.a) AS changes
+    FROM one_sided o
+    JOIN table_snapshots s ON s.table_name = o.table_name AND s.snapshot_id = o.a AND s.operation IS DISTINCT FROM 'replace'
+    JOIN snapshot_files f ON f.snapshot_id = o.a
+    GROUP BY 1, 2, 3"""
 TABLE_PARTITION_PROFILE_SQL = f"""
     SELECT table_name, partition_key, count(*) AS file_count, sum(record_count) AS record_count,
            sum(file_size_in_bytes) AS total_bytes

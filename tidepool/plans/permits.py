@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidepool.lake.table import MAIN, LakeTable
 from tidepool.operators.audit import audit_passes, value_set_audit
@@ -68,6 +70,28 @@ def permits_json_infer_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     ])
 
 
+def permit_exports(spark: SparkSession, base_dir: str) -> list[tuple[dt.date, DataFrame]]:
+    """The permits as two exports saw them: the earlier one before parking for coming events was known, the later one without old events."""
+    df = permits(spark, base_dir)
+    unknown = F.coalesce(F.col("startdatetime") >= "2024-03-10", F.lit(False))
+    return [(dt.date(2024, 3, 10), df.where("enteredon < '2024-03-10'").withColumn("parkingheld", F.when(~unknown, F.col("parkingheld")))),
+            (dt.date(2024, 3, 20), df.where("enteredon < '2024-03-20' AND enddatetime >= '2024-03-08'"))]
+
+
+def permits_history(spark: SparkSession, base_dir: str) -> LakeTable:
+    """A table of every state of a permit, with one version for each merged export."""
+    schema = T.StructType(PERMIT_SCHEMA.fields + [T.StructField("valid_from", T.DateType()), T.StructField("valid_to", T.DateType())])
+    table = LakeTable.create(spark, f"{new_work_dir(spark, 'permit-history')}/permits", schema)
+    for day, export in permit_exports(spark, base_dir):
+        table.merge_export(export, day)
+    return table
+
+
+def permits_history_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every state of each permit with the dates between which exports held it."""
+    return permits_history(spark, base_dir).read()
+
+
 def stage_branch_delete(table: LakeTable, branch: str, predicate) -> None:
     """Fork a branch from main and delete rows there; main is untouched."""
     table.create_branch(branch)
@@ -203,3 +227,11 @@ PERMITS_PER_ZIP_DAY_SQL = """
         SELECT row_number() OVER () AS rowid, unnest(string_split(zipcode_s, ',')) AS z, s, e FROM timed WHERE e >= s))
     SELECT zip_code, CAST(day AS DATE) AS day, count(*) AS permits FROM (
         SELECT zip_code, unnest(generate_series(CAST(s AS DATE), CAST(e AS DATE), INTERVAL 1 DAY)) AS day FROM zips WHERE zip_code <> '') GROUP BY 1, 2"""
+PERMITS_HISTORY_MERGE_SQL = f"""
+    WITH p AS (SELECT DISTINCT {', '.join(PERMIT_COLUMNS)} FROM permits),
+    earlier AS (SELECT * REPLACE (CASE WHEN startdatetime >= '2024-03-10' THEN NULL ELSE parkingheld END AS parkingheld)
+                FROM p WHERE enteredon < '2024-03-10'),
+    later AS (SELECT * FROM p WHERE enteredon < '2024-03-20' AND enddatetime >= '2024-03-08')
+    SELECT *, DATE '2024-03-10' AS valid_from, NULL::DATE AS valid_to FROM (FROM earlier INTERSECT FROM later)
+    UNION ALL SELECT *, DATE '2024-03-10', DATE '2024-03-20' FROM (FROM earlier EXCEPT FROM later)
+    UNION ALL SELECT *, DATE '2024-03-20', NULL FROM (FROM later EXCEPT FROM earlier)"""
