@@ -20,7 +20,6 @@ by version or file, so no table or chain is gathered into one task.
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,40 +74,12 @@ def present_parents(snapshots: DataFrame) -> DataFrame:
     ).select("table_name", "v", F.col("p").alias("parent"))
 
 
-def ancestry(snapshots: DataFrame, versions: DataFrame) -> DataFrame:
-    """(table_name, v, a, dist): every present ancestor a of each v in ``versions`` (table_name, v), v itself at dist 0.
+def _jumps(parents: DataFrame) -> list[DataFrame]:
+    """Jumps of 1, 2, 4, ... versions up each chain: (table_name, x, y).
 
-    Jump pointers double the reach each round: J[k+1](x) = J[k](J[k](x)) and
-    the pairs within distance 2^(k+1) are the pairs within 2^k plus their
-    J[k] jumps. Rows grow with the total chain length, never with its square.
+    A chain cannot be longer than the number of versions, which also ends the
+    loop on a (corrupt) cycle of parents.
     """
-    parents = _cut(present_parents(snapshots))
-    # A chain cannot be longer than the number of versions; the cap also ends
-    # the loop on a (corrupt) cycle of parent pointers.
-    rounds = max(1, math.ceil(math.log2(max(parents.count(), 2)))) + 1
-    jump = _cut(parents.where(F.col("parent").isNotNull()).select(
-        "table_name", F.col("v").alias("x"), F.col("parent").alias("y")))
-    start = parents.select("table_name", "v").join(versions.select("table_name", "v").distinct(), ["table_name", "v"], "left_semi")
-    pairs = _cut(start.select("table_name", "v", F.col("v").alias("a"), F.lit(0).alias("dist")))
-    step = 1
-    for _ in range(rounds):
-        if not jump.limit(1).count():
-            break
-        # Ancestors at distance [step, 2*step) are the jumps of those at [0, step):
-        # disjoint from what is known, so no de-duplication is needed.
-        hop = pairs.join(jump, (pairs.table_name == jump.table_name) & (pairs.a == jump.x)).select(
-            pairs.table_name, "v", F.col("y").alias("a"), (F.col("dist") + step).alias("dist"))
-        pairs = _cut(pairs.unionByName(hop))
-        j2 = jump.alias("j1").join(jump.alias("j2"), (F.col("j1.table_name") == F.col("j2.table_name"))
-                                   & (F.col("j1.y") == F.col("j2.x")))
-        jump = _cut(j2.select(F.col("j1.table_name").alias("table_name"), F.col("j1.x").alias("x"),
-                              F.col("j2.y").alias("y")))
-        step *= 2
-    return pairs
-
-
-def _jumps(parents: DataFrame) -> list[DataFrame]:
-    """Jumps of 1, 2, 4, ... versions up each chain: (table_name, x, y)."""
     count = parents.count()
     jumps = [_cut(parents.where("parent IS NOT NULL").select("table_name", F.col("v").alias("x"), F.col("parent").alias("y")))]
     while 2 ** len(jumps) < count and not jumps[-1].isEmpty():
@@ -117,6 +88,24 @@ def _jumps(parents: DataFrame) -> list[DataFrame]:
     return jumps
 
 
+def ancestry(snapshots: DataFrame, versions: DataFrame, jumps: list[DataFrame] | None = None) -> DataFrame:
+    """(table_name, v, a, dist): every present ancestor a of each v in ``versions`` (table_name, v), v itself at dist 0.
+
+    Ancestors at distance 2^k to 2^(k+1) are the jumps over 2^k of those known,
+    so rows grow with the length of the wanted chains only. ``jumps`` reuses
+    those of the same log.
+    """
+    jumps = jumps or _jumps(_cut(present_parents(snapshots)))
+    known = snapshots.select("table_name", F.col("snapshot_id").alias("v"))
+    start = known.join(versions.select("table_name", "v").distinct(), ["table_name", "v"], "left_semi")
+    pairs = _cut(start.select("table_name", "v", F.col("v").alias("a"), F.lit(0).alias("dist")))
+    for k, jump in enumerate(jumps):
+        hop = pairs.join(jump.withColumnRenamed("x", "a"), ["table_name", "a"]).select(
+            "table_name", "v", F.col("y").alias("a"), (F.col("dist") + 2 ** k).alias("dist"))
+        pairs = _cut(pairs.unionByName(hop))
+    return pairs
+
+
 def _summed(values: DataFrame, jumps: list[DataFrame], columns: list[str], descendants: bool = False) -> DataFrame:
     """Each version's ``columns`` summed over itself and its ancestors, or its descendants.
 
@@ -278,11 +267,11 @@ def expire_versions(snapshots: DataFrame, refs: DataFrame, files: DataFrame,
     versions = snapshots.select("table_name", F.col("snapshot_id").alias("v"), "committed_at")
     recent = versions.where(F.col("committed_at") >= F.lit(cutoff)).select("table_name", "v")
     ref_kept = ref_heads(refs).select("table_name", F.col("snapshot_id").alias("v"))
-    near = ancestry(snapshots, main_heads(refs).select("table_name", F.col("head").alias("v"))).where(F.col("dist") < retain_last) \
-        .select("table_name", F.col("a").alias("v"))
-    kept = recent.unionByName(ref_kept).unionByName(near).distinct().withColumn("kept", F.lit(1))
     parents = _cut(present_parents(snapshots))
     jumps = _jumps(parents)
+    near = ancestry(snapshots, main_heads(refs).select("table_name", F.col("head").alias("v")), jumps).where(F.col("dist") < retain_last) \
+        .select("table_name", F.col("a").alias("v"))
+    kept = recent.unionByName(ref_kept).unionByName(near).distinct().withColumn("kept", F.lit(1))
     # A file is live in as many kept versions as its changes, each times the kept versions below it, add up to.
     counted = parents.select("table_name", "v").join(kept, ["table_name", "v"], "left").select(
         "table_name", "v", F.coalesce("kept", F.lit(0)).alias("kept"), F.when(F.col("kept").isNull(), 1).otherwise(0).alias("expired"))
