@@ -13,12 +13,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has long columns ``a`` and ``b``. Each round hangs a node's larger
     neighbours, and then the node and its smaller neighbours, on the least node
-    among them, until nothing moves. A node's neighbours are never gathered:
-    only their minimum is. Returns node, component; no links give no rows.
+    among them, until every node hangs on one that hangs on no other. A node's
+    neighbours are never gathered: only their minimum is. Returns node, component; no links give no rows.
     """
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    state = None
-    while True:
+    while not _settled(edges):
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         # Larger neighbours move to the least one.
@@ -29,7 +28,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = stored(large.join(small, "a").select(F.greatest("b", "least").alias("b"), "least").where("b <> least")
                        .unionAll(small.select(F.col("a").alias("b"), "least")).select(F.col("b").alias("a"), F.col("least").alias("b"))
                        .distinct(), "links")
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == state:
-            return edges.groupBy("a").agg(F.min("b").alias("component")).withColumnRenamed("a", "node")
-        state = now
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+
+def _settled(edges: DataFrame) -> bool:
+    """Whether each larger node ``a`` hangs on one smaller node ``b`` that hangs on no other."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionAll(edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 1 OR up = 1 AND down = 1").isEmpty()
