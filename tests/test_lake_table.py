@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark import AccumulatorParam, TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -283,3 +284,26 @@ def test_insert_by_position_with_repeated_source_names(spark, work_dir):
     table = LakeTable.create(spark, f"{work_dir}/t", spark.createDataFrame([], "a int, b int").schema)
     table.insert_by_position(spark.range(1).selectExpr("1 as x", "2 as x"))
     assert [tuple(r) for r in table.read().collect()] == [(1, 2)]
+
+
+class _RowsOfTasks(AccumulatorParam):
+    def zero(self, value):
+        return {}
+
+    def addInPlace(self, one, other):
+        return {task: one.get(task, 0) + other.get(task, 0) for task in one | other}
+
+
+def test_no_task_reads_the_whole_input_to_size_files(spark, work_dir):
+    most = spark.sparkContext.accumulator({}, _RowsOfTasks())
+
+    def seen(batches):
+        for batch in batches:
+            task = TaskContext.get()
+            most.add({(task.stageId(), task.partitionId()): batch.num_rows})
+            yield batch
+
+    data = spark.range(0, 4000, 1, 4).mapInArrow(seen, "id long")
+    table = LakeTable.create(spark, f"{work_dir}/t", data.schema, properties={TARGET_FILE_SIZE: str(1 << 20)})
+    table.append(data)
+    assert table.read().count() == 4000 and max(most.value.values()) == 1000
