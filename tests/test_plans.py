@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from tidepool.functions.clicks import decode_clicks
-from tidepool.operators.stats import histogram, with_zscore
+from tidepool.operators.stats import histogram, value_bounds, with_zscore
 from tidepool.plans import user_events
 from tidepool.sources.messages import read_messages
 
@@ -34,3 +34,9 @@ def test_statistics_broadcast_only_one_row(spark, data_dir):
         plan = plan_of(df)
         assert "SortMergeJoin" not in plan
         assert "BroadcastExchange" in plan or "BroadcastNestedLoopJoin" in plan
+
+
+def test_bounds_of_text_sort_no_rows(spark, data_dir):
+    trips = spark.read.parquet(os.path.join(data_dir, "sf0.001", "trips.parquet"))
+    steps = [line for line in plan_of(value_bounds(trips, "VendorID", trips.columns[1:])).splitlines() if "Aggregate" in line or "Sort" in line]
+    assert "HashAggregate" in steps[-1] and "HashAggregate" in steps[-2] and "store_and_fwd_flag" in steps[-1], steps

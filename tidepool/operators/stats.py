@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def finite(c: Column) -> Column:
@@ -90,6 +91,27 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
     )
 
 
+def value_bounds(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Per ``key``: record_count, and each column as a struct of its nulls and its low and high value, NaN ignored.
+
+    Spark sorts whole rows to find the bounds of text. So rows are first
+    counted by their distinct texts, which takes no sort, and only these
+    counts are sorted.
+    """
+    types = {f.name: f.dataType for f in df.select(*columns).schema.fields}
+    texts = [c for c in columns if isinstance(types[c], T.StringType)]
+    partial, final = [F.count("*").alias("_rows")], [F.sum("_rows").alias("record_count")]
+    for c in columns:
+        if c in texts:
+            nulls, low, high = F.when(F.col(c).isNull(), F.col("_rows")).otherwise(0), F.col(c), F.col(c)
+        else:
+            value = finite(F.col(c)) if isinstance(types[c], (T.DoubleType, T.FloatType)) else F.col(c)
+            partial.append(F.struct(F.count_if(F.col(c).isNull()).alias("nulls"), F.min(value).alias("low"), F.max(value).alias("high")).alias(c))
+            nulls, low, high = F.col(f"{c}.nulls"), F.col(f"{c}.low"), F.col(f"{c}.high")
+        final.append(F.struct(F.sum(nulls).alias("nulls"), F.min(low).alias("low"), F.max(high).alias("high")).alias(c))
+    return df.groupBy(key, *texts).agg(*partial).groupBy(key).agg(*final)
+
+
 def column_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per column: name, position, type, non-NULL count and row count.
 
