@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.clicks import decode_clicks
 from tidepool.sources.messages import kafka_options, read_messages, stream_messages
+from tidepool.streaming import ingest
 from tidepool.streaming.counts import event_counts_table, start_dedupe, start_event_counts
 from tidepool.streaming.ingest import click_table, quarantine_table, run_to_end, start_click_ingest
 
@@ -162,3 +163,10 @@ def test_deduplication_fails_rather_than_lose_a_first_click(spark, work_dir):
         else:
             with pytest.raises(RuntimeError, match="1 rows came later"):
                 run_to_end(query)
+
+
+def test_only_rejected_messages_are_cached_whole(spark):
+    # Made-up messages: one valid click and one with an unknown field.
+    batch = spark.createDataFrame([(1, b'{"event": "view_item"}'), (2, b'{"Event": "x"}')], "msg_offset long, value binary")
+    rows = {r.msg_offset: (r.event, r.value) for r in ingest.decoded_once(batch).collect()}
+    assert rows == {1: ("view_item", None), 2: (None, b'{"Event": "x"}')}
