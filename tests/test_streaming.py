@@ -170,3 +170,15 @@ def test_only_rejected_messages_are_cached_whole(spark):
     batch = spark.createDataFrame([(1, b'{"event": "view_item"}'), (2, b'{"Event": "x"}')], "msg_offset long, value binary")
     rows = {r.msg_offset: (r.event, r.value) for r in ingest.decoded_once(batch).collect()}
     assert rows == {1: ("view_item", None), 2: (None, b'{"Event": "x"}')}
+
+
+def test_a_large_batch_gets_more_writers(spark, work_dir, monkeypatch):
+    _topic_of_files(spark, f"{work_dir}/topic", [[(i, f"u{i}", "2024-03-01 00:00:00") for i in range(40)]])
+    files = {}
+    for share in (ingest.WRITER_BYTES, 250):
+        monkeypatch.setattr(ingest, "WRITER_BYTES", share)
+        table = click_table(spark, f"{work_dir}/clicks-{share}")
+        run_to_end(start_click_ingest(stream_messages(spark, f"{work_dir}/topic"), table, f"{work_dir}/checkpoint-{share}", trigger=ONCE))
+        files[share] = [f["record_count"] for f in table.live_files(table.head())]
+    small, large = files.values()
+    assert len(small) == 2 and len(large) == 8 and sum(small) == sum(large) == 40
