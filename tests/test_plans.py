@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.clicks import decode_clicks
 from tidepool.operators.stats import histogram, value_bounds, with_zscore
-from tidepool.plans import user_events
+from tidepool.plans import ingest, user_events
 from tidepool.sources.messages import read_messages
 
 
@@ -40,3 +40,9 @@ def test_bounds_of_text_sort_no_rows(spark, data_dir):
     trips = spark.read.parquet(os.path.join(data_dir, "sf0.001", "trips.parquet"))
     steps = [line for line in plan_of(value_bounds(trips, "VendorID", trips.columns[1:])).splitlines() if "Aggregate" in line or "Sort" in line]
     assert "HashAggregate" in steps[-1] and "HashAggregate" in steps[-2] and "store_and_fwd_flag" in steps[-1], steps
+
+
+def test_users_of_clustered_files_are_found_without_sorting_clicks(spark, data_dir):
+    plan = plan_of(ingest.cluster_clicks_by_user(spark, os.path.join(data_dir, "sf0.001")))
+    first = [line for line in plan.splitlines() if "Aggregate" in line][-1]
+    assert "HashAggregate" in first and "user_id" in first, plan
