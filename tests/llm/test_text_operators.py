@@ -177,6 +177,13 @@ def test_mixing_keeps_columns_and_wordless_texts(docs):
     assert mixing.sample_documents(docs.limit(0)).count() == 0
 
 
+def test_cells_measure_each_text_once(docs, monkeypatch):
+    plans, store = [], mixing.stored
+    monkeypatch.setattr(mixing, "stored", lambda df, label, *by: plans.append((label, df._jdf.queryExecution().optimizedPlan().toString())) or store(df, label, *by))
+    mixing.sample_documents(docs)
+    assert [plan.count("ArrowEvalPython") for label, plan in plans if label == "mix-cells"] == [1]
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rows = [(1, "response", "http://www.A.com/x/", 1, 200, 'ETag: "a"\r\nContent-Type: text/html\r\nAge: 1'),
             (2, "response", "https://a.com/x#top", 3, 200, 'ETag: "b"'), (3, "response", "a.com/x", 4, 404, 'ETag: "c"'),

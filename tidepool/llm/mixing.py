@@ -104,6 +104,15 @@ def _group(dimension: str, named: list[str] | None) -> Column:
     return value if named is None else F.when(value.isin(named), value).otherwise(OTHER)
 
 
+def _token_cells(measured: DataFrame) -> DataFrame:
+    """Tokens of each cell that has any.
+
+    The filter stands after the sum: before it, Spark would measure every text
+    twice, once for the filter and once for the rows that pass.
+    """
+    return measured.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
+
+
 def _with_draws(docs: DataFrame, targets: dict[str, dict[str, float]] | None, keep_tokens: float) -> DataFrame:
     """Each document as the struct ``row``, with its cell, tokens, expected_copies and drawn copies."""
     targets = targets or {}
@@ -111,8 +120,7 @@ def _with_draws(docs: DataFrame, targets: dict[str, dict[str, float]] | None, ke
                            F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))).alias("draw"),
                            tokens_and_topic(utf8("text")).alias("found")).select("*", "found.*").drop("found")
     groups = {d: _group(d, sorted(targets[d]) if d in targets else None) for d in DIMENSIONS}
-    cells = stored(measured.select("tokens", *(g.alias(d) for d, g in groups.items())).where("tokens > 0")
-                   .groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), "mix-cells")
+    cells = stored(_token_cells(measured.select("tokens", *(g.alias(d) for d, g in groups.items()))), "mix-cells")
     factors = rake(cells, targets, keep_tokens * (cells.agg(F.sum("tokens")).first()[0] or 0))
     keyed = measured.select("*", *(g.alias(f"{d}_group") for d, g in groups.items()))
     scaled = _scaled(keyed, {f"{d}_group": f.withColumnRenamed(d, f"{d}_group") for d, f in factors.items()})
